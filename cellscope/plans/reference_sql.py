@@ -1,0 +1,43 @@
+"""Shared SQL fragments for the plain-SQL statements of the queries.
+
+Each query module keeps, beside its DataFrame code, a SQL statement that
+states the same result in portable SQL (DuckDB dialect) directly over the
+raw feeds registered as views under their names: ``net_events``,
+``net_events_text``, ``cell_export``, ``cell_export_nr`` and
+``lau_features``. The tests run those statements and compare. These
+fragments rebuild the warehouse inputs in SQL for a landing day of
+2024-10-01.
+"""
+
+# The binary feed's rows of the 2024-10-01 day folder.
+RAW_DAY_CTE = """raw_day AS (
+    SELECT * FROM net_events WHERE year = 2024 AND month = 10 AND day = 1
+)"""
+
+# Compressed events of that folder, normalised to text ids with a date.
+COMP_CTE = RAW_DAY_CTE + """,
+comp_groups AS (
+    SELECT user_id, cell_id, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+    FROM raw_day
+    GROUP BY user_id, cell_id, CAST(timestamp AS DATE), hour(timestamp)
+),
+comp AS (
+    SELECT lower(hex(user_id)) AS user_id, cell_id, first_ts AS timestamp, CAST(first_ts AS DATE) AS date
+    FROM comp_groups
+    UNION ALL
+    SELECT lower(hex(user_id)), cell_id, last_ts, CAST(last_ts AS DATE) FROM comp_groups
+)"""
+
+# Every event of the 2024-10-01 folder from both feeds, normalised.
+FULL_CTE = RAW_DAY_CTE + r""",
+text_parsed AS (
+    SELECT user_id, CAST(cell_id AS VARCHAR) AS cell_id,
+           CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+                THEN TRY_CAST(replace(timestamp, 'T', ' ') AS TIMESTAMP) END AS ts
+    FROM net_events_text
+),
+full_events AS (
+    SELECT lower(hex(user_id)) AS user_id, cell_id, timestamp, CAST(timestamp AS DATE) AS date FROM raw_day
+    UNION ALL
+    SELECT user_id, cell_id, ts, CAST(ts AS DATE) FROM text_parsed
+)"""
