@@ -61,7 +61,8 @@ def project_laea(lon: Column | str, lat: Column | str) -> tuple[Column, Column]:
     x = F.lit(FALSE_EASTING) + b * F.lit(_D) * cos_beta * F.sin(dlam)
     y = F.lit(FALSE_NORTHING) + (b / F.lit(_D)) * (F.lit(_COS_B0) * F.sin(beta)
                                                   - F.lit(_SIN_B0) * cos_beta * F.cos(dlam))
-    return x, y
+    known = lon.isNotNull() & lat.isNotNull()
+    return F.when(known, x), F.when(known, y)
 
 
 def with_projected(df, lon: str = "longitude", lat: str = "latitude", x: str = "x", y: str = "y"):

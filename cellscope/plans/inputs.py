@@ -64,3 +64,19 @@ def area_lookup(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_COU
     count is within bound.
     """
     return bounded_broadcast(cell_area_lookup(cell_mapping(spark, feeds, country)))
+
+
+def country_lookup(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
+    """Distinct (cell_id, cntr_code) pairs over every boundary country, size-checked."""
+    from cellscope.operators.cell_mapping import cells_in_areas
+
+    pairs = cells_in_areas(cells(spark, feeds), features(spark, feeds), None).select("cell_id", "cntr_code").distinct()
+    return bounded_broadcast(pairs)
+
+
+def areas(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """lau_id and lau_name of every area of one country (no geometry)."""
+    from pyspark.sql import functions as F
+
+    return features(spark, feeds).where(F.col("cntr_code") == country) \
+        .select(F.col("gisco_id").alias("lau_id"), "lau_name")

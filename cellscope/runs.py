@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellscope import DEFAULT_DAY
 from cellscope.layout import RawFeeds
-from cellscope.plans import activity
-from cellscope.plans import inputs
+from cellscope.operators import cell_mapping
+from cellscope.plans import activity, areas, geography, inputs
 
 
 def _feeds(root: str) -> RawFeeds:
@@ -66,3 +66,122 @@ def activity_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 def top_cells_by_events(spark: SparkSession, root: str) -> DataFrame:
     return activity.top_cells_by_events(inputs.full_day(spark, _feeds(root)), DEFAULT_DAY, 10)
+
+
+# Area queries -------------------------------------------------------------
+
+def users_per_lau_per_day(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.users_per_lau_per_day(inputs.compressed_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def unique_users_per_lau_per_day(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.unique_users_per_lau_per_day(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def unique_users_per_lau_on_day(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.unique_users_per_lau_on_day(inputs.compressed_day(spark, feeds), inputs.area_lookup(spark, feeds),
+                                             DEFAULT_DAY)
+
+
+def users_per_lau_day_night(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.users_per_lau_day_night(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds),
+                                         inputs.areas(spark, feeds), DEFAULT_DAY)
+
+
+def lau_population_map(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    counts = areas.unique_users_per_lau_on_day(inputs.compressed_day(spark, feeds),
+                                               inputs.area_lookup(spark, feeds), DEFAULT_DAY)
+    return areas.lau_population_map(geography.load_lau_frame(inputs.features(spark, feeds)), counts)
+
+
+def events_with_area(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.events_with_area(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def events_per_lau_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.events_per_lau_per_hour(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def unique_users_per_lau_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.unique_users_per_lau_per_hour(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def areas_per_user_per_day(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.areas_per_user_per_day(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def users_per_country_per_day(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.users_per_country_per_day(inputs.full_day(spark, feeds), inputs.country_lookup(spark, feeds))
+
+
+def cells_per_area(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.cells_per_area(inputs.area_lookup(spark, feeds), inputs.areas(spark, feeds))
+
+
+def areas_without_cells(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return areas.areas_without_cells(inputs.area_lookup(spark, feeds), inputs.areas(spark, feeds))
+
+
+# Geography ----------------------------------------------------------------
+
+def reproject_points(spark: SparkSession, root: str) -> DataFrame:
+    return geography.reproject_points(inputs.cells(spark, _feeds(root)))
+
+
+def read_geojson(spark: SparkSession, root: str) -> DataFrame:
+    return geography.read_geojson(inputs.features(spark, _feeds(root)))
+
+
+def normalize_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    return geography.normalize_boundaries(inputs.features(spark, _feeds(root)))
+
+
+def cells_in_areas(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return cell_mapping.cells_in_areas(inputs.cells(spark, feeds), inputs.features(spark, feeds), None) \
+        .select("cell_id", "longitude", "latitude", "gisco_id", "cntr_code")
+
+
+def cell_area_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return cell_mapping.cell_area_lookup(inputs.cell_mapping(spark, _feeds(root)))
+
+
+def union_cell_files(spark: SparkSession, root: str) -> DataFrame:
+    return inputs.cells(spark, _feeds(root))
+
+
+def lau_geometry_summary(spark: SparkSession, root: str) -> DataFrame:
+    return geography.lau_geometry_summary(inputs.features(spark, _feeds(root)))
+
+
+def validate_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    return geography.validate_boundaries(inputs.features(spark, _feeds(root)))
+
+
+def validate_cell_plan(spark: SparkSession, root: str) -> DataFrame:
+    return geography.validate_cell_plan(inputs.cells(spark, _feeds(root)), DEFAULT_DAY)
+
+
+def cells_without_area(spark: SparkSession, root: str) -> DataFrame:
+    return geography.cells_without_area(inputs.cell_mapping(spark, _feeds(root)))
+
+
+def cell_relocations(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return geography.cell_relocations(inputs.cells(spark, feeds), inputs.features(spark, feeds))
+
+
+def map_cells_to_lau(spark: SparkSession, root: str) -> DataFrame:
+    return inputs.cell_mapping(spark, _feeds(root))
