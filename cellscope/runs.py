@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellscope import DEFAULT_DAY
 from cellscope.layout import RawFeeds
 from cellscope.operators import cell_mapping
-from cellscope.plans import activity, areas, geography, inputs
+from cellscope.plans import activity, areas, geography, inputs, quality
+from cellscope.sources.events import read_text_day
 
 
 def _feeds(root: str) -> RawFeeds:
@@ -185,3 +186,36 @@ def cell_relocations(spark: SparkSession, root: str) -> DataFrame:
 
 def map_cells_to_lau(spark: SparkSession, root: str) -> DataFrame:
     return inputs.cell_mapping(spark, _feeds(root))
+
+
+# Raw-feed checks ----------------------------------------------------------
+
+def read_day(spark: SparkSession, root: str) -> DataFrame:
+    return inputs.raw_day(spark, _feeds(root), DEFAULT_DAY)
+
+
+def normalize_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.normalize_user_ids(inputs.raw_events(spark, _feeds(root)))
+
+
+def late_events_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_events_report(inputs.raw_events(spark, _feeds(root)))
+
+
+def duplicate_events_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_events_report(inputs.raw_events(spark, _feeds(root)))
+
+
+def compression_ratio_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return quality.compression_ratio_per_day(inputs.raw_events(spark, _feeds(root)))
+
+
+def events_at_unknown_cells(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return quality.events_at_unknown_cells(inputs.full_day(spark, feeds), inputs.cells(spark, feeds))
+
+
+def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return quality.quarantine_bad_events(inputs.raw_day(spark, feeds, DEFAULT_DAY),
+                                         read_text_day(spark, feeds, DEFAULT_DAY))
