@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cellscope import DEFAULT_DAY
 from cellscope.layout import RawFeeds
 from cellscope.operators import cell_mapping
-from cellscope.plans import activity, areas, geography, inputs, quality
+from cellscope.plans import activity, areas, geography, inputs, loads, quality, views
+from cellscope.session import new_run_dir
+from cellscope.sources.warehouse import Warehouse
 from cellscope.sources.events import read_text_day
 
 
@@ -184,8 +186,6 @@ def cell_relocations(spark: SparkSession, root: str) -> DataFrame:
     return geography.cell_relocations(inputs.cells(spark, feeds), inputs.features(spark, feeds))
 
 
-def map_cells_to_lau(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.cell_mapping(spark, _feeds(root))
 
 
 # Raw-feed checks ----------------------------------------------------------
@@ -219,3 +219,68 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     feeds = _feeds(root)
     return quality.quarantine_bad_events(inputs.raw_day(spark, feeds, DEFAULT_DAY),
                                          read_text_day(spark, feeds, DEFAULT_DAY))
+
+
+# Load jobs ----------------------------------------------------------------
+
+def _warehouse(spark: SparkSession) -> tuple[Warehouse, str]:
+    run = new_run_dir(spark, "cellscope-run")
+    return Warehouse(spark, f"{run}/warehouse"), run
+
+
+def compress_events(spark: SparkSession, root: str) -> DataFrame:
+    _, run = _warehouse(spark)
+    return loads.compress_events_job(spark, _feeds(root), f"{run}/compressed_events", DEFAULT_DAY)
+
+
+def map_cells_to_lau(spark: SparkSession, root: str) -> DataFrame:
+    _, run = _warehouse(spark)
+    return loads.map_cells_job(spark, _feeds(root), f"{run}/cells_with_lau")
+
+
+def load_compressed_events(spark: SparkSession, root: str) -> DataFrame:
+    wh, run = _warehouse(spark)
+    compressed = loads.compress_events_job(spark, _feeds(root), f"{run}/compressed_events", DEFAULT_DAY)
+    return loads.load_compressed_events(wh, compressed)
+
+
+def load_uncompressed_events(spark: SparkSession, root: str) -> DataFrame:
+    wh, _ = _warehouse(spark)
+    return loads.load_uncompressed_events(wh, spark, _feeds(root), DEFAULT_DAY)
+
+
+def load_cell_plan(spark: SparkSession, root: str) -> DataFrame:
+    wh, _ = _warehouse(spark)
+    return loads.load_cell_plan(wh, inputs.cell_mapping(spark, _feeds(root)))
+
+
+def load_lau(spark: SparkSession, root: str) -> DataFrame:
+    wh, _ = _warehouse(spark)
+    return loads.load_lau(wh, inputs.features(spark, _feeds(root)))
+
+
+def load_all(spark: SparkSession, root: str) -> DataFrame:
+    wh, run = _warehouse(spark)
+    return loads.load_all(spark, _feeds(root), wh, f"{run}/stage")
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    wh, run = _warehouse(spark)
+    loads.load_all(spark, _feeds(root), wh, f"{run}/stage")
+    return views.view_row_counts(spark, views.register_views(wh))
+
+
+EVENT_DAYS = ("2024-09-29", "2024-09-30", "2024-10-01", "2024-10-02")
+
+
+def load_event_days(spark: SparkSession, root: str) -> DataFrame:
+    wh, _ = _warehouse(spark)
+    return loads.load_event_days(wh, spark, _feeds(root), EVENT_DAYS)
+
+
+def users_per_lau_day_night_per_date(spark: SparkSession, root: str) -> DataFrame:
+    wh, _ = _warehouse(spark)
+    feeds = _feeds(root)
+    events = loads.load_event_days(wh, spark, feeds, EVENT_DAYS)
+    return areas.users_per_lau_day_night_per_date(events, inputs.area_lookup(spark, feeds),
+                                                  inputs.areas(spark, feeds), EVENT_DAYS)
