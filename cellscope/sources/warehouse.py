@@ -11,17 +11,21 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, DateType, DoubleType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 COMPRESSED_EVENTS = "mobile_events_compressed"
 FULL_EVENTS = "mobile_events_uncompressed"
 CELL_PLAN = "cell_plan"
 LAU = "lau"
 
-EVENT_SCHEMA = StructType.fromDDL("user_id STRING, cell_id STRING, timestamp TIMESTAMP_NTZ, date DATE")
-CELL_PLAN_SCHEMA = StructType.fromDDL("cell_id STRING, latitude DOUBLE, longitude DOUBLE, date DATE")
-LAU_SCHEMA = StructType.fromDDL(
-    "lau_id STRING, country_code STRING, lau_name STRING, geometry ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>")
+EVENT_SCHEMA = StructType([StructField("user_id", StringType()), StructField("cell_id", StringType()),
+                           StructField("timestamp", TimestampNTZType()), StructField("date", DateType())])
+CELL_PLAN_SCHEMA = StructType([StructField("cell_id", StringType()), StructField("latitude", DoubleType()),
+                               StructField("longitude", DoubleType()), StructField("date", DateType())])
+LAU_SCHEMA = StructType([StructField("lau_id", StringType()), StructField("country_code", StringType()),
+                         StructField("lau_name", StringType()),
+                         StructField("geometry", ArrayType(ArrayType(ArrayType(ArrayType(DoubleType())))))])
 
 # The folder a row of the full-events table was loaded from; the table is
 # partitioned by it so that reloading one day replaces only that day.
