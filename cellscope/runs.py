@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellscope import DEFAULT_DAY
 from cellscope.layout import RawFeeds
 from cellscope.operators import cell_mapping
-from cellscope.plans import activity, areas, geography, inputs, loads, quality, views
+from cellscope.plans import activity, approx, areas, export, geography, inputs, loads, quality, views
 from cellscope.session import new_run_dir
 from cellscope.sources.warehouse import Warehouse
 from cellscope.sources.events import read_text_day
@@ -284,3 +284,25 @@ def users_per_lau_day_night_per_date(spark: SparkSession, root: str) -> DataFram
     events = loads.load_event_days(wh, spark, feeds, EVENT_DAYS)
     return areas.users_per_lau_day_night_per_date(events, inputs.area_lookup(spark, feeds),
                                                   inputs.areas(spark, feeds), EVENT_DAYS)
+
+
+# Approximate counts and export ---------------------------------------------
+
+def approx_unique_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_unique_users_per_hour(inputs.full_day(spark, _feeds(root)))
+
+
+def approx_users_per_lau_per_day(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return approx.approx_users_per_lau_per_day(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def approx_user_location_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_user_location_distribution(inputs.full_day(spark, _feeds(root)))
+
+
+def export_population_geojson(spark: SparkSession, root: str) -> DataFrame:
+    _, run = _warehouse(spark)
+    population = lau_population_map(spark, root)
+    path = export.write_geojson(population, f"{run}/export")
+    return export.read_population_geojson(spark, path)
