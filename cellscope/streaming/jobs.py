@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellscope.functions.time import DAY_HOURS, day_period
+from cellscope.layout import as_date
 from cellscope.plans import quality
 from cellscope.streaming.sinks import batch_versioned_writer, latest_per_key, read_sink
 from cellscope.streaming.sources import DEFAULT_LATENESS, with_event_time
@@ -135,8 +136,11 @@ def start_users_per_lau_day_night(events: DataFrame, lookup: DataFrame, sink: st
     return _start(rows, "append", sink, checkpoint, trigger, versioned=False)
 
 
-def read_users_per_lau_day_night(spark: SparkSession, sink: str) -> DataFrame:
+def read_users_per_lau_day_night(spark: SparkSession, sink: str, dates=None) -> DataFrame:
+    """Day and night distinct users per (date, area); only ``dates`` when given."""
     rows = read_sink(spark, sink, "date DATE, lau_id STRING, period STRING, user_id BINARY").distinct()
+    if dates is not None:
+        rows = rows.where(F.col("date").isin([as_date(d) for d in dates]))
     counts = rows.groupBy("date", "lau_id", "period").agg(F.count("user_id").alias("users"))
     return counts.groupBy("date", "lau_id").agg(
         F.coalesce(F.sum(F.when(F.col("period") == "day", F.col("users"))), F.lit(0)).cast("bigint").alias("day_users"),
