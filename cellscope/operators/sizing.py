@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Rows of a dimension small enough to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows of a dimension small enough to ship to every executor. A lookup row
+# (cell id, area id, area name) takes about 100 bytes, so the bound keeps a
+# broadcast near 100 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:

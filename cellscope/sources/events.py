@@ -17,9 +17,14 @@ FOLDER_COLUMNS = ("year", "month", "day")
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of an event feed, with folder columns when it has them."""
-    return spark.read.option("pathGlobFilter", "*.parquet").parquet(path) \
-        if not path.endswith(".parquet") else spark.read.parquet(path)
+    """Every row of an event feed, with folder columns when it has them.
+
+    A folder tree is read through partition discovery, taking only
+    ``*.parquet`` files so that stray files in a day folder are ignored.
+    """
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
 def has_folder_columns(df: DataFrame) -> bool:
