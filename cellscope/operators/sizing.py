@@ -1,7 +1,10 @@
-"""Broadcasting only what is known to be small.
+"""Materialising small derived tables and broadcasting only what is known to be small.
 
-A side is broadcast only after its row count has been measured on a
-materialised copy; above the bound the join is left to Spark (sort-merge
+A derived dimension (such as the cell-to-area lookup) is written once as a
+Parquet table in the shared working folder and read back: lineage is cut,
+lost executors re-read files instead of recomputing a spatial join, and
+the table's row count is then measured. It is broadcast only when that
+count is within bound; above it the join is left to Spark (sort-merge
 with adaptive skew splitting), so the plan stays correct at any size.
 """
 
@@ -15,17 +18,19 @@ from pyspark.sql import DataFrame, functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared working folder."""
-    from cellscope.session import work_dir
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared working folder and read it back."""
+    from cellscope.session import new_run_dir
 
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"materialized-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, label: str = "dimension") -> DataFrame:
     """Materialise ``df``, count it and hint a broadcast when it is small."""
-    saved = materialize(df)
+    saved = materialize(df, label)
     if saved.count() <= max_rows:
         return F.broadcast(saved)
     return saved

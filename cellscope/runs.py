@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellscope import DEFAULT_DAY
 from cellscope.layout import RawFeeds
 from cellscope.operators import cell_mapping
-from cellscope.plans import activity, approx, areas, export, geography, inputs, loads, quality, views
+from cellscope.plans import activity, approx, areas, export, geography, inputs, loads, mobility, quality, views
 from cellscope.session import new_run_dir
 from cellscope.sources.warehouse import Warehouse
 from cellscope.sources.events import read_text_day
@@ -306,3 +306,15 @@ def export_population_geojson(spark: SparkSession, root: str) -> DataFrame:
     population = lau_population_map(spark, root)
     path = export.write_geojson(population, f"{run}/export")
     return export.read_population_geojson(spark, path)
+
+
+# Mobility indicators -------------------------------------------------------
+
+def home_area_per_user(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return mobility.home_area_per_user(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def dwell_time_per_user_per_area(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return mobility.dwell_time_per_user_per_area(inputs.compressed_day(spark, feeds), inputs.area_lookup(spark, feeds))

@@ -9,7 +9,6 @@ setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,9 +68,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared working folder."""
-    base = work_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, uniquely named path under the shared working folder.
+
+    Nothing is created; the first write into it makes the folder.
+    """
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
