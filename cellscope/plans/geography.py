@@ -174,3 +174,51 @@ positions_by_cell AS (
 moved AS (SELECT cell_id FROM positions_by_cell GROUP BY cell_id HAVING count(*) >= 2)
 SELECT p.cell_id, p.longitude, p.latitude, e.gisco_id AS lau_id
 FROM positions_by_cell p JOIN moved USING (cell_id) LEFT JOIN ee_inside e ON p.x = e.x AND p.y = e.y"""
+
+# Parsed boundary coordinates of every feature, both geometry types at one depth.
+_PARSED_FEATURES_CTE = """parsed AS (
+    SELECT gisco_id, cntr_code, lau_name, pop_2021, area_km2, geometry.type AS geom_type,
+           CAST(CASE WHEN geometry.type = 'Polygon' THEN '[' || geometry.coordinates || ']'
+                     ELSE geometry.coordinates END AS DOUBLE[][][][]) AS parts
+    FROM lau_features
+)"""
+
+READ_GEOJSON_SQL = "WITH " + _PARSED_FEATURES_CTE + """
+SELECT gisco_id, cntr_code, lau_name, pop_2021, area_km2, geom_type, parts,
+       len(parts) AS n_parts,
+       list_sum(list_transform(parts, lambda p: len(p))) AS n_rings,
+       list_sum(list_transform(parts, lambda p: list_sum(list_transform(p, lambda r: len(r))))) AS n_vertices
+FROM parsed"""
+
+NORMALIZE_BOUNDARIES_SQL = "WITH " + _PARSED_FEATURES_CTE + """
+SELECT gisco_id, 'MultiPolygon' AS geom_type, parts AS coordinates FROM parsed"""
+
+LOAD_LAU_SQL = "WITH " + _PARSED_FEATURES_CTE + """
+SELECT gisco_id AS lau_id, cntr_code AS country_code, lau_name, parts AS geometry FROM parsed WHERE cntr_code = 'EE'"""
+
+LAU_GEOMETRY_SUMMARY_SQL = "WITH " + _PARSED_FEATURES_CTE + """,
+rings AS (
+    SELECT gisco_id, p, r, parts[p][r] AS ring
+    FROM parsed, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS p),
+         LATERAL (SELECT unnest(generate_series(1, len(parts[p]))) AS r)
+),
+ring_areas AS (
+    SELECT gisco_id, p, r,
+           abs(list_sum(list_transform(generate_series(1, len(ring) - 1),
+               lambda i: ring[i][1] * ring[i + 1][2] - ring[i + 1][1] * ring[i][2]))) / 2.0 AS a
+    FROM rings
+),
+areas AS (
+    SELECT gisco_id, sum(CASE WHEN r = 1 THEN a ELSE -a END) AS area_m2 FROM ring_areas GROUP BY gisco_id
+),
+vertices AS (
+    SELECT gisco_id, min(ring[i][1]) AS min_x, min(ring[i][2]) AS min_y, max(ring[i][1]) AS max_x,
+           max(ring[i][2]) AS max_y
+    FROM rings, LATERAL (SELECT unnest(generate_series(1, len(ring))) AS i)
+    GROUP BY gisco_id
+)
+SELECT f.gisco_id, len(f.parts) AS n_parts,
+       list_sum(list_transform(f.parts, lambda p: len(p))) AS n_rings,
+       list_sum(list_transform(f.parts, lambda p: list_sum(list_transform(p, lambda r: len(r))))) AS n_vertices,
+       v.min_x, v.min_y, v.max_x, v.max_y, a.area_m2
+FROM parsed f JOIN vertices v USING (gisco_id) JOIN areas a USING (gisco_id)"""

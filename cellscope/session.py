@@ -27,6 +27,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans split files into ``target_partition_bytes`` pieces; the initial
+    shuffle partition count covers the input at that size (at least three
+    waves of tasks), and adaptive execution coalesces it down or splits
+    skewed partitions at run time, so partitions stay within executor
+    memory at any scale.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cellscope",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or get a session with the recommended settings."""

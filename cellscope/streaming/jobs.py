@@ -29,7 +29,7 @@ from cellscope.functions.time import DAY_HOURS, day_period
 from cellscope.layout import as_date
 from cellscope.plans import quality
 from cellscope.streaming.sinks import batch_versioned_writer, latest_per_key, read_sink
-from cellscope.streaming.sources import DEFAULT_LATENESS, with_event_time
+from cellscope.streaming.sources import DEFAULT_LATENESS, timed_events, with_event_time
 
 HOUR = "1 hour"
 
@@ -70,7 +70,7 @@ def read_events_per_hour(spark: SparkSession, sink: str) -> DataFrame:
 def start_unique_users_per_hour(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                                 lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Distinct (hour, user) pairs, each written once."""
-    timed = events.where(F.col("timestamp").isNotNull()) \
+    timed = timed_events(events) \
         .withColumn("hour_start", F.date_trunc("hour", F.col("timestamp").cast("timestamp"))) \
         .withWatermark("hour_start", lateness)
     pairs = timed.dropDuplicates(["hour_start", "user_id"]) \
@@ -106,7 +106,7 @@ def read_compressed_events(spark: SparkSession, sink: str) -> DataFrame:
 # Distinct users per area ---------------------------------------------------
 
 def _with_area(events: DataFrame, lookup: DataFrame, lateness: str) -> DataFrame:
-    timed = events.where(F.col("timestamp").isNotNull()) \
+    timed = timed_events(events) \
         .withColumn("hour_start", F.date_trunc("hour", F.col("timestamp").cast("timestamp"))) \
         .withWatermark("hour_start", lateness)
     return timed.join(lookup.select("cell_id", "lau_id"), "cell_id")

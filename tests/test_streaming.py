@@ -23,6 +23,7 @@ FILES = [
     [(U1, "c1", t(1, 7, 5)), (U1, "c1", t(1, 7, 40)), (U2, "c1", t(1, 7, 50)), (U1, "c2", t(1, 22))],
     [(U3, "c1", t(2, 8)), (U1, "c1", t(1, 7, 59)), (None, "c1", t(2, 8, 30)), (U2, None, t(2, 9))],
     [(U1, "c1", dt.datetime(1970, 1, 1, 0, 5)), (U2, "c2", t(3, 23, 59)), (U2, "c2", None)],
+    [(U1, "c2", t(0, 5))],
 ]
 
 
@@ -43,8 +44,8 @@ def run_twice(spark, scratch, start):
     land(spark, FILES[0], landing, 0)
     for step in (0, 1):
         if step == 1:
-            land(spark, FILES[1], landing, 1)
-            land(spark, FILES[2], landing, 2)
+            for seq in range(1, len(FILES)):
+                land(spark, FILES[seq], landing, seq)
         start(read_event_stream(spark, landing), f"{scratch}/sink", f"{scratch}/cp").awaitTermination()
     return f"{scratch}/sink"
 
@@ -52,7 +53,9 @@ def run_twice(spark, scratch, start):
 def test_events_per_hour_stream(spark, scratch):
     sink = run_twice(spark, scratch, jobs.start_events_per_hour)
     got = {r.hour: r.event_count for r in jobs.read_events_per_hour(spark, sink).collect()}
-    # The 1970 row is more than 48 hours older than earlier rows: dropped.
+    # The 1970 row is a clock reset, and the 2024-09-28 05:00 row of the last
+    # file is more than 48 hours older than the files before the previous
+    # one: both are dropped.
     assert got == {t(1, 7): 4, t(1, 22): 1, t(2, 8): 2, t(2, 9): 1, t(3, 23): 1}
 
 
