@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from cellscope import DEFAULT_DAY
 from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
-from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE, RAW_DAY_CTE
+from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE, PARSED_FEATURES_CTE, RAW_DAY_CTE
 
 
 def _on_day(events: DataFrame, day) -> DataFrame:
@@ -208,3 +208,13 @@ FROM ee_areas a LEFT JOIN cell_lau l ON l.lau_id = a.lau_id GROUP BY 1, 2"""
 
 AREAS_WITHOUT_CELLS_SQL = _AREA_BASE + """
 SELECT a.lau_id, a.lau_name FROM ee_areas a WHERE a.lau_id NOT IN (SELECT lau_id FROM cell_lau)"""
+
+LAU_POPULATION_MAP_SQL = _AREA_BASE + ",\n" + PARSED_FEATURES_CTE + """,
+counts AS (
+    SELECT l.lau_id, count(DISTINCT e.user_id) AS user_count
+    FROM comp e JOIN cell_lau l ON e.cell_id = l.cell_id WHERE e.date = DATE '2024-10-01' GROUP BY 1
+)
+SELECT p.gisco_id AS lau_id, p.cntr_code AS country_code, p.lau_name, p.parts AS geometry,
+       coalesce(c.user_count, 0) AS user_count
+FROM parsed p LEFT JOIN counts c ON c.lau_id = p.gisco_id
+WHERE p.cntr_code = 'EE' AND coalesce(c.user_count, 0) > 0"""

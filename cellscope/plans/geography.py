@@ -16,7 +16,7 @@ from cellscope.functions.projection import with_projected
 from cellscope.layout import as_date
 from cellscope.operators.cell_mapping import area_shapes
 from cellscope.operators.spatial import points_in_polygons
-from cellscope.plans.reference_sql import CELLS_PROJECTED_CTE, INSIDE_CTE
+from cellscope.plans.reference_sql import CELLS_PROJECTED_CTE, INSIDE_CTE, PARSED_FEATURES_CTE
 from cellscope.sources.boundaries import parse_features
 
 
@@ -175,28 +175,20 @@ moved AS (SELECT cell_id FROM positions_by_cell GROUP BY cell_id HAVING count(*)
 SELECT p.cell_id, p.longitude, p.latitude, e.gisco_id AS lau_id
 FROM positions_by_cell p JOIN moved USING (cell_id) LEFT JOIN ee_inside e ON p.x = e.x AND p.y = e.y"""
 
-# Parsed boundary coordinates of every feature, both geometry types at one depth.
-_PARSED_FEATURES_CTE = """parsed AS (
-    SELECT gisco_id, cntr_code, lau_name, pop_2021, area_km2, geometry.type AS geom_type,
-           CAST(CASE WHEN geometry.type = 'Polygon' THEN '[' || geometry.coordinates || ']'
-                     ELSE geometry.coordinates END AS DOUBLE[][][][]) AS parts
-    FROM lau_features
-)"""
-
-READ_GEOJSON_SQL = "WITH " + _PARSED_FEATURES_CTE + """
+READ_GEOJSON_SQL = "WITH " + PARSED_FEATURES_CTE + """
 SELECT gisco_id, cntr_code, lau_name, pop_2021, area_km2, geom_type, parts,
        len(parts) AS n_parts,
        list_sum(list_transform(parts, lambda p: len(p))) AS n_rings,
        list_sum(list_transform(parts, lambda p: list_sum(list_transform(p, lambda r: len(r))))) AS n_vertices
 FROM parsed"""
 
-NORMALIZE_BOUNDARIES_SQL = "WITH " + _PARSED_FEATURES_CTE + """
+NORMALIZE_BOUNDARIES_SQL = "WITH " + PARSED_FEATURES_CTE + """
 SELECT gisco_id, 'MultiPolygon' AS geom_type, parts AS coordinates FROM parsed"""
 
-LOAD_LAU_SQL = "WITH " + _PARSED_FEATURES_CTE + """
+LOAD_LAU_SQL = "WITH " + PARSED_FEATURES_CTE + """
 SELECT gisco_id AS lau_id, cntr_code AS country_code, lau_name, parts AS geometry FROM parsed WHERE cntr_code = 'EE'"""
 
-LAU_GEOMETRY_SUMMARY_SQL = "WITH " + _PARSED_FEATURES_CTE + """,
+LAU_GEOMETRY_SUMMARY_SQL = "WITH " + PARSED_FEATURES_CTE + """,
 rings AS (
     SELECT gisco_id, p, r, parts[p][r] AS ring
     FROM parsed, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS p),

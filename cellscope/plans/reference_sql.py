@@ -123,3 +123,11 @@ cell_lau AS (
 ee_areas AS (
     SELECT gisco_id AS lau_id, lau_name FROM lau_features WHERE cntr_code = 'EE'
 )"""
+
+# Parsed boundary coordinates of every feature, both geometry types at one depth.
+PARSED_FEATURES_CTE = """parsed AS (
+    SELECT gisco_id, cntr_code, lau_name, pop_2021, area_km2, geometry.type AS geom_type,
+           CAST(CASE WHEN geometry.type = 'Polygon' THEN '[' || geometry.coordinates || ']'
+                     ELSE geometry.coordinates END AS DOUBLE[][][][]) AS parts
+    FROM lau_features
+)"""
