@@ -15,6 +15,7 @@ from cellscope.layout import RawFeeds, as_date
 from cellscope.operators.cell_mapping import map_cells_to_lau
 from cellscope.operators.compress import compress_events
 from cellscope.operators.normalize import normalize_events
+from cellscope.operators.sizing import materialize
 from cellscope.plans import geography, inputs, quality
 from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE
 from cellscope.sources.events import read_text_day
@@ -71,12 +72,12 @@ def load_with_quarantine(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, qu
                          day=DEFAULT_DAY) -> DataFrame:
     """Load only the rows that pass the checks; write the others to a quarantine folder.
 
-    The tagged rows are checkpointed once so both writes read the same
-    rows without scanning the feeds twice. Returns the quarantine folder.
+    The tagged rows are written once to the shared working folder, so both
+    writes read the same rows without parsing the feeds twice. Returns the
+    quarantine folder as read back.
     """
-    from cellscope.operators.sizing import materialize
-
-    tagged = materialize(quality.tagged_feeds(inputs.raw_day(spark, feeds, day), read_text_day(spark, feeds, day)))
+    tagged = materialize(quality.tagged_feeds(inputs.raw_day(spark, feeds, day), read_text_day(spark, feeds, day)),
+                         "tagged-events")
     good = tagged.where(F.col("reason").isNull()).select("user_id", "cell_id", "timestamp", "date") \
         .withColumn(LOAD_DAY, F.lit(as_date(day)))
     wh.replace(good, FULL_EVENTS, partition_by=(LOAD_DAY,))

@@ -16,7 +16,6 @@ from cellscope.operators import cell_mapping
 from cellscope.plans import activity, approx, areas, export, geography, inputs, loads, mobility, quality, views
 from cellscope.session import new_run_dir
 from cellscope.sources.warehouse import Warehouse
-from cellscope.sources.events import read_text_day
 
 
 def _feeds(root: str) -> RawFeeds:
@@ -216,9 +215,9 @@ def events_at_unknown_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
-    feeds = _feeds(root)
-    return quality.quarantine_bad_events(inputs.raw_day(spark, feeds, DEFAULT_DAY),
-                                         read_text_day(spark, feeds, DEFAULT_DAY))
+    """Load the passing rows of the day folder and write the others to a quarantine folder."""
+    wh, run = _warehouse(spark)
+    return loads.load_with_quarantine(wh, spark, _feeds(root), f"{run}/quarantine", DEFAULT_DAY)
 
 
 # Load jobs ----------------------------------------------------------------

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cellscope import runs
 from cellscope.functions.time import hour_bucket
 from cellscope.layout import RawFeeds
-from cellscope.plans import export, inputs, loads, views
+from cellscope.plans import export, inputs, loads, quality, views
+from cellscope.sources.events import read_text_day
 from cellscope.sources.warehouse import Warehouse
 
 
@@ -72,7 +73,7 @@ def test_quarantine_load_splits_rows(spark, data_dir, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     bad = loads.load_with_quarantine(wh, spark, feeds, f"{scratch}/quarantine")
     good = wh.read("mobile_events_uncompressed")
-    assert Counter(tuple(r) for r in bad.collect()) == \
-        Counter(tuple(r) for r in runs.quarantine_bad_events(spark, root).collect())
+    flagged = quality.quarantine_bad_events(inputs.raw_day(spark, feeds), read_text_day(spark, feeds, "2024-10-01"))
+    assert Counter(tuple(r) for r in bad.collect()) == Counter(tuple(r) for r in flagged.collect())
     assert good.count() + bad.count() == inputs.full_day(spark, feeds).count()
     assert good.where("user_id IS NULL OR user_id = '' OR cell_id IS NULL OR timestamp IS NULL").count() == 0
