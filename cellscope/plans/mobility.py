@@ -1,4 +1,4 @@
-"""Mobility indicators built on the area lookup: home areas and dwell times.
+"""Mobility indicators built on the area lookup: home and work areas, commuting flows, dwell times.
 
 Both reduce events per (user, area, date) first, so a device seen far more
 often than others is folded by map-side aggregation before any shuffle,
@@ -14,6 +14,25 @@ from cellscope.plans.areas import with_area
 from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE, RAW_DAY_CTE
 
 
+def most_frequent_area(full: DataFrame, lookup: DataFrame, period: str,
+                       day_hours: tuple[int, int] = DAY_HOURS) -> DataFrame:
+    """Per user, the area seen on the most distinct dates during ``period`` ('day' or 'night').
+
+    Ties go to the smaller area id. Returns user_id, lau_id, lau_name and
+    the number of dates as ``dates``.
+    """
+    seen = full.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+                      & (day_period("timestamp", day_hours) == period))
+    dates = with_area(seen.select("user_id", "cell_id", "date"), lookup) \
+        .select("user_id", "lau_id", "lau_name", "date").distinct() \
+        .groupBy("user_id", "lau_id", "lau_name").agg(F.count(F.lit(1)).alias("dates"))
+    best = dates.groupBy("user_id").agg(F.min_by(
+        F.struct("lau_id", "lau_name", "dates"), F.struct((-F.col("dates")).alias("n"), F.col("lau_id"))
+    ).alias("_top"))
+    return best.select("user_id", F.col("_top.lau_id").alias("lau_id"), F.col("_top.lau_name").alias("lau_name"),
+                       F.col("_top.dates").alias("dates"))
+
+
 def home_area_per_user(full: DataFrame, lookup: DataFrame, day_hours: tuple[int, int] = DAY_HOURS) -> DataFrame:
     """Each user's home area: the area seen on the most distinct dates during night hours.
 
@@ -21,16 +40,23 @@ def home_area_per_user(full: DataFrame, lookup: DataFrame, day_hours: tuple[int,
     day-and-night population. Ties go to the smaller area id. Users never
     seen at night in a placed cell have no row.
     """
-    night = full.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
-                       & (day_period("timestamp", day_hours) == "night"))
-    nights = with_area(night.select("user_id", "cell_id", "date"), lookup) \
-        .select("user_id", "lau_id", "lau_name", "date").distinct() \
-        .groupBy("user_id", "lau_id", "lau_name").agg(F.count(F.lit(1)).alias("nights"))
-    best = nights.groupBy("user_id").agg(F.min_by(
-        F.struct("lau_id", "lau_name", "nights"), F.struct((-F.col("nights")).alias("n"), F.col("lau_id"))
-    ).alias("_home"))
-    return best.select("user_id", F.col("_home.lau_id").alias("lau_id"), F.col("_home.lau_name").alias("lau_name"),
-                       F.col("_home.nights").alias("nights"))
+    return most_frequent_area(full, lookup, "night", day_hours).withColumnRenamed("dates", "nights")
+
+
+def commuting_flows(full: DataFrame, lookup: DataFrame, day_hours: tuple[int, int] = DAY_HOURS) -> DataFrame:
+    """Users per (home area, work area) pair.
+
+    Home is the most frequent night area and work the most frequent
+    day-hours area of a user (see :func:`most_frequent_area`); users
+    lacking either are not counted. Both sides hold one row per user, so
+    the join is between two user-sized tables with unique keys.
+    """
+    home = most_frequent_area(full, lookup, "night", day_hours) \
+        .select("user_id", F.col("lau_id").alias("home_lau_id"), F.col("lau_name").alias("home_lau_name"))
+    work = most_frequent_area(full, lookup, "day", day_hours) \
+        .select("user_id", F.col("lau_id").alias("work_lau_id"), F.col("lau_name").alias("work_lau_name"))
+    return home.join(work, "user_id").groupBy("home_lau_id", "home_lau_name", "work_lau_id", "work_lau_name") \
+        .agg(F.count(F.lit(1)).alias("user_count"))
 
 
 HOME_AREA_PER_USER_SQL = "WITH " + FULL_CTE + ",\n" + INSIDE_CTE + """,
@@ -66,3 +92,22 @@ SELECT e.user_id, l.lau_id, l.lau_name, e.date, min(e.timestamp) AS first_seen,
 FROM comp e JOIN cell_lau l ON e.cell_id = l.cell_id
 WHERE e.user_id IS NOT NULL AND e.timestamp IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+COMMUTING_FLOWS_SQL = "WITH " + FULL_CTE + ",\n" + INSIDE_CTE + """,
+presence AS (
+    SELECT e.user_id, l.lau_id, l.lau_name,
+           CASE WHEN hour(e.timestamp) BETWEEN 7 AND 19 THEN 'day' ELSE 'night' END AS period,
+           count(DISTINCT e.date) AS dates
+    FROM full_events e JOIN cell_lau l ON e.cell_id = l.cell_id
+    WHERE e.user_id IS NOT NULL AND e.timestamp IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+),
+top AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id, period ORDER BY dates DESC, lau_id) AS rn FROM presence
+    ) WHERE rn = 1
+)
+SELECT h.lau_id AS home_lau_id, h.lau_name AS home_lau_name, w.lau_id AS work_lau_id, w.lau_name AS work_lau_name,
+       count(*) AS user_count
+FROM top h JOIN top w ON h.user_id = w.user_id AND h.period = 'night' AND w.period = 'day'
+GROUP BY 1, 2, 3, 4"""

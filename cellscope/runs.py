@@ -317,3 +317,8 @@ def home_area_per_user(spark: SparkSession, root: str) -> DataFrame:
 def dwell_time_per_user_per_area(spark: SparkSession, root: str) -> DataFrame:
     feeds = _feeds(root)
     return mobility.dwell_time_per_user_per_area(inputs.compressed_day(spark, feeds), inputs.area_lookup(spark, feeds))
+
+
+def commuting_flows(spark: SparkSession, root: str) -> DataFrame:
+    feeds = _feeds(root)
+    return mobility.commuting_flows(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
