@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from cellscope import DEFAULT_DAY
 from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
-from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE
+from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE
 
 
 def events_per_hour(comp: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from cellscope import DEFAULT_DAY
 from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
-from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE, PARSED_FEATURES_CTE, RAW_DAY_CTE
+from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE, PARSED_FEATURES_CTE, RAW_DAY_CTE
 
 
 def _on_day(events: DataFrame, day) -> DataFrame:

@@ -16,7 +16,7 @@ from cellscope.functions.projection import with_projected
 from cellscope.layout import as_date
 from cellscope.operators.cell_mapping import area_shapes
 from cellscope.operators.spatial import points_in_polygons
-from cellscope.plans.reference_sql import CELLS_PROJECTED_CTE, INSIDE_CTE, PARSED_FEATURES_CTE
+from cellscope.plans.sql_fragments import CELLS_PROJECTED_CTE, INSIDE_CTE, PARSED_FEATURES_CTE
 from cellscope.sources.boundaries import parse_features
 
 

@@ -17,7 +17,7 @@ from cellscope.operators.compress import compress_events
 from cellscope.operators.normalize import normalize_events
 from cellscope.operators.sizing import materialize
 from cellscope.plans import geography, inputs, quality
-from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE
+from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE
 from cellscope.sources.events import read_text_day
 from cellscope.sources.warehouse import (CELL_PLAN, COMPRESSED_EVENTS, EVENT_SCHEMA, FULL_EVENTS, LAU, LOAD_DAY,
                                          Warehouse, events_view)

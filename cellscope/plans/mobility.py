@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cellscope.functions.time import DAY_HOURS, day_period
 from cellscope.plans.areas import with_area
-from cellscope.plans.reference_sql import COMP_CTE, FULL_CTE, INSIDE_CTE, RAW_DAY_CTE
+from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE, RAW_DAY_CTE
 
 
 def most_frequent_area(full: DataFrame, lookup: DataFrame, period: str,

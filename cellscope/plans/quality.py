@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType, StringType
 from cellscope.functions.time import timestamp_text
 from cellscope.operators.compress import count_groups
 from cellscope.operators.normalize import normalize_events
-from cellscope.plans.reference_sql import FULL_CTE, RAW_DAY_CTE
+from cellscope.plans.sql_fragments import FULL_CTE, RAW_DAY_CTE
 from cellscope.sources.events import FOLDER_COLUMNS, folder_date
 
 RAW_COLUMNS = ("user_id", "cell_id", "timestamp", *FOLDER_COLUMNS)

@@ -95,12 +95,12 @@ def test_cells_per_user(world):
 
 def test_users_per_area(world):
     expected = {"EE_A": 2, "EE_B": 2}
-    q4 = {r.lau_id: r.user_count for r in areas.users_per_lau_per_day(world["comp"], world["lookup"]).collect()}
-    q7 = {r.lau_id: r.user_count
+    comp_by_day = {r.lau_id: r.user_count for r in areas.users_per_lau_per_day(world["comp"], world["lookup"]).collect()}
+    comp_on_day = {r.lau_id: r.user_count
           for r in areas.unique_users_per_lau_on_day(world["comp"], world["lookup"], DAY).collect()}
-    q8 = {r.lau_id: r.user_count
+    full_by_day = {r.lau_id: r.user_count
           for r in areas.unique_users_per_lau_per_day(world["full"], world["lookup"]).collect()}
-    assert q4 == q7 == q8 == expected
+    assert comp_by_day == comp_on_day == full_by_day == expected
 
 
 def test_events_per_hour_on_day(world):
