@@ -97,7 +97,11 @@ def points_in_polygons(points: DataFrame, areas: DataFrame, keys: list[str], par
     on_edge = (c == 0) & px.between(F.least(ax, bx), F.greatest(ax, bx)) \
         & py.between(F.least(ay, by), F.greatest(ay, by))
 
-    tested = candidates.join(banded, [*keys, "part_no", "band"]).groupBy("_px", "_py", *keys, "part_no").agg(
-        F.sum(crosses.cast("int")).alias("_crossings"), F.max(on_edge).alias("_on_edge"))
+    # Hash by (point, area) once: the per-part crossing count and the final
+    # per-area de-duplication then both run without a further shuffle.
+    tested = candidates.join(banded, [*keys, "part_no", "band"]) \
+        .repartition("_px", "_py", *keys) \
+        .groupBy("_px", "_py", *keys, "part_no").agg(
+            F.sum(crosses.cast("int")).alias("_crossings"), F.max(on_edge).alias("_on_edge"))
     inside = tested.where((F.col("_crossings") % 2 == 1) & ~F.col("_on_edge"))
     return inside.select(F.col("_px").alias(x), F.col("_py").alias(y), *keys).distinct()
