@@ -8,7 +8,7 @@ table out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
 from cellscope.functions import geometry as geo
@@ -214,3 +214,25 @@ SELECT f.gisco_id, len(f.parts) AS n_parts,
        list_sum(list_transform(f.parts, lambda p: list_sum(list_transform(p, lambda r: len(r))))) AS n_vertices,
        v.min_x, v.min_y, v.max_x, v.max_y, a.area_m2
 FROM parsed f JOIN vertices v USING (gisco_id) JOIN areas a USING (gisco_id)"""
+
+VALIDATE_BOUNDARIES_SQL = """
+WITH typed AS (
+    SELECT gisco_id, cntr_code, geometry.type AS t,
+           TRY_CAST(CASE WHEN geometry.type = 'Polygon' THEN '[' || geometry.coordinates || ']'
+                         WHEN geometry.type = 'MultiPolygon' THEN geometry.coordinates END AS DOUBLE[][][][]) AS parts
+    FROM lau_features
+),
+checked AS (
+    SELECT *, parts IS NOT NULL AND coalesce(list_bool_and(list_transform(flatten(flatten(parts)),
+              lambda v: len(v) = 2 AND v[1] IS NOT NULL AND v[2] IS NOT NULL)), true) AS parsed
+    FROM typed
+)
+SELECT gisco_id,
+       coalesce(t IN ('Polygon', 'MultiPolygon'), false) AS type_ok,
+       parsed,
+       parsed AND coalesce(list_bool_and(list_transform(flatten(parts),
+           lambda r: len(r) > 0 AND r[1] = r[len(r)])), true) AS rings_closed,
+       parsed AND coalesce(list_bool_and(list_transform(flatten(parts), lambda r: len(r) >= 4)), true)
+           AS rings_long_enough,
+       coalesce(starts_with(gisco_id, cntr_code || '_'), false) AS id_prefix_ok
+FROM checked"""

@@ -7,7 +7,7 @@ group or a table to one task or to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import StringType
 
 from cellscope.functions.time import timestamp_text
 from cellscope.operators.compress import count_groups

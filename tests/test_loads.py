@@ -5,7 +5,6 @@ import io
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellscope import runs
 from cellscope.layout import RawFeeds

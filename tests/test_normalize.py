@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cellscope.operators.compress import compress_events
 from cellscope.operators.normalize import normalize_events

@@ -7,7 +7,6 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from cellscope.streaming import jobs
 from cellscope.streaming.sources import BINARY_FEED_SCHEMA, read_event_stream
