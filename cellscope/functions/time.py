@@ -43,9 +43,9 @@ def parse_event_time(col: Column | str, dtype: DataType) -> Column:
 
 
 def day_period(col: Column | str, day_hours: tuple[int, int] = DAY_HOURS) -> Column:
-    """'day' when the hour of day lies in ``day_hours`` (inclusive), else 'night'."""
+    """'day' when the hour of day lies in ``day_hours`` (inclusive), else 'night'; NULL without a time."""
     hour = F.hour(_col(col))
-    return F.when(hour.between(day_hours[0], day_hours[1]), F.lit("day")).otherwise(F.lit("night"))
+    return F.when(hour.between(day_hours[0], day_hours[1]), F.lit("day")).when(hour.isNotNull(), F.lit("night"))
 
 
 def timestamp_text(col: Column | str) -> Column:
