@@ -1,0 +1,40 @@
+"""Joining event-sized tables to dimensions without hot tasks.
+
+A dimension known to be small is broadcast, so events never move. A larger
+one is stored salted: every row is copied into ``SALT_BUCKETS`` buckets,
+and each event picks one bucket from a hash of its own values and of the
+task that read it. The join key becomes (key, bucket), so a cell holding a
+third of all events, or many copies of one row, is spread over all buckets
+while each event still meets every matching dimension row exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+SALT = "_salt"
+SALT_BUCKETS = 32
+
+
+def salted(dimension: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Copy every dimension row into ``buckets`` salt buckets."""
+    return dimension.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias(SALT))
+
+
+def is_salted(dimension: DataFrame) -> bool:
+    return SALT in dimension.columns
+
+
+def dimension_columns(dimension: DataFrame, key: str, columns) -> DataFrame:
+    """The key, the given columns and, for a salted dimension, its bucket."""
+    keep = [key, *columns] + ([SALT] if is_salted(dimension) else [])
+    return dimension.select(*keep)
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner",
+                   buckets: int = SALT_BUCKETS) -> DataFrame:
+    """``facts`` joined to ``dimension`` on ``key``, through salt buckets when the dimension is salted."""
+    if not is_salted(dimension):
+        return facts.join(dimension, key, how)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns], F.spark_partition_id()), F.lit(buckets))
+    return facts.withColumn(SALT, bucket.cast("int")).join(dimension, [key, SALT], how).drop(SALT)

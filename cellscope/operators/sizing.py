@@ -4,8 +4,8 @@ A derived dimension (such as the cell-to-area lookup) is written once as a
 Parquet table in the shared working folder and read back: lineage is cut,
 lost executors re-read files instead of recomputing a spatial join, and
 the table's row count is then measured. It is broadcast only when that
-count is within bound; above it the join is left to Spark (sort-merge
-with adaptive skew splitting), so the plan stays correct at any size.
+count is within bound; above it the table is salted so that the shuffle
+join spreads the busiest keys over many tasks.
 """
 
 from __future__ import annotations
@@ -29,8 +29,13 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, label: str = "dimension") -> DataFrame:
-    """Materialise ``df``, count it and hint a broadcast when it is small."""
+    """Materialise ``df`` and count it: broadcast when small, salted for skew-safe shuffle joins otherwise.
+
+    Join the result with :func:`cellscope.operators.joins.join_dimension`.
+    """
+    from cellscope.operators.joins import salted
+
     saved = materialize(df, label)
     if saved.count() <= max_rows:
         return F.broadcast(saved)
-    return saved
+    return salted(saved)

@@ -4,8 +4,8 @@ Events reach an area through the (cell_id, lau_id, lau_name) lookup: an
 equi-join on exact cell-id text, so events at unknown or NULL cells drop
 out, and a cell listed at two positions credits every area holding
 either. The lookup is small next to the events and is broadcast when its
-measured size allows; otherwise Spark joins by shuffle with adaptive
-skew splitting for the busiest cells.
+measured size allows; otherwise it is salted, and the shuffle join
+spreads the busiest cells over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from cellscope import DEFAULT_DAY
 from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
+from cellscope.operators.joins import dimension_columns, join_dimension
 from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE, PARSED_FEATURES_CTE, RAW_DAY_CTE
 
 
@@ -22,9 +23,15 @@ def _on_day(events: DataFrame, day) -> DataFrame:
     return events.where(F.col("date") == F.lit(as_date(day)))
 
 
-def with_area(events: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Events joined to the area lookup on exact cell-id text."""
-    return events.join(lookup, "cell_id", how)
+def with_area(events: DataFrame, lookup: DataFrame, how: str = "inner", columns=None) -> DataFrame:
+    """Events joined to the area lookup on exact cell-id text.
+
+    ``columns`` limits the lookup columns brought in (default: all). A
+    salted lookup (too large to broadcast) is joined through its buckets.
+    """
+    if columns is not None:
+        lookup = dimension_columns(lookup, "cell_id", columns)
+    return join_dimension(events, lookup, "cell_id", how)
 
 
 def users_per_lau_per_day(events: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -56,8 +63,8 @@ def users_per_lau_day_night(full: DataFrame, lookup: DataFrame, areas: DataFrame
     not population totals. Events are scanned once: the period is a
     grouping key, pivoted into two columns.
     """
-    periods = with_area(_on_day(full, day).select("user_id", "cell_id", "timestamp"),
-                        lookup.select("cell_id", "lau_id")) \
+    periods = with_area(_on_day(full, day).select("user_id", "cell_id", "timestamp"), lookup,
+                        columns=("lau_id",)) \
         .groupBy("lau_id", day_period("timestamp", day_hours).alias("period")) \
         .agg(F.count_distinct("user_id").alias("users"))
     pivoted = periods.groupBy("lau_id").agg(
@@ -78,7 +85,7 @@ def users_per_lau_day_night_per_date(events: DataFrame, lookup: DataFrame, areas
     """
     dates = sorted(as_date(d) for d in dates)
     kept = events.where(F.col("date").isin(dates)).select("user_id", "cell_id", "timestamp", "date")
-    periods = with_area(kept, lookup.select("cell_id", "lau_id")) \
+    periods = with_area(kept, lookup, columns=("lau_id",)) \
         .groupBy("date", "lau_id", day_period("timestamp", day_hours).alias("period")) \
         .agg(F.count_distinct("user_id").alias("users"))
     pivoted = periods.groupBy("date", "lau_id").agg(
@@ -135,7 +142,7 @@ def users_per_country_per_day(full: DataFrame, country_lookup: DataFrame) -> Dat
     ``country_lookup`` holds distinct (cell_id, cntr_code) pairs over all
     boundary countries.
     """
-    return full.join(country_lookup, "cell_id").groupBy("cntr_code", "date") \
+    return with_area(full, country_lookup).groupBy("cntr_code", "date") \
         .agg(F.count_distinct("user_id").alias("user_count"))
 
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellscope.functions.time import DAY_HOURS, day_period
 from cellscope.layout import as_date
 from cellscope.plans import quality
+from cellscope.plans.areas import with_area
 from cellscope.streaming.sinks import batch_versioned_writer, latest_per_key, read_sink
 from cellscope.streaming.sources import DEFAULT_LATENESS, timed_events, with_event_time
 
@@ -109,7 +110,7 @@ def _with_area(events: DataFrame, lookup: DataFrame, lateness: str) -> DataFrame
     timed = timed_events(events) \
         .withColumn("hour_start", F.date_trunc("hour", F.col("timestamp").cast("timestamp"))) \
         .withWatermark("hour_start", lateness)
-    return timed.join(lookup.select("cell_id", "lau_id"), "cell_id")
+    return with_area(timed, lookup, columns=("lau_id",))
 
 
 def start_users_per_lau_per_hour(events: DataFrame, lookup: DataFrame, sink: str, checkpoint: str,

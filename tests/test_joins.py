@@ -1,0 +1,44 @@
+"""Salted dimension joins give the same rows as broadcast joins."""
+
+from collections import Counter
+
+import pytest
+
+from cellscope.layout import RawFeeds
+from cellscope.operators.cell_mapping import cell_area_lookup
+from cellscope.operators.joins import SALT
+from cellscope.operators.sizing import bounded_broadcast
+from cellscope.plans import approx, areas, inputs, mobility
+
+
+@pytest.fixture(scope="module")
+def setup(spark, data_dir):
+    feeds = RawFeeds.under(f"{data_dir}/odd")
+    pairs = cell_area_lookup(inputs.cell_mapping(spark, feeds))
+    small = bounded_broadcast(pairs)
+    large = bounded_broadcast(pairs, max_rows=0)
+    return inputs.full_day(spark, feeds), inputs.areas(spark, feeds), small, large
+
+
+def bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_large_lookup_is_salted(setup):
+    _, _, small, large = setup
+    assert SALT not in small.columns and SALT in large.columns
+
+
+@pytest.mark.parametrize("query", [
+    lambda full, lau, lk: areas.users_per_lau_per_day(full, lk),
+    lambda full, lau, lk: areas.events_with_area(full, lk),
+    lambda full, lau, lk: areas.events_per_lau_per_hour(full, lk),
+    lambda full, lau, lk: areas.users_per_lau_day_night(full, lk, lau),
+    lambda full, lau, lk: areas.cells_per_area(lk, lau),
+    lambda full, lau, lk: areas.areas_without_cells(lk, lau),
+    lambda full, lau, lk: mobility.commuting_flows(full, lk),
+    lambda full, lau, lk: approx.approx_users_per_lau_per_day(full, lk),
+])
+def test_salted_join_matches_broadcast(setup, query):
+    full, lau, small, large = setup
+    assert bag(query(full, lau, large)) == bag(query(full, lau, small))
