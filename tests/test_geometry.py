@@ -108,3 +108,13 @@ def test_polygon_and_multipolygon_parse_to_same_depth(spark):
                                 ("MultiPolygon", json.dumps([[box(0, 0, 1, 1)]]))], "t STRING, c STRING")
     rows = df.select(geo.parse_parts("t", "c").alias("p")).collect()
     assert rows[0].p == rows[1].p
+
+
+def test_huge_part_uses_coarse_tiles(spark):
+    # A part far larger than every grid level falls back to one tile and still matches exactly.
+    areas = spark.createDataFrame([("W", [[box(-5e6, -5e6, 5e6, 5e6)]]), ("S", [[box(0, 0, 10, 10)]])],
+                                  "id STRING, parts ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>")
+    points = spark.createDataFrame([(5.0, 5.0), (4e6, -4e6), (6e6, 0.0)], "x DOUBLE, y DOUBLE")
+    got = sorted((r.x, r.y, r.id) for r in points_in_polygons(points, areas, ["id"], tile_size=1.0,
+                                                                 band_height=1e5).collect())
+    assert got == [(5.0, 5.0, "S"), (5.0, 5.0, "W"), (4e6, -4e6, "W")]

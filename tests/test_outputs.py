@@ -57,7 +57,13 @@ def test_views_answer_through_sql(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     feeds = RawFeeds.under(root)
     wh = Warehouse(spark, f"{scratch}/wh")
-    loads.load_all(spark, feeds, wh, f"{scratch}/stage").collect()
+    counts = {r.table: r.row_count for r in loads.load_all(spark, feeds, wh, f"{scratch}/stage").collect()}
+    assert counts == {
+        "mobile_events_compressed": runs.table_row_count(spark, root).first()["count"],
+        "mobile_events_uncompressed": inputs.full_day(spark, feeds).count(),
+        "cell_plan": inputs.cell_mapping(spark, feeds).count(),
+        "lau": inputs.areas(spark, feeds).count(),
+    }
     names = views.register_views(wh)
     assert len(names) == 10
     via_sql = Counter(tuple(r) for r in spark.sql("SELECT * FROM view_users_per_lau_day_night").collect())
