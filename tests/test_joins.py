@@ -42,3 +42,10 @@ def test_large_lookup_is_salted(setup):
 def test_salted_join_matches_broadcast(setup, query):
     full, lau, small, large = setup
     assert bag(query(full, lau, large)) == bag(query(full, lau, small))
+
+
+def test_salted_join_is_a_shuffle_join_on_cell_and_bucket(setup):
+    full, _, _, large = setup
+    plan = areas.users_per_lau_per_day(full, large)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "_salt" in plan
