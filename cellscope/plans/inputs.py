@@ -58,10 +58,11 @@ def cell_mapping(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_CO
 
 
 def area_lookup(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The (cell_id, lau_id, lau_name) lookup, checkpointed and size-checked.
+    """The (cell_id, lau_id, lau_name) lookup, written as a table and size-checked.
 
     It is computed once per job and broadcast only when its measured row
-    count is within bound.
+    count is within bound; a larger lookup comes back salted for
+    skew-safe shuffle joins.
     """
     return bounded_broadcast(cell_area_lookup(cell_mapping(spark, feeds, country)))
 

@@ -3,7 +3,7 @@
 The views are session views defined by the DataFrame plans of this
 package, so ``spark.sql("SELECT * FROM view_users_per_lau_day_night")``
 runs the same optimised plan as the function call. The cell-to-area
-lookup is computed once from the cell-plan and area tables, checkpointed,
+lookup is computed once from the cell-plan and area tables, written as a table,
 and shared by the four area views instead of each redoing the spatial
 join.
 """
