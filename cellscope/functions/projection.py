@@ -69,3 +69,10 @@ def with_projected(df, lon: str = "longitude", lat: str = "latitude", x: str = "
     """Add EPSG:3035 ``x`` and ``y`` columns to a table of WGS84 positions."""
     px, py = project_laea(lon, lat)
     return df.withColumns({x: px, y: py})
+
+
+def with_points(df, lon: str = "longitude", lat: str = "latitude", name: str = "point"):
+    """Add a WGS84 point column ``struct(x = longitude, y = latitude)``; NULL when either is NULL."""
+    lon_c, lat_c = F.col(lon), F.col(lat)
+    point = F.struct(lon_c.alias("x"), lat_c.alias("y"))
+    return df.withColumn(name, F.when(lon_c.isNotNull() & lat_c.isNotNull(), point))

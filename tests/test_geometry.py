@@ -118,3 +118,12 @@ def test_huge_part_uses_coarse_tiles(spark):
     got = sorted((r.x, r.y, r.id) for r in points_in_polygons(points, areas, ["id"], tile_size=1.0,
                                                                  band_height=1e5).collect())
     assert got == [(5.0, 5.0, "S"), (5.0, 5.0, "W"), (4e6, -4e6, "W")]
+
+
+def test_points_keep_longitude_as_x(spark):
+    from cellscope.functions.projection import with_points
+
+    df = spark.createDataFrame([(24.75, 59.44), (None, 59.0)], "longitude DOUBLE, latitude DOUBLE")
+    rows = with_points(df).collect()
+    assert (rows[0].point.x, rows[0].point.y) == (24.75, 59.44)
+    assert rows[1].point is None
