@@ -75,3 +75,21 @@ def test_day_folders_are_pruned(spark, data_dir, scratch):
 def test_spatial_join_plans_equi_joins(spark, data_dir):
     plan = runs.cells_in_areas(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_scale_settings_cover_the_input():
+    from cellscope.session import scale_settings
+
+    small = scale_settings(10 << 20, 8)
+    big = scale_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_command_line_runs_a_job(data_dir, scratch, spark):
+    from cellscope.__main__ import job_names, main
+
+    assert "users_per_lau_day_night" in job_names() and "_feeds" not in job_names()
+    out = f"{scratch}/out"
+    assert main(["events_per_hour_on_day", f"{data_dir}/sf0.001", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == runs.events_per_hour_on_day(spark, f"{data_dir}/sf0.001").count()
