@@ -32,7 +32,9 @@ class RawFeeds:
     feed, ``cell_files`` the cell-plan exports of one snapshot and
     ``boundaries`` the municipality features (a table with one row per
     feature, or a GeoJSON file). A text feed without folder columns is one
-    file landed in the folder of ``text_feed_day``.
+    file landed in the folder of ``text_feed_day``. With
+    ``mixed_day_folders`` the event tree's day folders hold the files of
+    both feeds together and are read file group by file group.
     """
 
     events: str
@@ -40,6 +42,18 @@ class RawFeeds:
     cell_files: tuple[str, ...]
     boundaries: str
     text_feed_day: dt.date = field(default_factory=lambda: as_date(DEFAULT_DAY))
+    mixed_day_folders: bool = False
+
+    def day_folder(self, day) -> str:
+        """The ``year=/month=/day=`` folder of ``day`` under the event tree."""
+        d = as_date(day)
+        return f"{self.events.rstrip('/')}/year={d.year}/month={d.month}/day={d.day}"
+
+    @classmethod
+    def tree(cls, events_root: str, cell_files, boundaries: str) -> "RawFeeds":
+        """An event tree whose day folders may hold files of both feeds, of any column types."""
+        return cls(events=events_root, events_text=None, cell_files=tuple(cell_files), boundaries=boundaries,
+                   mixed_day_folders=True)
 
     @classmethod
     def under(cls, root: str, text_feed_day=DEFAULT_DAY) -> "RawFeeds":

@@ -17,7 +17,7 @@ from cellscope.operators.normalize import normalize_events, union_feeds
 from cellscope.operators.sizing import bounded_broadcast
 from cellscope.sources.boundaries import read_features
 from cellscope.sources.cells import read_cell_files
-from cellscope.sources.events import read_day, read_events, read_text_day
+from cellscope.sources.events import read_day, read_day_folder, read_events, read_text_day
 
 
 def raw_events(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
@@ -37,6 +37,8 @@ def compressed_day(spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> Dat
 
 def full_day(spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> DataFrame:
     """Every event of one day folder from both feeds, normalised."""
+    if feeds.mixed_day_folders:
+        return read_day_folder(spark, feeds.day_folder(day))
     binary = normalize_events(raw_day(spark, feeds, day))
     text = read_text_day(spark, feeds, day)
     return union_feeds([binary, normalize_events(text) if text is not None else None])

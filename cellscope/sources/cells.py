@@ -39,3 +39,10 @@ def union_cell_files(frames: list[DataFrame]) -> DataFrame:
 def read_cell_files(spark: SparkSession, paths) -> DataFrame:
     """Read every cell export of a snapshot and combine them by name."""
     return union_cell_files([spark.read.parquet(p) for p in paths])
+
+
+def read_cell_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell export of one snapshot folder, combined by column name."""
+    from cellscope.sources.files import read_by_schema
+
+    return union_cell_files([df.drop("_file") for df in read_by_schema(spark, folder)])

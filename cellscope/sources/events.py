@@ -65,3 +65,18 @@ def read_text_day(spark: SparkSession, feeds: RawFeeds, day) -> DataFrame | None
     if as_date(day) == feeds.text_feed_day:
         return text
     return None
+
+
+def read_day_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event file of one day folder, whatever its column types, normalised.
+
+    Files of the binary and the text feed may share the folder; each group
+    of files with one schema is normalised by its own types, then all are
+    combined. Rows are never dropped.
+    """
+    from cellscope.operators.normalize import normalize_events, union_feeds
+    from cellscope.sources.files import read_by_schema
+
+    frames = [normalize_events(df.drop(*[c for c in (*FOLDER_COLUMNS, "_file") if c in df.columns]))
+              for df in read_by_schema(spark, folder)]
+    return union_feeds(frames)

@@ -58,3 +58,50 @@ def test_cell_ids_join_as_exact_text(spark):
     lookup = spark.createDataFrame([("007", "EE_1", "one")], "cell_id STRING, lau_id STRING, lau_name STRING")
     rows = users_per_lau_per_day(events, lookup).collect()
     assert [(r.lau_id, r.user_count) for r in rows] == [("EE_1", 1)]
+
+
+def test_day_folder_with_both_feeds(spark, scratch):
+    day = os.path.join(scratch, "year=2024", "month=10", "day=1")
+    spark.createDataFrame([(b"\x0a\xff", "248", dt.datetime(2024, 10, 1, 7))],
+                          "user_id BINARY, cell_id STRING, timestamp TIMESTAMP_NTZ").write.parquet(f"{day}/a")
+    spark.createDataFrame([("0AFF", 248, "2024-10-01T07:00:00.500"), ("0aff", None, "01.10.2024 07:00:00")],
+                          "user_id STRING, cell_id BIGINT, timestamp STRING").write.parquet(f"{day}/b")
+    with open(os.path.join(day, "README.txt"), "w") as handle:
+        handle.write("stray file\n")
+    from cellscope.sources.events import read_day_folder
+
+    rows = [(r.user_id, r.cell_id, r.timestamp) for r in read_day_folder(spark, day).collect()]
+    assert len(rows) == 3
+    assert set(rows) == {("0AFF", "248", dt.datetime(2024, 10, 1, 7, 0, 0, 500000)), ("0aff", None, None),
+                         ("0aff", "248", dt.datetime(2024, 10, 1, 7))}
+
+
+def test_cell_folder_with_two_vendors(spark, scratch):
+    folder = os.path.join(scratch, "cells")
+    spark.createDataFrame([("c1", 59.4, 24.7, dt.datetime(2024, 12, 31), "4G")],
+                          "cell_id STRING, latitude DOUBLE, longitude DOUBLE, valid_date_end TIMESTAMP_NTZ, "
+                          "technology STRING").write.parquet(f"{folder}/main")
+    spark.createDataFrame([("c2", 24.8, 59.5, "n78", dt.date(2025, 6, 30))],
+                          "cell_id STRING, longitude DOUBLE, latitude DOUBLE, band STRING, valid_date_end DATE") \
+        .write.parquet(f"{folder}/nr")
+    from cellscope.sources.cells import read_cell_folder
+
+    rows = {r.cell_id: r for r in read_cell_folder(spark, folder).collect()}
+    assert (rows["c2"].longitude, rows["c2"].latitude, rows["c2"].band) == (24.8, 59.5, "n78")
+    assert rows["c2"].valid_date_end == dt.datetime(2025, 6, 30)
+    assert rows["c1"].technology == "4G" and rows["c1"].band is None
+
+
+def test_mixed_tree_gives_the_same_full_events(spark, data_dir, scratch):
+    from collections import Counter
+
+    from cellscope.layout import RawFeeds
+    from cellscope.plans import inputs
+
+    flat = RawFeeds.under(f"{data_dir}/odd")
+    tree = os.path.join(scratch, "events")
+    spark.read.parquet(flat.events).write.partitionBy("year", "month", "day").parquet(tree)
+    spark.read.parquet(flat.events_text).write.parquet(os.path.join(tree, "year=2024", "month=10", "day=1", "text"))
+    mixed = RawFeeds.tree(tree, flat.cell_files, flat.boundaries)
+    expected = Counter(tuple(r) for r in inputs.full_day(spark, flat).collect())
+    assert Counter(tuple(r) for r in inputs.full_day(spark, mixed).collect()) == expected
