@@ -92,7 +92,7 @@ def validate_cell_plan(cells: DataFrame, day=DEFAULT_DAY) -> DataFrame:
         F.coalesce(both & (~lon.between(-180, 180) | ~lat.between(-90, 90)), F.lit(False)).alias("out_of_range"),
         F.coalesce(both & (lon == 0) & (lat == 0), F.lit(False)).alias("zero_position"),
         F.coalesce(F.to_date("valid_date_end") < F.lit(as_date(day)), F.lit(False)).alias("expired"),
-        F.coalesce(cell != F.trim(cell), F.lit(False)).alias("padded_id"),
+        F.coalesce(cell != F.regexp_replace(cell, r"^\s+|\s+$", ""), F.lit(False)).alias("padded_id"),
         F.coalesce(F.col("id_repeated"), F.lit(False)).alias("id_repeated"))
 
 
@@ -159,7 +159,7 @@ SELECT u.cell_id,
                 AND (u.longitude NOT BETWEEN -180 AND 180 OR u.latitude NOT BETWEEN -90 AND 90), false) AS out_of_range,
        coalesce(u.longitude = 0 AND u.latitude = 0, false) AS zero_position,
        coalesce(CAST(u.valid_date_end AS DATE) < DATE '2024-10-01', false) AS expired,
-       coalesce(u.cell_id <> trim(u.cell_id), false) AS padded_id,
+       coalesce(u.cell_id <> regexp_replace(u.cell_id, '^\\s+|\\s+$', '', 'g'), false) AS padded_id,
        coalesce(r.id_repeated, false) AS id_repeated
 FROM u LEFT JOIN reps r ON u.cell_id IS NOT DISTINCT FROM r.cell_id"""
 

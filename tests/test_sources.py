@@ -105,3 +105,27 @@ def test_mixed_tree_gives_the_same_full_events(spark, data_dir, scratch):
     mixed = RawFeeds.tree(tree, flat.cell_files, flat.boundaries)
     expected = Counter(tuple(r) for r in inputs.full_day(spark, flat).collect())
     assert Counter(tuple(r) for r in inputs.full_day(spark, mixed).collect()) == expected
+
+
+def test_validate_cell_plan_flags(spark):
+    from cellscope.plans.geography import validate_cell_plan
+
+    # Cell rows made up for the test, one per problem.
+    rows = [("ok", 59.0, 24.0, dt.datetime(2024, 12, 31)), ("nolat", None, 24.0, None),
+            ("far", 95.0, 24.0, None), ("zero", 0.0, 0.0, None), ("old", 59.0, 24.0, dt.datetime(2024, 8, 31)),
+            ("pad ", 59.0, 24.0, None), ("tab\t", 59.0, 24.0, None), ("twice", 59.0, 24.0, None),
+            ("twice", 59.1, 24.1, None)]
+    cells = spark.createDataFrame(rows, "cell_id STRING, latitude DOUBLE, longitude DOUBLE, "
+                                        "valid_date_end TIMESTAMP_NTZ")
+    got = {r.cell_id: (r.no_position, r.out_of_range, r.zero_position, r.expired, r.padded_id, r.id_repeated)
+           for r in validate_cell_plan(cells, "2024-10-01").collect()}
+    assert got == {
+        "ok": (False, False, False, False, False, False),
+        "nolat": (True, False, False, False, False, False),
+        "far": (False, True, False, False, False, False),
+        "zero": (False, False, True, False, False, False),
+        "old": (False, False, False, True, False, False),
+        "pad ": (False, False, False, False, True, False),
+        "tab\t": (False, False, False, False, True, False),
+        "twice": (False, False, False, False, False, True),
+    }
