@@ -55,3 +55,16 @@ def timestamp_text(col: Column | str) -> Column:
     micros = F.date_format(col, "SSSSSS")
     return F.when(col.isNull(), F.lit(None)).when(micros == "000000", whole) \
         .otherwise(F.concat(whole, F.lit("."), micros))
+
+
+def wall_clock_instant(col: Column | str) -> Column:
+    """A zone-less time read as if it were UTC, as a TIMESTAMP instant.
+
+    Watermarks and event-time windows need instants; reading the wall
+    clock as UTC keeps every hour window equal to a wall-clock hour, in
+    any session time zone.
+    """
+    col = _col(col)
+    seconds = F.unix_date(F.to_date(col)).cast("long") * 86400 + F.hour(col) * 3600 + F.minute(col) * 60 \
+        + F.second(col)
+    return F.timestamp_micros(seconds * 1000000 + F.date_format(col, "SSSSSS").cast("long"))

@@ -8,12 +8,15 @@ rows.
 
 Two output patterns are used:
 
-* Counts and compression run as update-mode aggregations written through
+* Hourly counts run as an update-mode aggregation written through
   :func:`~cellscope.streaming.sinks.batch_versioned_writer`; the reader
-  keeps each key's latest value. Groups thus stay correct even while
-  late rows (up to the allowed lateness) keep arriving, and the last
-  groups are complete as soon as their rows are in, without waiting for a
-  later day to move the watermark past them.
+  keeps each key's latest value, so the last hours are complete as soon
+  as their rows are in, without waiting for a later day to move the
+  watermark past them.
+* Compression runs in append mode: each group is written once when its
+  hour closes. At the end of a bounded input,
+  :func:`drain_open_groups` writes the groups still open from the query's
+  state.
 * Distinct users come from a streaming de-duplication of (key, user)
   pairs in append mode (state expires with the watermark) into a Parquet
   file sink; the reader counts the pairs. Spark has no streaming
@@ -25,20 +28,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellscope.functions.time import DAY_HOURS, day_period
+from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
 from cellscope.plans import quality
 from cellscope.plans.areas import with_area
 from cellscope.streaming.sinks import batch_versioned_writer, latest_per_key, read_sink
-from cellscope.streaming.sources import DEFAULT_LATENESS, timed_events, with_event_time
+from cellscope.streaming.sources import DEFAULT_LATENESS, with_event_time, with_hour_start
 
 HOUR = "1 hour"
 
 
-def _hour_ntz(window_col: str = "window") -> F.Column:
-    return F.col(f"{window_col}.start").cast("timestamp_ntz")
-
-
 def _start(df: DataFrame, mode: str, sink: str, checkpoint: str, trigger: dict | None, versioned: bool,
            name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -55,9 +54,9 @@ def _start(df: DataFrame, mode: str, sink: str, checkpoint: str, trigger: dict |
 def start_events_per_hour(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                           lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Hourly event counts, updated as files arrive."""
-    counts = with_event_time(events, lateness).groupBy(F.window("event_time", HOUR)) \
-        .agg(F.count(F.lit(1)).alias("event_count")) \
-        .select(_hour_ntz().alias("hour"), "event_count")
+    counts = with_event_time(events, lateness) \
+        .groupBy(F.window("event_time", HOUR), hour_bucket("timestamp").alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("event_count")).select("hour", "event_count")
     return _start(counts, "update", sink, checkpoint, trigger, versioned=True)
 
 
@@ -71,11 +70,7 @@ def read_events_per_hour(spark: SparkSession, sink: str) -> DataFrame:
 def start_unique_users_per_hour(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                                 lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Distinct (hour, user) pairs, each written once."""
-    timed = timed_events(events) \
-        .withColumn("hour_start", F.date_trunc("hour", F.col("timestamp").cast("timestamp"))) \
-        .withWatermark("hour_start", lateness)
-    pairs = timed.dropDuplicates(["hour_start", "user_id"]) \
-        .select(F.col("hour_start").cast("timestamp_ntz").alias("hour"), "user_id")
+    pairs = with_hour_start(events, lateness).dropDuplicates(["hour_start", "user_id"]).select("hour", "user_id")
     return _start(pairs, "append", sink, checkpoint, trigger, versioned=False)
 
 
@@ -88,36 +83,59 @@ def read_unique_users_per_hour(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_compress_events(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                           lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """First and last sighting per (user, cell, hour), across day folders."""
+    """First and last sighting per (user, cell, hour), across day folders.
+
+    Append mode: a group is written once, as its two rows, when the
+    watermark closes its hour; the file sink's commit log makes each
+    batch's files visible exactly once, also across restarts.
+    """
     groups = with_event_time(events, lateness) \
         .groupBy("user_id", "cell_id", F.window("event_time", HOUR)) \
-        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")) \
-        .select("user_id", "cell_id", _hour_ntz().alias("hour"), "first_seen", "last_seen")
-    return _start(groups, "update", sink, checkpoint, trigger, versioned=True)
+        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    rows = groups.select("user_id", "cell_id", F.explode(F.array("first_seen", "last_seen")).alias("timestamp"))
+    return _start(rows, "append", sink, checkpoint, trigger, versioned=False)
+
+
+def drain_open_groups(spark: SparkSession, checkpoint: str, out_path: str) -> DataFrame:
+    """Write the groups still open in a stopped compression query, two rows each, to ``out_path``.
+
+    For the end of a bounded input: groups whose hour the watermark has not
+    closed yet live only in the query's state. They are read from the
+    checkpoint with Spark's state data source and written to a new folder.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    first, last = state.select("value.*").columns[:2]
+    rows = state.select(F.col("key.user_id").alias("user_id"), F.col("key.cell_id").alias("cell_id"),
+                        F.explode(F.array(F.col(f"value.{first}"), F.col(f"value.{last}"))).alias("timestamp"))
+    rows.write.parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
-def read_compressed_events(spark: SparkSession, sink: str) -> DataFrame:
-    """Two rows per group: its earliest and latest time."""
-    rows = read_sink(spark, sink, "user_id BINARY, cell_id STRING, hour TIMESTAMP_NTZ, first_seen TIMESTAMP_NTZ, "
-                                  "last_seen TIMESTAMP_NTZ, batch INT")
-    groups = latest_per_key(rows, ["user_id", "cell_id", "hour"])
-    return groups.select("user_id", "cell_id", F.explode(F.array("first_seen", "last_seen")).alias("timestamp"))
+def read_compressed_events(spark: SparkSession, sink: str, drained: str | None = None) -> DataFrame:
+    """The compressed rows written by the stream, plus drained open groups not written since."""
+    schema = "user_id BINARY, cell_id STRING, timestamp TIMESTAMP_NTZ"
+    written = read_sink(spark, sink, schema)
+    if drained is None:
+        return written
+    group = [F.col("user_id"), F.col("cell_id"), F.to_date("timestamp").alias("_d"), F.hour("timestamp").alias("_h")]
+    closed = written.select(*group).distinct()
+    extra = read_sink(spark, drained, schema).withColumns({"_d": F.to_date("timestamp"), "_h": F.hour("timestamp")})
+    keys = ["user_id", "cell_id", "_d", "_h"]
+    cond = [extra[k].eqNullSafe(closed[k]) for k in keys]
+    return written.unionByName(extra.join(closed, cond, "left_anti").select("user_id", "cell_id", "timestamp"))
 
 
 # Distinct users per area ---------------------------------------------------
 
 def _with_area(events: DataFrame, lookup: DataFrame, lateness: str) -> DataFrame:
-    timed = timed_events(events) \
-        .withColumn("hour_start", F.date_trunc("hour", F.col("timestamp").cast("timestamp"))) \
-        .withWatermark("hour_start", lateness)
-    return with_area(timed, lookup, columns=("lau_id",))
+    return with_area(with_hour_start(events, lateness), lookup, columns=("lau_id",))
 
 
 def start_users_per_lau_per_hour(events: DataFrame, lookup: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Distinct (area, hour, user) triples of events joined to the static cell lookup."""
     triples = _with_area(events, lookup, lateness).dropDuplicates(["lau_id", "hour_start", "user_id"]) \
-        .select("lau_id", F.col("hour_start").cast("timestamp_ntz").alias("hour"), "user_id")
+        .select("lau_id", "hour", "user_id")
     return _start(triples, "append", sink, checkpoint, trigger, versioned=False)
 
 

@@ -66,8 +66,11 @@ def test_unique_users_per_hour_stream(spark, scratch):
 
 def test_compress_stream_merges_late_rows(spark, scratch):
     sink = run_twice(spark, scratch, jobs.start_compress_events)
+    closed = jobs.read_compressed_events(spark, sink).count()
+    jobs.drain_open_groups(spark, f"{scratch}/cp", f"{scratch}/drained")
     rows = sorted((r.user_id or b"", r.cell_id or "", r.timestamp) for r in
-                  jobs.read_compressed_events(spark, sink).collect())
+                  jobs.read_compressed_events(spark, sink, f"{scratch}/drained").collect())
+    assert 0 < closed < len(rows)
     assert (U1, "c1", t(1, 7, 5)) in rows and (U1, "c1", t(1, 7, 59)) in rows
     assert (U1, "c1", t(1, 7, 40)) not in rows
     assert len(rows) == 2 * 7
@@ -84,3 +87,14 @@ def test_area_streams(spark, scratch):
            for r in jobs.read_users_per_lau_day_night(spark, sink).collect()}
     assert got == {(t(1, 0).date(), "EE_1"): (2, 0), (t(1, 0).date(), "EE_2"): (0, 1),
                    (t(2, 0).date(), "EE_1"): (1, 0), (t(3, 0).date(), "EE_2"): (0, 1)}
+
+
+def test_hour_windows_follow_the_wall_clock_in_any_session_zone(spark, scratch):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        sink = run_twice(spark, scratch, jobs.start_events_per_hour)
+        got = {r.hour: r.event_count for r in jobs.read_events_per_hour(spark, sink).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {t(1, 7): 4, t(1, 22): 1, t(2, 8): 2, t(2, 9): 1, t(3, 23): 1}
