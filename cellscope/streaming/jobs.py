@@ -65,6 +65,29 @@ def read_events_per_hour(spark: SparkSession, sink: str) -> DataFrame:
     return latest_per_key(rows, ["hour"])
 
 
+# Cell load per day ---------------------------------------------------------
+
+def start_events_per_cell_per_day(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                                  lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+    """Rows per (cell, hour, user), updated as files arrive: the grain of daily cell load.
+
+    Hour windows keep lateness the same as in the other streams. One
+    update-mode aggregation gives both numbers of the result: the reader
+    sums the rows and counts the distinct users of each (cell, date).
+    """
+    per_user = with_event_time(events, lateness) \
+        .groupBy(F.window("event_time", HOUR), hour_bucket("timestamp").alias("hour"), "cell_id", "user_id") \
+        .agg(F.count(F.lit(1)).alias("rows")).select("cell_id", "hour", "user_id", "rows")
+    return _start(per_user, "update", sink, checkpoint, trigger, versioned=True)
+
+
+def read_events_per_cell_per_day(spark: SparkSession, sink: str) -> DataFrame:
+    rows = read_sink(spark, sink, "cell_id STRING, hour TIMESTAMP_NTZ, user_id BINARY, rows BIGINT, batch INT")
+    latest = latest_per_key(rows, ["cell_id", "hour", "user_id"])
+    return latest.groupBy("cell_id", F.to_date("hour").alias("date")).agg(
+        F.sum("rows").cast("bigint").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+
+
 # Distinct users per hour ---------------------------------------------------
 
 def start_unique_users_per_hour(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,

@@ -98,3 +98,12 @@ def test_hour_windows_follow_the_wall_clock_in_any_session_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == {t(1, 7): 4, t(1, 22): 1, t(2, 8): 2, t(2, 9): 1, t(3, 23): 1}
+
+
+def test_events_per_cell_per_day_stream(spark, scratch):
+    sink = run_twice(spark, scratch, jobs.start_events_per_cell_per_day)
+    got = {(r.cell_id, r.date): (r.event_count, r.user_count)
+           for r in jobs.read_events_per_cell_per_day(spark, sink).collect()}
+    assert got == {("c1", t(1, 0).date()): (4, 2), ("c2", t(1, 0).date()): (1, 1),
+                   ("c1", t(2, 0).date()): (2, 1), (None, t(2, 0).date()): (1, 1),
+                   ("c2", t(3, 0).date()): (1, 1)}
