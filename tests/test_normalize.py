@@ -8,6 +8,7 @@ from cellscope.operators.normalize import normalize_events
 
 
 def test_binary_feed(spark):
+    # Made-up ids: two bytes, empty bytes and NULL.
     raw = spark.createDataFrame(
         [(bytes.fromhex("0aff"), "007", dt.datetime(2024, 10, 1, 7, 0)), (b"", "7", None), (None, None, None)],
         "user_id BINARY, cell_id STRING, timestamp TIMESTAMP_NTZ")
@@ -17,6 +18,7 @@ def test_binary_feed(spark):
 
 
 def test_text_feed_time_formats(spark):
+    # Made-up times, some deliberately malformed.
     texts = ["2024-10-01 07:05:09", "2024-10-01T07:05:09.250", "01.10.2024 07:05:09", "", None,
              "2024-13-01 07:05:09", "2024-10-01"]
     raw = spark.createDataFrame([("0AFF", 248010000001001, t) for t in texts],
