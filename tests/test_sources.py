@@ -11,7 +11,7 @@ from cellscope.sources.events import read_day, read_events
 # Boundary features made up for the test; names carry non-ASCII letters.
 FEATURES = [
     {"type": "Feature", "properties": {"GISCO_ID": "EE_0001", "CNTR_CODE": "EE", "LAU_NAME": "Õismäe vald",
-                                       "POP_2021": "1200"},
+                                       "POP_2021": 1200, "AREA_KM2": 12.5},
      "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]]]}},
     {"type": "Feature", "properties": {"GISCO_ID": "LV_0002", "CNTR_CODE": "LV", "LAU_NAME": "Šķēde"},
      "geometry": {"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]],
@@ -30,7 +30,7 @@ def test_geojson_collection_and_lines(spark, scratch):
     for path in (collection, lines):
         rows = {r.gisco_id: r for r in parse_features(read_features(spark, path)).collect()}
         assert rows["EE_0001"].lau_name == "Õismäe vald"
-        assert rows["EE_0001"].pop_2021 == 1200
+        assert rows["EE_0001"].pop_2021 == 1200 and rows["EE_0001"].area_km2 == 12.5
         assert (rows["EE_0001"].n_parts, rows["EE_0001"].n_vertices) == (1, 5)
         assert (rows["LV_0002"].n_parts, rows["LV_0002"].n_rings, rows["LV_0002"].n_vertices) == (2, 2, 8)
         assert rows["LV_0002"].lau_name == "Šķēde"
