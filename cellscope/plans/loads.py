@@ -64,7 +64,7 @@ def load_event_days(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, days) -
         if i == 0:
             wh.replace(rows, FULL_EVENTS, partition_by=(LOAD_DAY,))
         else:
-            wh.replace_partitions(rows, FULL_EVENTS, LOAD_DAY)
+            wh.replace_partition(rows, FULL_EVENTS, LOAD_DAY, day.isoformat())
     return events_view(wh.read(FULL_EVENTS))
 
 

@@ -95,6 +95,11 @@ class Warehouse:
             .partitionBy(partition_col).parquet(self.path(name))
         return self.read(name)
 
+    def replace_partition(self, df: DataFrame, name: str, partition_col: str, value) -> DataFrame:
+        """Replace one partition with the rows of ``df``, also when ``df`` is empty; keep the others."""
+        df.drop(partition_col).write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={value}")
+        return self.read(name)
+
 
 def events_view(df: DataFrame) -> DataFrame:
     """The four event columns of an event table, without storage columns."""

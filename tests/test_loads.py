@@ -93,3 +93,16 @@ def test_command_line_runs_a_job(data_dir, scratch, spark):
     out = f"{scratch}/out"
     assert main(["events_per_hour_on_day", f"{data_dir}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() == runs.events_per_hour_on_day(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_reloading_an_emptied_day_clears_it(spark, scratch):
+    import datetime as dt
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = spark.createDataFrame([("u", "c", dt.datetime(2024, 10, 1, 8), dt.date(2024, 10, 1), dt.date(2024, 10, 1)),
+                                  ("u", "c", dt.datetime(2024, 10, 2, 8), dt.date(2024, 10, 2), dt.date(2024, 10, 2))],
+                                 "user_id STRING, cell_id STRING, timestamp TIMESTAMP_NTZ, date DATE, load_day DATE")
+    wh.replace(rows, "t", partition_by=("load_day",))
+    empty = rows.where("false")
+    after = wh.replace_partition(empty, "t", "load_day", "2024-10-02")
+    assert [r.load_day for r in after.collect()] == [dt.date(2024, 10, 1)]
