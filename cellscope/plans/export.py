@@ -44,13 +44,13 @@ def feature_lines(population_map: DataFrame) -> DataFrame:
     numbered = population_map.select(feature.alias("_f"), "lau_id") \
         .withColumn("_n", F.row_number().over(Window.orderBy("lau_id")))
     total = F.count(F.lit(1)).over(Window.partitionBy())
-    body = numbered.select((F.col("_n") * 1).alias("_k"),
+    body = numbered.select(F.col("_n").cast("long").alias("_k"),
                            F.when(F.col("_n") < total, F.concat("_f", F.lit(","))).otherwise(F.col("_f")).alias("value"))
     spark = population_map.sparkSession
     header = spark.range(1).select(F.lit(0).cast("long").alias("_k"), F.lit(
         '{"type":"FeatureCollection","crs":' + CRS_MEMBER + ',"features":[').alias("value"))
     footer = spark.range(1).select(F.lit(2 ** 62).cast("long").alias("_k"), F.lit("]}").alias("value"))
-    return header.unionByName(body.select(F.col("_k").cast("long"), "value")).unionByName(footer)
+    return header.unionByName(body).unionByName(footer)
 
 
 def write_geojson(population_map: DataFrame, out_dir: str, file_name: str = "population.geojson") -> str:
