@@ -106,3 +106,12 @@ def test_reloading_an_emptied_day_clears_it(spark, scratch):
     empty = rows.where("false")
     after = wh.replace_partition(empty, "t", "load_day", "2024-10-02")
     assert [r.load_day for r in after.collect()] == [dt.date(2024, 10, 1)]
+
+
+def test_work_dir_reads_the_session_setting(spark):
+    from cellscope.session import new_run_dir, work_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert work_dir(spark) == configured.rstrip("/")
+    first, second = new_run_dir(spark, "x"), new_run_dir(spark, "x")
+    assert first != second and first.startswith(configured.rstrip("/") + "/x-")
