@@ -7,10 +7,12 @@ into groups of partitions, so many that k differences must leave some group
 with at most ``SPARE`` touched partitions. Enumerating the subsets without
 ``SPARE`` partitions then gives any two linked sets an equal signature.
 
-Equal signatures only name candidates; every link is confirmed on the exact
-sets. Families of near copies never appear as all their pairs: first each set
-is compared with one partner, then only sets of different components that
-still share a signature are compared, in blocks.
+Equal signatures only name candidates. Small counter arrays rule most of them
+out, and every link is confirmed on the exact sets. Families of near copies
+never appear as all their pairs: each set is compared with one central
+partner, and sets that agree with the same partner are connected through it.
+Only sets with different partners, or that differ from theirs, are compared
+with a whole family, in blocks.
 """
 
 from __future__ import annotations
@@ -32,11 +34,11 @@ PARTS, SPARE = 2, 1
 # Subsets holding fewer shingles than this say little, so they are left out
 # where a set has enough fuller ones; one group in ROOM is added to allow it.
 FULL, ROOM = 3, 4
-# Counts of shingles per coarse partition: their differences bound the number
-# of shingles in which two sets differ from below.
-COUNTERS = 64
-# Sets of one bucket, and shingles of one component, compared at once.
-BUCKET_BLOCK, COMPONENT_BLOCK = 2048, 1 << 20
+# Shingles are counted in at least COUNTERS cells, of PER_CELL shingles at most:
+# the differences of the counts bound from below in how many shingles two sets differ.
+COUNTERS, PER_CELL = 64, 32
+# Sets of one bucket, shingles of one family and sets asking it, compared at once.
+BUCKET_BLOCK, FAMILY_BLOCK, ASKING_BLOCK = 2048, 1 << 20, 4096
 
 
 def bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -107,9 +109,14 @@ def _set_rows(width: int):
             for a, b in slices(batch.column(1)):
                 hashes, first = shingle_sets(batch.column(1).slice(a, b - a), width)
                 sizes = np.diff(first)
+                cells = COUNTERS << np.ceil(np.log2(np.maximum(sizes / (COUNTERS * PER_CELL), 1))).astype(int)
+                base = np.concatenate([[0], np.cumsum(cells)])
+                cell = np.repeat(base[:-1], sizes) + (hashes & np.repeat(cells - 1, sizes).astype(np.uint64)).astype(np.int64)
+                counts = np.bincount(cell, minlength=base[-1]).clip(max=255).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(sizes),
-                     pa.array(set_keys(hashes, first), mask=sizes == 0)], ["id", "n_shingles", "set_key"])
+                    [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(set_keys(hashes, first), mask=sizes == 0),
+                     pa.array([counts[x:y].tobytes() for x, y in zip(base[:-1], base[1:])], pa.binary())],
+                    ["id", "n_shingles", "set_key", "counters"])
     return run
 
 
@@ -132,14 +139,10 @@ def _exact_sets(width: int):
         for batch in batches:
             for a, b in slices(batch.column(0)):
                 hashes, first = shingle_sets(batch.column(0).slice(a, b - a), width)
-                owner = np.repeat(np.arange(b - a), np.diff(first))
-                coarse = np.bincount(owner * COUNTERS + (hashes & np.uint64(COUNTERS - 1)).astype(np.int64),
-                                     minlength=(b - a) * COUNTERS).clip(max=255).astype(np.uint8).reshape(-1, COUNTERS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_keys(hashes, first)), pa.array(np.diff(first)),
-                     pa.array([row.tobytes() for row in coarse], pa.binary()),
+                    [pa.array(set_keys(hashes, first)),
                      pa.array([hashes[x:y].tobytes() for x, y in zip(first[:-1], first[1:])], pa.binary())],
-                    ["set_key", "size", "counters", "shingles"])
+                    ["set_key", "shingles"])
     return run
 
 
@@ -148,43 +151,64 @@ def linked(common, one, two, percent: int):
     return 100 * common >= percent * (one + two - common)
 
 
-def _confirmed_pairs(percent: int):
+def _folded(counters: bytes, cells: int) -> np.ndarray:
+    """Counts over fewer cells: a cell of the smaller number holds every cell with its low bits."""
+    return np.frombuffer(counters, np.uint8).reshape(-1, cells).sum(0, dtype=np.int16)
+
+
+def _maybe_linked(counters: list[bytes], coarse: np.ndarray, sizes: np.ndarray, one, two, percent: int) -> np.ndarray:
+    """Whether the counters allow a link between the sets at ``one`` and those at ``two``."""
+    allowed = (sizes[one] + sizes[two]) * (100 - percent) // (100 + percent)
+    maybe = np.abs(coarse[one] - coarse[two]).sum(1, dtype=np.int64) <= allowed
+    for i in np.flatnonzero(maybe):
+        a, b = counters[one[i]], counters[two[i]]
+        cells = min(len(a), len(b))
+        if cells > COUNTERS:
+            maybe[i] = np.abs(_folded(a, cells) - _folded(b, cells)).sum(dtype=np.int64) <= allowed[i]
+    return maybe
+
+
+def _coarse(counters: list[bytes]) -> np.ndarray:
+    return np.stack([_folded(c, COUNTERS) for c in counters])
+
+
+def _likely_partners(percent: int):
     def run(batches):
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                keep.append(linked(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            if batch.num_rows:
+                sizes = np.concatenate([batch.column(2).to_numpy(), batch.column(3).to_numpy()])
+                counters, one = batch.column(4).to_pylist() + batch.column(5).to_pylist(), np.arange(batch.num_rows)
+                likely = _maybe_linked(counters, _coarse(counters), sizes, one, one + batch.num_rows, percent)
+                yield batch.select([0, 1]).filter(pa.array(likely))
     return run
 
 
-def _foreign_components(percent: int):
-    """Sets and the other components they may link with, from rows sorted by bucket and block pair."""
+def _foreign_families(percent: int):
+    """Sets and the other families they may link with, from rows sorted by bucket and block pair."""
     def run(batches):
         for table in whole_runs(batches, 3):
             bucket = np.stack([table.column(i).to_numpy() for i in range(3)], 1)
-            key, component, size = (table.column(i).to_numpy() for i in range(3, 6))
-            coarse = np.frombuffer(b"".join(table.column(6).to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
+            key, family, size = (table.column(i).to_numpy() for i in range(3, 6))
+            counters = table.column(6).to_pylist()
+            coarse = _coarse(counters)
             found, near = [np.empty((0, 2), np.int64)], np.arange(len(key))
             for gap in range(1, len(key)):
                 near = near[near + gap < len(key)]
                 near = near[(bucket[near] == bucket[near + gap]).all(1)]
                 if not len(near):
                     break
-                one = near[component[near] != component[near + gap]]
+                one = near[family[near] != family[near + gap]]
                 two = one + gap
-                differ = np.abs(coarse[one] - coarse[two]).sum(1, dtype=np.int64)
-                maybe = differ * (100 + percent) <= (size[one] + size[two]) * (100 - percent)
+                maybe = _maybe_linked(counters, coarse, size, one, two, percent)
                 one, two = one[maybe], two[maybe]
-                found += [np.stack([key[one], component[two]], 1), np.stack([key[two], component[one]], 1)]
+                found += [np.stack([key[one], family[two]], 1), np.stack([key[two], family[one]], 1)]
             pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set_key", "component"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set_key", "family"])
     return run
 
 
 def _links_with_block(percent: int):
-    """Compare every asking set with a block of a component's members; one link per asking set is enough."""
+    """Compare every asking set with a block of a family's members; one link per asking set is enough."""
     def run(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(members) and len(asking):
@@ -199,7 +223,7 @@ def _links_with_block(percent: int):
                 count = high - low
                 hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
                 common = np.bincount(owner[hits], minlength=len(sets))
-                match = np.flatnonzero(linked(common, sizes, len(own), percent))
+                match = np.flatnonzero(linked(common, sizes, len(own), percent) & (members["set_key"].to_numpy() != key))
                 if len(match):
                     found.append((key, members["set_key"].iloc[match[0]]))
         return pd.DataFrame(found, columns=["one", "two"]).astype("int64")
@@ -219,38 +243,36 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     work = Workspace(spark, "similar-documents")
     ids, texts = F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
-    rows = work.save(docs.select(ids, texts).mapInArrow(_set_rows(width), "id long, n_shingles long, set_key long"))
-    first_ids = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("first_id"))
+    rows = work.save(docs.select(ids, texts).mapInArrow(
+        _set_rows(width), "id long, n_shingles long, set_key long, counters binary"))
+    classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("counters").alias("counters"))
 
     shared = work.save(docs.select(texts)
                        .mapInArrow(_signature_rows(width, percent), "signature long, set_key long")
                        .repartition("signature").sortWithinPartitions("signature", "set_key")
                        .mapInArrow(shared_rows, "signature long, set_key long"))
-    wanted = shared.select("set_key").distinct().join(first_ids, "set_key").select(F.col("first_id").alias("id"))
+    known = work.save(classes.join(shared.select("set_key").distinct(), "set_key"))
+    partners = work.save(_partners(shared, known, percent))
+    families = known.join(partners, "set_key", "left").withColumn("family", F.coalesce("partner", "set_key"))
+    families = work.save(families.drop("partner"))
+    asking = work.save(_asking(shared, families, percent))
+
+    members = families.select("family", "set_key", "size")
+    asked = members.join(asking.select("family").distinct(), "family", "left_semi").select("set_key")
+    wanted = (partners.select(F.explode(F.array("set_key", "partner")).alias("set_key")).union(asking.select("set_key"))
+              .union(asked).distinct().join(known, "set_key").select(F.col("first_id").alias("id")))
     sets = work.save(docs.select(ids, texts).join(wanted, "id", "left_semi").select("text")
-                     .mapInArrow(_exact_sets(width), "set_key long, size long, counters binary, shingles binary")
-                     .dropDuplicates(["set_key"]))
+                     .mapInArrow(_exact_sets(width), "set_key long, shingles binary"))
 
-    # The partner tried first is the bucket's most central set: the one that shares most signatures with others.
-    crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))
-    central = shared.join(crowd, "signature").groupBy("set_key").agg(F.sum("n").alias("weight"))
-    hubs = (shared.join(central, "set_key").groupBy("signature")
-            .agg(F.max_by("set_key", F.struct("weight", "set_key")).alias("hub")))
-    partner = (shared.join(hubs, "signature").where("set_key <> hub").groupBy("set_key", "hub").count()
-               .groupBy("set_key").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    plain = sets.select("set_key", "shingles")
-    links = work.save(partner.join(plain, "set_key")
-                      .join(plain.select(F.col("set_key").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-                      .select("set_key", "hub", "shingles", "hub_shingles")
-                      .mapInArrow(_confirmed_pairs(percent), "set_key long, hub long"))
-
-    nodes = components(work, links)
-    known = work.save(sets.select("set_key", "size").join(nodes.withColumnRenamed("node", "set_key"), "set_key", "left")
-                      .withColumn("component", F.coalesce("component", "set_key")))
-    more = _cross_links(work, shared, sets, known, percent)
-    nodes = components(work, links.toDF("one", "two").union(more)).withColumnRenamed("node", "set_key")
-
-    reached = first_ids.join(nodes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    selves = known.join(partners.select(F.col("partner").alias("set_key")).distinct(), "set_key", "left_semi")
+    close = work.save(_links(partners.toDF("set_key", "family"), selves.select(F.col("set_key").alias("family"), "set_key", "size"),
+                             sets, percent))
+    astray = partners.join(close.select(F.col("one").alias("set_key")), "set_key", "left_anti").toDF("set_key", "family")
+    more = _links(asking.union(astray), members, sets, percent)
+    nodes = components(work, close.union(more)).withColumnRenamed("node", "set_key")
+
+    reached = classes.select("set_key", "first_id").join(nodes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = reached.join(smallest, "component").select("set_key", "component_id")
     return (rows.join(named, "set_key", "left")
@@ -265,29 +287,49 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select(*docs.columns)
 
 
-def _cross_links(work: Workspace, shared: DataFrame, sets: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Links between sets of different components that share a signature."""
-    labelled = shared.join(known, "set_key")
-    mixed = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("a"),
-                                               F.max("component").alias("b"))
+def _partners(shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """For each set the most central set of its buckets, where the counters allow a link."""
+    crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    central = shared.join(crowd, "signature").groupBy("set_key").agg(F.sum("n").alias("weight"))
+    hubs = (shared.join(central, "set_key").groupBy("signature")
+            .agg(F.max_by("set_key", F.struct("weight", "set_key")).alias("partner")))
+    best = (shared.join(hubs, "signature").where("set_key <> partner").groupBy("set_key", "partner").count()
+            .groupBy("set_key").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner")))
+    other = known.select(F.col("set_key").alias("partner"), F.col("size").alias("partner_size"),
+                         F.col("counters").alias("partner_counters"))
+    return (best.join(known, "set_key").join(other, "partner")
+            .select("set_key", "partner", "size", "partner_size", "counters", "partner_counters")
+            .mapInArrow(_likely_partners(percent), "set_key long, partner long"))
+
+
+def _asking(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Sets and other families with which they share a signature and may link."""
+    labelled = shared.join(families, "set_key")
+    mixed = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("family").alias("a"), F.max("family").alias("b"))
              .where("a <> b").select("signature", F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.hash("set_key"), "blocks")
-    spread = (labelled.join(mixed, "signature").join(sets.select("set_key", "counters"), "set_key")
-              .withColumn("own", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    spread = (labelled.join(mixed, "signature").withColumn("own", F.pmod(F.hash("set_key"), "blocks"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("signature", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"),
-                      "set_key", "component", "size", "counters"))
+                      "set_key", "family", "size", "counters"))
     bucket = ("signature", "one", "two")
-    asking = work.save(spread.repartition(*bucket).sortWithinPartitions(*bucket)
-                       .mapInArrow(_foreign_components(percent), "set_key long, component long").distinct())
-
-    inside = known.join(asking.select("component").distinct(), "component", "left_semi")
-    blocks = (inside.groupBy("component").agg(F.sum("size").alias("total"))
-              .withColumn("blocks", F.ceil(F.col("total") / COMPONENT_BLOCK).cast("int")).select("component", "blocks"))
-    held = sets.select("set_key", "shingles")
-    members = (inside.join(blocks, "component").withColumn("block", F.pmod(F.hash("set_key"), "blocks"))
-               .join(held, "set_key").select("component", "block", "set_key", "shingles"))
-    questions = (asking.join(blocks, "component").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                 .join(held, "set_key").select("component", "block", "set_key", "shingles")
-                 .toDF("asked", "asked_block", "asking", "asking_shingles"))
-    return work.save(members.groupBy("component", "block").cogroup(questions.groupBy("asked", "asked_block"))
-                     .applyInPandas(_links_with_block(percent), "one long, two long"))
+    return (spread.repartition(*bucket).sortWithinPartitions(*bucket)
+            .mapInArrow(_foreign_families(percent), "set_key long, family long").distinct())
+
+
+def _links(asking: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links of asking sets with members of the families they ask.
+
+    Large families and crowds of asking sets are both cut into blocks, which meet pairwise.
+    """
+    crowds = asking.groupBy("family").agg(F.ceil(F.count("*") / ASKING_BLOCK).cast("int").alias("crowds"))
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / FAMILY_BLOCK).cast("int").alias("blocks"))
+    plan = blocks.join(crowds, "family")
+    every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
+    held = (members.join(plan, "family").withColumn("block", F.pmod(F.hash("set_key"), "blocks")).withColumn("crowd", every("crowds"))
+            .join(sets, "set_key").select("family", "block", "crowd", "set_key", "shingles"))
+    questions = (asking.join(plan, "family").withColumn("crowd", F.pmod(F.hash("set_key"), "crowds"))
+                 .withColumn("block", every("blocks")).join(sets, "set_key")
+                 .select("family", "block", "crowd", "set_key", "shingles")
+                 .toDF("asked", "asked_block", "asked_crowd", "asking", "asking_shingles"))
+    return (held.groupBy("family", "block", "crowd").cogroup(questions.groupBy("asked", "asked_block", "asked_crowd"))
+            .applyInPandas(_links_with_block(percent), "one long, two long"))
