@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 # Text event times accepted by the loaders: date, then a space or 'T',
 # then hh:mm:ss with an optional fraction of a second.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 DAY_HOURS = (7, 19)
 

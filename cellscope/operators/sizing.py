@@ -1,41 +1,19 @@
-"""Materialising small derived tables and broadcasting only what is known to be small.
-
-A derived dimension (such as the cell-to-area lookup) is written once as a
-Parquet table in the shared working folder and read back: lineage is cut,
-lost executors re-read files instead of recomputing a spatial join, and
-the table's row count is then measured. It is broadcast only when that
-count is within bound; above it the table is salted so that the shuffle
-join spreads the busiest keys over many tasks.
-"""
+"""Derived dimensions written once as tables in the shared working folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-# Rows of a dimension small enough to ship to every executor. A lookup row
-# (cell id, area id, area name) takes about 100 bytes, so the bound keeps a
-# broadcast near 100 MB.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from cellscope.session import new_run_dir
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared working folder and read it back."""
-    from cellscope.session import new_run_dir
-
-    spark = df.sparkSession
-    path = new_run_dir(spark, f"materialized-{label}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
+    """Write ``df`` to a fresh folder under the shared working folder and read it back.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, label: str = "dimension") -> DataFrame:
-    """Materialise ``df`` and count it: broadcast when small, salted for skew-safe shuffle joins otherwise.
-
-    Join the result with :func:`cellscope.operators.joins.join_dimension`.
+    Lineage is cut, and lost executors re-read files instead of recomputing a
+    spatial join. Joins with the table need no hints: Spark knows its size in
+    bytes, broadcasts it while small, and splits skewed partitions otherwise.
     """
-    from cellscope.operators.joins import salted
-
-    saved = materialize(df, label)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return salted(saved)
+    path = new_run_dir(df.sparkSession, f"materialized-{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

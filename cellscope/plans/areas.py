@@ -3,9 +3,8 @@
 Events reach an area through the (cell_id, lau_id, lau_name) lookup: an
 equi-join on exact cell-id text, so events at unknown or NULL cells drop
 out, and a cell listed at two positions credits every area holding
-either. The lookup is small next to the events and is broadcast when its
-measured size allows; otherwise it is salted, and the shuffle join
-spreads the busiest cells over many tasks.
+either. The lookup is small next to the events: Spark broadcasts it while
+its size allows, and otherwise splits the busiest cells' partitions.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, functions as F
 from cellscope import DEFAULT_DAY
 from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
-from cellscope.operators.joins import dimension_columns, join_dimension
 from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE, PARSED_FEATURES_CTE, RAW_DAY_CTE
 
 
@@ -26,12 +24,11 @@ def _on_day(events: DataFrame, day) -> DataFrame:
 def with_area(events: DataFrame, lookup: DataFrame, how: str = "inner", columns=None) -> DataFrame:
     """Events joined to the area lookup on exact cell-id text.
 
-    ``columns`` limits the lookup columns brought in (default: all). A
-    salted lookup (too large to broadcast) is joined through its buckets.
+    ``columns`` limits the lookup columns brought in (default: all).
     """
     if columns is not None:
-        lookup = dimension_columns(lookup, "cell_id", columns)
-    return join_dimension(events, lookup, "cell_id", how)
+        lookup = lookup.select("cell_id", *columns)
+    return events.join(lookup, "cell_id", how)
 
 
 def users_per_lau_per_day(events: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -175,18 +172,15 @@ SELECT l.lau_id, l.lau_name, count(DISTINCT e.user_id) AS user_count
 FROM comp e JOIN cell_lau l ON e.cell_id = l.cell_id WHERE e.date = DATE '2024-10-01'
 GROUP BY 1, 2 ORDER BY 3 DESC, 1"""
 
-USERS_PER_LAU_DAY_NIGHT_SQL = _AREA_BASE + """,
-periods AS (
-    SELECT l.lau_id, CASE WHEN hour(e.timestamp) BETWEEN 7 AND 19 THEN 'day' ELSE 'night' END AS period,
-           count(DISTINCT e.user_id) AS users
-    FROM full_events e JOIN cell_lau l ON e.cell_id = l.cell_id
-    WHERE CAST(e.timestamp AS DATE) = DATE '2024-10-01'
-    GROUP BY 1, 2
-)
-SELECT a.lau_id, a.lau_name, coalesce(d.users, 0) AS day_users, coalesce(n.users, 0) AS night_users
-FROM ee_areas a
-LEFT JOIN periods d ON d.lau_id = a.lau_id AND d.period = 'day'
-LEFT JOIN periods n ON n.lau_id = a.lau_id AND n.period = 'night'"""
+USERS_PER_LAU_DAY_NIGHT_SQL = _AREA_BASE + """
+SELECT ee_areas.lau_id, any_value(ee_areas.lau_name) AS lau_name,
+       count(DISTINCT seen.user_id) FILTER (seen.hour BETWEEN 7 AND 19) AS day_users,
+       count(DISTINCT seen.user_id) FILTER (seen.hour NOT BETWEEN 7 AND 19) AS night_users
+FROM ee_areas LEFT JOIN (
+    SELECT lau_id, user_id, hour(timestamp) AS hour FROM full_events JOIN cell_lau USING (cell_id)
+    WHERE date = DATE '2024-10-01'
+) seen USING (lau_id)
+GROUP BY ee_areas.lau_id"""
 
 EVENTS_WITH_AREA_SQL = _AREA_BASE + """
 SELECT e.user_id, e.cell_id, e.timestamp, e.date, l.lau_id, l.lau_name

@@ -7,14 +7,16 @@ without a load. Nothing here collects rows to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
-from cellscope.layout import RawFeeds
+from cellscope.layout import RawFeeds, as_date
 from cellscope.operators.cell_mapping import cell_area_lookup, map_cells_to_lau
 from cellscope.operators.compress import compress_events
 from cellscope.operators.normalize import normalize_events, union_feeds
-from cellscope.operators.sizing import bounded_broadcast
+from cellscope.operators.sizing import materialize
 from cellscope.sources.boundaries import read_features
 from cellscope.sources.cells import read_cell_files
 from cellscope.sources.events import read_day, read_day_folder, read_events, read_text_day
@@ -44,6 +46,21 @@ def full_day(spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> DataFrame
     return union_feeds([binary, normalize_events(text) if text is not None else None])
 
 
+def full_days(spark: SparkSession, feeds: RawFeeds, days) -> DataFrame:
+    """Events of several day folders dated on one of those days, whichever folder they landed in.
+
+    Clock resets and other far-off times are left out.
+    """
+    folders = reduce(DataFrame.unionByName, [full_day(spark, feeds, d) for d in days])
+    return folders.where(F.col("date").isin([as_date(d) for d in days]))
+
+
+def compressed_days(spark: SparkSession, feeds: RawFeeds, days) -> DataFrame:
+    """Compressed events of several day folders taken together, dated on one of those days."""
+    raw = reduce(DataFrame.unionByName, [raw_day(spark, feeds, d).select("user_id", "cell_id", "timestamp") for d in days])
+    return normalize_events(compress_events(raw)).where(F.col("date").isin([as_date(d) for d in days]))
+
+
 def cells(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
     """The union of the cell exports of the snapshot."""
     return read_cell_files(spark, feeds.cell_files)
@@ -60,21 +77,17 @@ def cell_mapping(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_CO
 
 
 def area_lookup(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The (cell_id, lau_id, lau_name) lookup, written as a table and size-checked.
-
-    It is computed once per job and broadcast only when its measured row
-    count is within bound; a larger lookup comes back salted for
-    skew-safe shuffle joins.
+    """The (cell_id, lau_id, lau_name) lookup, computed once per job and written as a table.
     """
-    return bounded_broadcast(cell_area_lookup(cell_mapping(spark, feeds, country)))
+    return materialize(cell_area_lookup(cell_mapping(spark, feeds, country)))
 
 
 def country_lookup(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
-    """Distinct (cell_id, cntr_code) pairs over every boundary country, size-checked."""
+    """Distinct (cell_id, cntr_code) pairs over every boundary country."""
     from cellscope.operators.cell_mapping import cells_in_areas
 
     pairs = cells_in_areas(cells(spark, feeds), features(spark, feeds), None).select("cell_id", "cntr_code").distinct()
-    return bounded_broadcast(pairs)
+    return materialize(pairs)
 
 
 def areas(spark: SparkSession, feeds: RawFeeds, country: str = DEFAULT_COUNTRY) -> DataFrame:

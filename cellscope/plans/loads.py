@@ -65,7 +65,7 @@ def load_event_days(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, days) -
             wh.replace(rows, FULL_EVENTS, partition_by=(LOAD_DAY,))
         else:
             wh.replace_partition(rows, FULL_EVENTS, LOAD_DAY, day.isoformat())
-    return events_view(wh.read(FULL_EVENTS))
+    return events_view(wh.read(FULL_EVENTS, rows.schema))
 
 
 def load_with_quarantine(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, quarantine_path: str,
@@ -149,19 +149,14 @@ SELECT user_id, cell_id, timestamp, date FROM full_events"""
 
 USERS_PER_LAU_DAY_NIGHT_PER_DATE_SQL = "WITH " + FULL_CTE.replace(
     "WHERE year = 2024 AND month = 10 AND day = 1",
-    "WHERE make_date(year, month, day) BETWEEN DATE '2024-09-29' AND DATE '2024-10-02'") + ",\n" + INSIDE_CTE + """,
-periods AS (
-    SELECT e.date, l.lau_id, CASE WHEN hour(e.timestamp) BETWEEN 7 AND 19 THEN 'day' ELSE 'night' END AS period,
-           count(DISTINCT e.user_id) AS users
-    FROM full_events e JOIN cell_lau l ON e.cell_id = l.cell_id
-    WHERE e.date BETWEEN DATE '2024-09-29' AND DATE '2024-10-02'
-    GROUP BY 1, 2, 3
-),
-grid AS (
-    SELECT d.date, a.lau_id, a.lau_name FROM ee_areas a,
-        (SELECT unnest([DATE '2024-09-29', DATE '2024-09-30', DATE '2024-10-01', DATE '2024-10-02']) AS date) d
-)
-SELECT g.date, g.lau_id, g.lau_name, coalesce(dn.users, 0) AS day_users, coalesce(nn.users, 0) AS night_users
-FROM grid g
-LEFT JOIN periods dn ON dn.date = g.date AND dn.lau_id = g.lau_id AND dn.period = 'day'
-LEFT JOIN periods nn ON nn.date = g.date AND nn.lau_id = g.lau_id AND nn.period = 'night'"""
+    "WHERE make_date(year, month, day) BETWEEN DATE '2024-09-29' AND DATE '2024-10-02'") + ",\n" + INSIDE_CTE + """
+SELECT wanted.date, lau_id, any_value(ee_areas.lau_name) AS lau_name,
+       count(DISTINCT seen.user_id) FILTER (seen.hour BETWEEN 7 AND 19) AS day_users,
+       count(DISTINCT seen.user_id) FILTER (seen.hour NOT BETWEEN 7 AND 19) AS night_users
+FROM ee_areas
+CROSS JOIN (SELECT CAST(range AS DATE) AS date
+            FROM range(TIMESTAMP '2024-09-29', TIMESTAMP '2024-10-03', INTERVAL 1 DAY)) wanted
+LEFT JOIN (
+    SELECT lau_id, date, user_id, hour(timestamp) AS hour FROM full_events JOIN cell_lau USING (cell_id)
+) seen USING (lau_id, date)
+GROUP BY wanted.date, lau_id"""

@@ -59,11 +59,19 @@ def commuting_flows(full: DataFrame, lookup: DataFrame, day_hours: tuple[int, in
         .agg(F.count(F.lit(1)).alias("user_count"))
 
 
-HOME_AREA_PER_USER_SQL = "WITH " + FULL_CTE + ",\n" + INSIDE_CTE + """,
+# The statements read every folder of the event days and only times dated on those days.
+_DAYS = "BETWEEN DATE '2024-09-29' AND DATE '2024-10-02'"
+
+
+def _every_day(cte: str) -> str:
+    return cte.replace("WHERE year = 2024 AND month = 10 AND day = 1", f"WHERE make_date(year, month, day) {_DAYS}")
+
+
+HOME_AREA_PER_USER_SQL = "WITH " + _every_day(FULL_CTE) + ",\n" + INSIDE_CTE + """,
 nights AS (
     SELECT e.user_id, l.lau_id, l.lau_name, count(DISTINCT e.date) AS nights
     FROM full_events e JOIN cell_lau l ON e.cell_id = l.cell_id
-    WHERE e.user_id IS NOT NULL AND e.timestamp IS NOT NULL AND hour(e.timestamp) NOT BETWEEN 7 AND 19
+    WHERE e.user_id IS NOT NULL AND e.date """ + _DAYS + """ AND hour(e.timestamp) NOT BETWEEN 7 AND 19
     GROUP BY 1, 2, 3
 )
 SELECT user_id, lau_id, lau_name, nights FROM (
@@ -85,21 +93,21 @@ def dwell_time_per_user_per_area(comp: DataFrame, lookup: DataFrame) -> DataFram
                  F.timestamp_diff("MICROSECOND", F.col("first_seen"), F.col("last_seen")).cast("double") / 60e6)
 
 
-DWELL_TIME_PER_USER_PER_AREA_SQL = "WITH " + COMP_CTE + ",\n" + FULL_CTE.replace(RAW_DAY_CTE + ",", "") + ",\n" \
+DWELL_TIME_PER_USER_PER_AREA_SQL = "WITH " + _every_day(COMP_CTE) + ",\n" + FULL_CTE.replace(RAW_DAY_CTE + ",", "") + ",\n" \
     + INSIDE_CTE + """
 SELECT e.user_id, l.lau_id, l.lau_name, e.date, min(e.timestamp) AS first_seen, max(e.timestamp) AS last_seen,
        date_diff('microsecond', min(e.timestamp), max(e.timestamp)) / 60e6 AS dwell_minutes
 FROM comp e JOIN cell_lau l ON e.cell_id = l.cell_id
-WHERE e.user_id IS NOT NULL AND e.timestamp IS NOT NULL
+WHERE e.user_id IS NOT NULL AND e.date """ + _DAYS + """
 GROUP BY 1, 2, 3, 4"""
 
-COMMUTING_FLOWS_SQL = "WITH " + FULL_CTE + ",\n" + INSIDE_CTE + """,
+COMMUTING_FLOWS_SQL = "WITH " + _every_day(FULL_CTE) + ",\n" + INSIDE_CTE + """,
 presence AS (
     SELECT e.user_id, l.lau_id, l.lau_name,
            CASE WHEN hour(e.timestamp) BETWEEN 7 AND 19 THEN 'day' ELSE 'night' END AS period,
            count(DISTINCT e.date) AS dates
     FROM full_events e JOIN cell_lau l ON e.cell_id = l.cell_id
-    WHERE e.user_id IS NOT NULL AND e.timestamp IS NOT NULL
+    WHERE e.user_id IS NOT NULL AND e.date """ + _DAYS + """
     GROUP BY 1, 2, 3, 4
 ),
 top AS (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from cellscope import DEFAULT_DAY
 from cellscope.functions.projection import with_projected
 from cellscope.layout import as_date
-from cellscope.operators.sizing import bounded_broadcast
+from cellscope.operators.sizing import materialize
 from cellscope.operators.spatial import points_in_polygons
 from cellscope.plans import activity, areas
 from cellscope.sources.warehouse import CELL_PLAN, COMPRESSED_EVENTS, FULL_EVENTS, LAU, Warehouse, events_view
@@ -47,7 +47,7 @@ def register_views(wh: Warehouse, day=DEFAULT_DAY) -> list[str]:
     full = events_view(wh.register(FULL_EVENTS))
     cell_plan = wh.register(CELL_PLAN)
     lau = wh.register(LAU)
-    lookup = bounded_broadcast(lookup_from_tables(cell_plan, lau))
+    lookup = materialize(lookup_from_tables(cell_plan, lau))
     lookup.createOrReplaceTempView(CELL_LAU_VIEW)
     frames = [
         activity.events_per_hour(comp),

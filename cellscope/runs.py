@@ -329,9 +329,8 @@ def load_event_days(spark: SparkSession, root: str) -> DataFrame:
 
 def users_per_lau_day_night_per_date(spark: SparkSession, root: str) -> DataFrame:
     """Day and night distinct users of every EE municipality for each event day, zero-filled."""
-    wh, _ = _warehouse(spark)
     feeds = _feeds(root)
-    events = loads.load_event_days(wh, spark, feeds, EVENT_DAYS)
+    events = inputs.full_days(spark, feeds, EVENT_DAYS)
     return areas.users_per_lau_day_night_per_date(events, inputs.area_lookup(spark, feeds),
                                                   inputs.areas(spark, feeds), EVENT_DAYS)
 
@@ -367,16 +366,17 @@ def export_population_geojson(spark: SparkSession, root: str) -> DataFrame:
 def home_area_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Each user's home municipality: the area seen on the most distinct nights."""
     feeds = _feeds(root)
-    return mobility.home_area_per_user(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+    return mobility.home_area_per_user(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds))
 
 
 def dwell_time_per_user_per_area(spark: SparkSession, root: str) -> DataFrame:
     """First and last sighting and the minutes between them per user, area and date."""
     feeds = _feeds(root)
-    return mobility.dwell_time_per_user_per_area(inputs.compressed_day(spark, feeds), inputs.area_lookup(spark, feeds))
+    return mobility.dwell_time_per_user_per_area(inputs.compressed_days(spark, feeds, EVENT_DAYS),
+                                                 inputs.area_lookup(spark, feeds))
 
 
 def commuting_flows(spark: SparkSession, root: str) -> DataFrame:
     """Users per (home municipality, work municipality) pair."""
     feeds = _feeds(root)
-    return mobility.commuting_flows(inputs.full_day(spark, feeds), inputs.area_lookup(spark, feeds))
+    return mobility.commuting_flows(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds))

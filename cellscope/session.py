@@ -80,7 +80,6 @@ def work_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cellscope jobs")
     folder = tempfile.mkdtemp(prefix="cellscope-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

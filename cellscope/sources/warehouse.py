@@ -61,8 +61,17 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table's rows; with ``schema`` a table without files is empty instead of an error."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
+
+    def _written(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table just written, and let views over the warehouse see its new files."""
+        for view in self.spark.catalog.listTables():
+            if view.isTemporary:
+                self.spark.catalog.refreshTable(view.name)
+        return self.read(name, schema)
 
     def register(self, name: str, view: str | None = None) -> DataFrame:
         """Expose a table to SQL under its name (or ``view``)."""
@@ -76,7 +85,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self._written(name, df.schema)
 
     def refill(self, df: DataFrame, name: str, schema: StructType) -> DataFrame:
         """Empty a table and refill it, keeping its definition.
@@ -87,18 +96,12 @@ class Warehouse:
         target = self.read(name).schema if self.exists(name) else schema
         conformed = check_schema(df, target, name)
         conformed.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
-
-    def replace_partitions(self, df: DataFrame, name: str, partition_col: str) -> DataFrame:
-        """Replace only the partitions of ``partition_col`` present in ``df``; keep the others."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(partition_col).parquet(self.path(name))
-        return self.read(name)
+        return self._written(name, conformed.schema)
 
     def replace_partition(self, df: DataFrame, name: str, partition_col: str, value) -> DataFrame:
         """Replace one partition with the rows of ``df``, also when ``df`` is empty; keep the others."""
         df.drop(partition_col).write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={value}")
-        return self.read(name)
+        return self._written(name, df.schema)
 
 
 def events_view(df: DataFrame) -> DataFrame:
