@@ -83,22 +83,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     """
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"))
     targets = source_targets(sizes)
-    quotas = shard_quotas(targets, shards, block_words).groupBy("source").agg(F.sum("quota").alias("quota"))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    quotas = shard_quotas(targets, shards, block_words).groupBy(F.col("source").alias("quota_source")).agg(
+        F.sum("quota").alias("quota"))
+    same = lambda one, two: F.col(one).eqNullSafe(F.col(two))
     wanted = F.least(F.coalesce("quota", F.lit(0)) * block_words, F.col("source_size") * MOST_REPEATS)
-    plan = (targets.join(quotas, same(targets, quotas), "left").drop(quotas["source"])
+    plan = (targets.withColumnRenamed("source", "plan_source").join(quotas, same("plan_source", "quota_source"), "left")
             .withColumn("wanted", wanted.cast("long"))
             .withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0))
             .withColumn("rest", F.col("wanted") - F.col("rounds") * F.col("source_size"))
-            .withColumn("start", F.when(F.col("source_size") > 0, F.pmod(F.xxhash64(F.lit(seed), "source"),
+            .withColumn("start", F.when(F.col("source_size") > 0, F.pmod(F.xxhash64(F.lit(seed), "plan_source"),
                                                                        F.col("source_size"))).otherwise(0)))
 
     ordered = (sizes.withColumn("order", F.xxhash64(F.lit(seed), "id"))
                .withColumn("slice", F.shiftrightunsigned("order", 64 - SLICES.bit_length() + 1)))
     slices = ordered.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select("source", "slice", F.coalesce(F.sum("words").over(upto), F.lit(0)).alias("base"))
-    slices = slices.join(plan, same(slices, plan)).drop(plan["source"])
+    slices = slices.select(F.col("source").alias("slice_source"), F.col("slice").alias("slice_number"),
+                           F.coalesce(F.sum("words").over(upto), F.lit(0)).alias("base"))
+    slices = slices.join(plan, same("slice_source", "plan_source"))
     inside = Window.partitionBy("source", "slice").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
     placed = ordered.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     # The words taken once more are those from start on, around the source's end.
@@ -106,7 +108,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     overlap = lambda low, high: F.greatest(F.lit(0), F.least(at + F.col("size"), high) - F.greatest(at, low))
     stop = F.col("start") + F.col("rest")
     extra = overlap(F.col("start"), F.least(stop, "source_size")) + overlap(F.lit(0), stop - F.col("source_size"))
-    return (placed.join(slices, same(placed, slices) & (placed["slice"] == slices["slice"]))
+    return (placed.join(slices, same("source", "slice_source") & (F.col("slice") == F.col("slice_number")))
             .select(F.col("id").alias(id_col), "size", "source_size", "target",
                     (F.col("rounds") * F.col("size") + extra).cast("long").alias("taken")))
 
