@@ -36,7 +36,7 @@ PARTS, SPARE = 2, 1
 FULL, ROOM = 3, 4
 # Shingles are counted in at least COUNTERS cells, of PER_CELL shingles at most:
 # the differences of the counts bound from below in how many shingles two sets differ.
-COUNTERS, PER_CELL = 64, 32
+COUNTERS, PER_CELL = 64, 16
 # Sets of one bucket, shingles of one family and sets asking it, compared at once.
 BUCKET_BLOCK, FAMILY_BLOCK, ASKING_BLOCK = 2048, 1 << 20, 4096
 
