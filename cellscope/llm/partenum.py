@@ -281,9 +281,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                   percent: int = 80) -> DataFrame:
-    """``docs`` with only the smallest id of each group of similar documents."""
+    """``docs`` with only the smallest id of each group of similar documents.
+
+    Rows that repeat an id are one document and stay or go together. Rows
+    without an id belong to no group and stay.
+    """
     groups = similar_documents(docs, id_col, text_col, width, percent)
-    return docs.join(groups.where(F.col(id_col) == F.col("component_id")).select(id_col), id_col, "left_semi") \
+    return docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti") \
         .select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from cellscope.llm.sorted_rows import shared_rows
@@ -129,10 +130,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns the id, ``first_word`` (counted from 0), ``n_words``, ``first_id``
     (the smallest id holding a window of the span) and ``kept``: True where
     this document is the first holder, False for later copies. Repeats inside
-    one document alone, shorter texts and NULL texts give no rows.
+    one document alone, rows that repeat an id included, give no rows; nor do
+    shorter texts, NULL texts and rows without an id.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     matched = (texts.mapInArrow(_suffix_rows(min_words), "signature long, set_key long")
                .repartition("signature").sortWithinPartitions("signature", "set_key")
                .mapInArrow(shared_rows, "signature long, set_key long")
@@ -146,36 +148,41 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return work.save(spans).withColumnRenamed("id", id_col)
 
 
-def _without_spans(batches):
-    """Cut the byte ranges of the given word spans out of each text."""
-    for batch in batches:
-        texts, spans = batch.column(1), batch.column(2)
-        out = []
-        for i in range(batch.num_rows):
-            words = hash_words(texts.slice(i, 1))
-            raw = text_buffer(texts.slice(i, 1))[0]
-            drop = np.zeros(len(raw) + 1, np.int64)
-            for span in spans[i].as_py():
-                last = span["first_word"] + span["n_words"]
-                end = words.starts[last] if last < len(words.starts) else len(raw)
-                drop[words.starts[span["first_word"]]] += 1
-                drop[end] -= 1
-            out.append(raw[np.cumsum(drop[:-1]) == 0].tobytes().decode())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], ["id", "shorter"])
+def _without_spans(place: int):
+    """Cut the word spans in the last column out of the texts in column ``place``; drop rows left without words."""
+    def run(batches):
+        for batch in batches:
+            texts, spans = batch.column(place), batch.column(batch.num_columns - 1)
+            cut, keep, shorter = spans.is_valid(), np.ones(batch.num_rows, bool), []
+            for i in np.flatnonzero(cut.to_numpy(zero_copy_only=False)):
+                text = texts.slice(i, 1)
+                words, raw = hash_words(text), text_buffer(text)[0]
+                drop, gone = np.zeros(len(raw) + 1, np.int64), np.zeros(len(words.starts) + 1, np.int64)
+                for span in spans[i].as_py():
+                    first, last = span["first_word"], span["first_word"] + span["n_words"]
+                    drop[words.starts[first]] += 1
+                    drop[words.starts[last] if last < len(words.starts) else len(raw)] -= 1
+                    gone[first] += 1
+                    gone[last] -= 1
+                shorter.append(raw[np.cumsum(drop[:-1]) == 0].tobytes().decode())
+                keep[i] = (np.cumsum(gone[:-1]) == 0).any()
+            columns = batch.columns[:-1]
+            columns[place] = pc.replace_with_mask(texts, cut, pa.array(shorter, texts.type))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1]).filter(pa.array(keep))
+    return run
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_words: int = 50) -> DataFrame:
     """``docs`` with every later copy of a repeated passage cut from its text.
 
-    The first holder keeps the passage. A document left without any word
-    is dropped, as are none of the others; columns and their order stay.
+    The first holder keeps the passage. A document left without any word by
+    the cuts is dropped; all others stay, rows without an id or text included,
+    as do the columns and their order.
     """
     spans = (repeated_passages(docs, id_col, text_col, min_words).where("NOT kept")
-             .groupBy(id_col).agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans")))
-    shorter = (docs.select(F.col(id_col), F.col(text_col)).join(spans, id_col)
-               .mapInArrow(_without_spans, "id long, shorter string"))
-    joined = docs.join(shorter, docs[id_col] == shorter["id"], "left")
-    text = F.when(F.col("id").isNull(), docs[text_col]).otherwise(F.col("shorter"))
-    return (joined.where("id IS NULL OR shorter RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-            .select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns]))
+             .groupBy(F.col(id_col).alias("span_id")).agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans")))
+    place, key = docs.columns.index(text_col), docs.columns.index(id_col)
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return (plain.join(spans, F.col(f"c{key}") == F.col("span_id"), "left").drop("span_id")
+            .mapInArrow(_without_spans(place), plain.schema).toDF(*docs.columns))
