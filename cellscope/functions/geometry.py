@@ -31,9 +31,9 @@ def parse_parts(geom_type: Column | str, coordinates: Column | str) -> Column:
         .when(geom_type == "Polygon", F.concat(F.lit("["), text, F.lit("]")))
     parsed = F.from_json(as_multi, MULTIPOLYGON_TYPE, {"mode": "PERMISSIVE"})
     # A well-formed text of the wrong depth parses to NULL leaves; require
-    # every vertex to be a pair of numbers.
+    # every vertex to have two numbers. A height may follow them.
     ok = F.forall(parsed, lambda part: F.forall(part, lambda ring: F.forall(
-        ring, lambda v: (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull())))
+        ring, lambda v: (F.size(v) >= 2) & v[0].isNotNull() & v[1].isNotNull())))
     return F.when(ok, parsed)
 
 
@@ -65,8 +65,8 @@ def bounds(parts: Column | str) -> dict[str, Column]:
 
 def ring_shoelace(ring: Column) -> Column:
     """Absolute planar area of one ring by the shoelace formula."""
-    n = F.size(ring)
-    pairs = F.arrays_zip(F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1))
+    n = F.greatest(F.size(ring) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(ring, 1, n), F.slice(ring, 2, n))
     twice = F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + (
         p["0"][0] * p["1"][1] - p["1"][0] * p["0"][1]))
     return F.abs(twice) / F.lit(2.0)
@@ -79,7 +79,7 @@ def planar_area(parts: Column | str) -> Column:
     def part_area(part):
         holes = F.aggregate(F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))), F.lit(0.0),
                             lambda acc, ring: acc + ring_shoelace(ring))
-        return ring_shoelace(part[0]) - holes
+        return F.coalesce(ring_shoelace(F.get(part, F.lit(0))), F.lit(0.0)) - holes
 
     return F.aggregate(parts, F.lit(0.0), lambda acc, part: acc + part_area(part))
 

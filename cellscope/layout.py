@@ -56,13 +56,13 @@ class RawFeeds:
                    mixed_day_folders=True)
 
     @classmethod
-    def under(cls, root: str, text_feed_day=DEFAULT_DAY) -> "RawFeeds":
-        """The conventional file names inside one landing folder."""
+    def under(cls, root: str, text_feed_day=DEFAULT_DAY, snapshot: str = "") -> "RawFeeds":
+        """The conventional file names inside one landing folder; ``snapshot`` ends the cell exports' names."""
         root = root.rstrip("/")
         return cls(
             events=f"{root}/net_events.parquet",
             events_text=f"{root}/net_events_text.parquet",
-            cell_files=(f"{root}/cell_export.parquet", f"{root}/cell_export_nr.parquet"),
+            cell_files=(f"{root}/cell_export{snapshot}.parquet", f"{root}/cell_export_nr{snapshot}.parquet"),
             boundaries=f"{root}/lau_features.parquet",
             text_feed_day=as_date(text_feed_day),
         )

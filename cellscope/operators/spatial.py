@@ -4,10 +4,9 @@ Spark has no spatial index, and a bare containment condition would make
 a nested-loop join. The join is instead built from equi-joins:
 
 1. Every polygon part is cut into its ring edges. Each part's bounding
-   box is spread over a square grid of ``tile_size`` metres (coarser for
-   very large boxes, see ``TILE_LEVELS``), and each point takes the one
-   tile it lies in at every level. An equi-join on the tile and a
-   box test give candidate (point, part) pairs. Only ids and boxes are
+   box is spread over a square grid of ``tile_size`` metres, and each point
+   takes the one tile it lies in. An equi-join on the tile and a box test
+   give candidate (point, part) pairs. Only ids and boxes are
    tiled, never the rings, so a long coastline is not copied per tile.
 2. Each edge is assigned to the horizontal bands of ``band_height``
    metres that its y-range overlaps. A candidate pair joins the edges of
@@ -31,14 +30,16 @@ from pyspark.sql import DataFrame, functions as F
 DEFAULT_TILE_SIZE = 20_000.0
 DEFAULT_BAND_HEIGHT = 500.0
 
-# Tile levels: level L < TILE_LEVELS has tiles of tile_size * TILE_FANOUT**L,
-# and level TILE_LEVELS is one tile covering the plane. A part uses the
-# finest level at which its box covers at most MAX_TILES_PER_PART tiles, so
-# a continent-sized (or bogus) box never explodes into millions of rows.
-# This picks a resolution only: every candidate is still tested exactly.
-TILE_LEVELS = 4
-TILE_FANOUT = 8
-MAX_TILES_PER_PART = 4096
+# Tiles and bands are numbered up to these limits on both sides of the origin,
+# which cover the projected globe at the default sizes. What lies beyond counts
+# for the last one, so a far-off vertex adds a bounded number of rows.
+TILE_LIMIT = 1024
+BAND_LIMIT = 40_000
+
+
+def _step(value, size: float, limit: int):
+    """Number of the tile or band that holds a coordinate."""
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), F.floor(value / size))).cast("int")
 
 
 def _closed(ring):
@@ -80,42 +81,23 @@ def points_in_polygons(points: DataFrame, areas: DataFrame, keys: list[str], par
     boxes = edges.groupBy(*keys, "part_no").agg(
         F.min(F.least("ax", "bx")).alias("min_x"), F.max(F.greatest("ax", "bx")).alias("max_x"),
         F.min(F.least("ay", "by")).alias("min_y"), F.max(F.greatest("ay", "by")).alias("max_y"))
-    sizes = [t * TILE_FANOUT ** level for level in range(TILE_LEVELS)]
-    whole_plane = TILE_LEVELS
-
-    def span(lo, hi, size):
-        return F.floor(F.col(hi) / size) - F.floor(F.col(lo) / size) + 1
-
-    level = F.coalesce(*[F.when(span("min_x", "max_x", size) * span("min_y", "max_y", size) <= MAX_TILES_PER_PART,
-                                F.lit(lvl)) for lvl, size in enumerate(sizes)], F.lit(whole_plane))
-    size = F.element_at(F.array(*[F.lit(v) for v in sizes]), F.least(level, F.lit(TILE_LEVELS - 1)) + 1)
-
-    def tile_range(lo, hi):
-        return F.when(F.col("level") == whole_plane, F.sequence(F.lit(0).cast("bigint"), F.lit(0).cast("bigint"))) \
-            .otherwise(F.sequence(F.floor(F.col(lo) / F.col("_size")), F.floor(F.col(hi) / F.col("_size"))))
-
-    tiles = boxes.withColumns({"level": level, "_size": size}).select(
-        *keys, "part_no", "min_x", "max_x", "min_y", "max_y", "level",
-        F.explode(tile_range("min_x", "max_x")).alias("tx"), tile_range("min_y", "max_y").alias("_tys"),
-    ).select(*keys, "part_no", "min_x", "max_x", "min_y", "max_y", "level", "tx", F.explode("_tys").alias("ty"))
+    steps = lambda low, high: F.explode(F.sequence(_step(F.col(low), t, TILE_LIMIT), _step(F.col(high), t, TILE_LIMIT)))
+    tiles = boxes.withColumn("tx", steps("min_x", "max_x")).withColumn("ty", steps("min_y", "max_y"))
 
     pts = points.select(F.col(x).alias("_px"), F.col(y).alias("_py")) \
         .where(F.col("_px").isNotNull() & F.col("_py").isNotNull()
                & ~F.isnan("_px") & ~F.isnan("_py")).distinct()
-    per_level = [F.struct(F.lit(lvl).alias("level"), F.floor(F.col("_px") / size).alias("tx"),
-                          F.floor(F.col("_py") / size).alias("ty")) for lvl, size in enumerate(sizes)]
-    per_level.append(F.struct(F.lit(whole_plane).alias("level"), F.lit(0).cast("bigint").alias("tx"),
-                              F.lit(0).cast("bigint").alias("ty")))
-    pts = pts.select("_px", "_py", F.floor(F.col("_py") / h).alias("band"), F.inline(F.array(*per_level)))
+    pts = pts.select("_px", "_py", _step(F.col("_py"), h, BAND_LIMIT).alias("band"),
+                     _step(F.col("_px"), t, TILE_LIMIT).alias("tx"), _step(F.col("_py"), t, TILE_LIMIT).alias("ty"))
 
-    candidates = pts.join(tiles, ["level", "tx", "ty"]).where(
+    candidates = pts.join(tiles, ["tx", "ty"]).where(
         F.col("_px").between(F.col("min_x"), F.col("max_x"))
         & F.col("_py").between(F.col("min_y"), F.col("max_y"))
     ).select("_px", "_py", "band", *keys, "part_no")
 
     banded = edges.select(
-        "*", F.explode(F.sequence(F.floor(F.least("ay", "by") / h),
-                                  F.floor(F.greatest("ay", "by") / h))).alias("band"))
+        "*", F.explode(F.sequence(_step(F.least("ay", "by"), h, BAND_LIMIT),
+                                  _step(F.greatest("ay", "by"), h, BAND_LIMIT))).alias("band"))
 
     px, py = F.col("_px"), F.col("_py")
     ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")

@@ -55,6 +55,11 @@ def full_days(spark: SparkSession, feeds: RawFeeds, days) -> DataFrame:
     return folders.where(F.col("date").isin([as_date(d) for d in days]))
 
 
+def binary_days(spark: SparkSession, feeds: RawFeeds, days) -> DataFrame:
+    """The binary feed's rows of several day folders, normalised, whatever their times."""
+    return reduce(DataFrame.unionByName, [normalize_events(raw_day(spark, feeds, d)) for d in days])
+
+
 def compressed_days(spark: SparkSession, feeds: RawFeeds, days) -> DataFrame:
     """Compressed events of several day folders taken together, dated on one of those days."""
     raw = reduce(DataFrame.unionByName, [raw_day(spark, feeds, d).select("user_id", "cell_id", "timestamp") for d in days])

@@ -19,8 +19,8 @@ from cellscope.operators.sizing import materialize
 from cellscope.plans import geography, inputs, quality
 from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE
 from cellscope.sources.events import read_text_day
-from cellscope.sources.warehouse import (CELL_PLAN, COMPRESSED_EVENTS, EVENT_SCHEMA, FULL_EVENTS, LAU, LOAD_DAY,
-                                         Warehouse, events_view)
+from cellscope.sources.warehouse import (CELL_MAPPING, CELL_PLAN, COMPRESSED_EVENTS, COMPRESSED_SCHEMA, FULL_EVENTS, LAU,
+                                         LOAD_BATCH, LOAD_DAY, WHOLE_DAY, Warehouse, events_view)
 
 
 def compress_events_job(spark: SparkSession, feeds: RawFeeds, out_path: str, day=DEFAULT_DAY) -> DataFrame:
@@ -37,19 +37,20 @@ def map_cells_job(spark: SparkSession, feeds: RawFeeds, out_path: str, country:
     return spark.read.parquet(out_path)
 
 
-def load_compressed_events(wh: Warehouse, compressed: DataFrame) -> DataFrame:
-    """Normalise compressed rows and truncate-and-refill the compressed-events table."""
-    return wh.refill(normalize_events(compressed), COMPRESSED_EVENTS, EVENT_SCHEMA)
+def load_compressed_events(wh: Warehouse, compressed: DataFrame, day=DEFAULT_DAY) -> DataFrame:
+    """Normalise the compressed rows of one folder and truncate-and-refill the compressed-events table."""
+    rows = normalize_events(compressed).withColumn(LOAD_DAY, F.lit(as_date(day)))
+    return events_view(wh.refill(rows, COMPRESSED_EVENTS, COMPRESSED_SCHEMA, partition_by=(LOAD_DAY,)))
 
 
 def full_events_rows(spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> DataFrame:
     """The normalised rows of one folder, tagged with the folder they were loaded from."""
-    return inputs.full_day(spark, feeds, day).withColumn(LOAD_DAY, F.lit(as_date(day)))
+    return inputs.full_day(spark, feeds, day).withColumn(LOAD_DAY, F.lit(as_date(day))).withColumn(LOAD_BATCH, F.lit(WHOLE_DAY))
 
 
 def load_uncompressed_events(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> DataFrame:
     """Replace the full-events table with every event of one day folder, both feeds."""
-    return events_view(wh.replace(full_events_rows(spark, feeds, day), FULL_EVENTS, partition_by=(LOAD_DAY,)))
+    return events_view(wh.replace(full_events_rows(spark, feeds, day), FULL_EVENTS, partition_by=(LOAD_DAY, LOAD_BATCH)))
 
 
 def load_event_days(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, days) -> DataFrame:
@@ -62,9 +63,9 @@ def load_event_days(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, days) -
     for i, day in enumerate(days):
         rows = full_events_rows(spark, feeds, day)
         if i == 0:
-            wh.replace(rows, FULL_EVENTS, partition_by=(LOAD_DAY,))
+            wh.replace(rows, FULL_EVENTS, partition_by=(LOAD_DAY, LOAD_BATCH))
         else:
-            wh.replace_partition(rows, FULL_EVENTS, LOAD_DAY, day.isoformat())
+            wh.replace_partition(rows, FULL_EVENTS, LOAD_DAY, day.isoformat(), (LOAD_BATCH,))
     return events_view(wh.read(FULL_EVENTS, rows.schema))
 
 
@@ -79,8 +80,8 @@ def load_with_quarantine(wh: Warehouse, spark: SparkSession, feeds: RawFeeds, qu
     tagged = materialize(quality.tagged_feeds(inputs.raw_day(spark, feeds, day), read_text_day(spark, feeds, day)),
                          "tagged-events")
     good = tagged.where(F.col("reason").isNull()).select("user_id", "cell_id", "timestamp", "date") \
-        .withColumn(LOAD_DAY, F.lit(as_date(day)))
-    wh.replace(good, FULL_EVENTS, partition_by=(LOAD_DAY,))
+        .withColumn(LOAD_DAY, F.lit(as_date(day))).withColumn(LOAD_BATCH, F.lit(WHOLE_DAY))
+    wh.replace(good, FULL_EVENTS, partition_by=(LOAD_DAY, LOAD_BATCH))
     tagged.where(F.col("reason").isNotNull()).select("source", "user_id", "cell_id", "raw_timestamp", "reason") \
         .write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
@@ -110,7 +111,7 @@ def load_all(spark: SparkSession, feeds: RawFeeds, wh: Warehouse, stage_root: st
     stage_root = stage_root.rstrip("/")
     compressed = compress_events_job(spark, feeds, f"{stage_root}/compressed_events", day)
     mapping = map_cells_job(spark, feeds, f"{stage_root}/cells_with_lau", country)
-    load_compressed_events(wh, compressed)
+    load_compressed_events(wh, compressed, day)
     load_uncompressed_events(wh, spark, feeds, day)
     load_cell_plan(wh, mapping)
     load_lau(wh, inputs.features(spark, feeds), country)
@@ -122,6 +123,33 @@ def load_all(spark: SparkSession, feeds: RawFeeds, wh: Warehouse, stage_root: st
     return out
 
 
+def refresh_day(spark: SparkSession, feeds: RawFeeds, wh: Warehouse, day, country: str = DEFAULT_COUNTRY) -> None:
+    """Bring a stored warehouse up to date with one day folder, keeping all other days.
+
+    Everything is computed and written aside before the first stored table
+    changes, so a refresh that fails in its computation leaves the warehouse as
+    it was. Refreshing a day again replaces that day.
+    """
+    day = as_date(day)
+    full = materialize(full_events_rows(spark, feeds, day), "refresh-full")
+    compressed = materialize(inputs.compressed_day(spark, feeds, day).withColumn(LOAD_DAY, F.lit(day)), "refresh-compressed")
+    mapping = materialize(inputs.cell_mapping(spark, feeds, country), "refresh-cells")
+    wh.replace_partition(full, FULL_EVENTS, LOAD_DAY, day.isoformat(), (LOAD_BATCH,))
+    wh.replace_partition(compressed, COMPRESSED_EVENTS, LOAD_DAY, day.isoformat())
+    wh.replace(mapping, CELL_MAPPING)
+    load_cell_plan(wh, mapping)
+    load_lau(wh, inputs.features(spark, feeds), country)
+
+
+def stored_event_days(wh: Warehouse) -> DataFrame:
+    """Rows, users and first and last time of every day folder in both stored event tables."""
+    full, compressed = (wh.read(name, COMPRESSED_SCHEMA).select(F.lit(name).alias("table_name"), LOAD_DAY, "user_id", "timestamp")
+                        for name in (FULL_EVENTS, COMPRESSED_EVENTS))
+    return full.union(compressed).groupBy("table_name", LOAD_DAY).agg(
+        F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"),
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+
+
 # Plain-SQL statements of the rows each load leaves in its target.
 COMPRESS_EVENTS_SQL = "WITH " + COMP_CTE + """
 SELECT user_id, cell_id, first_ts AS timestamp FROM comp_groups

@@ -67,7 +67,9 @@ def _every_day(cte: str) -> str:
     return cte.replace("WHERE year = 2024 AND month = 10 AND day = 1", f"WHERE make_date(year, month, day) {_DAYS}")
 
 
-HOME_AREA_PER_USER_SQL = "WITH " + _every_day(FULL_CTE) + ",\n" + INSIDE_CTE + """,
+FULL_DAYS_CTE = _every_day(FULL_CTE)
+
+HOME_AREA_PER_USER_SQL = "WITH " + FULL_DAYS_CTE + ",\n" + INSIDE_CTE + """,
 nights AS (
     SELECT e.user_id, l.lau_id, l.lau_name, count(DISTINCT e.date) AS nights
     FROM full_events e JOIN cell_lau l ON e.cell_id = l.cell_id

@@ -8,12 +8,13 @@ day 2024-10-01, country EE, day hours 7 to 19.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellscope import DEFAULT_DAY
+from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
 from cellscope.layout import RawFeeds
 from cellscope.operators import cell_mapping
-from cellscope.plans import activity, approx, areas, export, geography, inputs, loads, mobility, quality, views
+from cellscope.plans import (activity, approx, areas, cell_audits, export, geography, inputs, loads, mobility, movement, quality,
+                             views)
 from cellscope.session import new_run_dir
 from cellscope.sources.warehouse import Warehouse
 
@@ -263,9 +264,10 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
 
 # Load jobs ----------------------------------------------------------------
 
-def _warehouse(spark: SparkSession) -> tuple[Warehouse, str]:
+def _warehouse(spark: SparkSession, path: str | None = None) -> tuple[Warehouse, str]:
+    """The warehouse at ``path``, or a new one in a fresh working folder; and that folder."""
     run = new_run_dir(spark, "cellscope-run")
-    return Warehouse(spark, f"{run}/warehouse"), run
+    return Warehouse(spark, path or f"{run}/warehouse"), run
 
 
 def compress_events(spark: SparkSession, root: str) -> DataFrame:
@@ -305,10 +307,20 @@ def load_lau(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_lau(wh, inputs.features(spark, _feeds(root)))
 
 
-def load_all(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the whole warehouse in a fresh folder; one row per table with its row count."""
-    wh, run = _warehouse(spark)
-    return loads.load_all(spark, _feeds(root), wh, f"{run}/stage")
+def load_all(spark: SparkSession, root: str, warehouse: str | None = None, day: str = DEFAULT_DAY,
+             country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Refresh the whole warehouse from one day folder; one row per table with its row count."""
+    wh, run = _warehouse(spark, warehouse)
+    return loads.load_all(spark, _feeds(root), wh, f"{run}/stage", day, country)
+
+
+def refresh_warehouse_day(spark: SparkSession, root: str, warehouse: str | None = None, day: str | None = None,
+                          country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Add one day folder (by default all event days in turn) to a stored warehouse; what each stored day holds."""
+    wh, _ = _warehouse(spark, warehouse)
+    for folder in [day] if day else EVENT_DAYS:
+        loads.refresh_day(spark, _feeds(root), wh, folder, country)
+    return loads.stored_event_days(wh)
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -380,3 +392,46 @@ def commuting_flows(spark: SparkSession, root: str) -> DataFrame:
     """Users per (home municipality, work municipality) pair."""
     feeds = _feeds(root)
     return mobility.commuting_flows(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds))
+
+
+def area_transitions_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Users seen in one EE municipality in a clock hour and in another, or the same, in the next."""
+    feeds = _feeds(root)
+    return movement.area_transitions_per_hour(inputs.binary_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds))
+
+
+def area_stays_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of each user's sightings in one EE municipality, over all event days."""
+    feeds = _feeds(root)
+    return movement.area_stays_per_user(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds))
+
+
+def mobility_per_user_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distance travelled and radius of gyration per user and date, from cell positions inside EE areas."""
+    feeds = _feeds(root)
+    placed = cell_mapping.cells_in_areas(inputs.cells(spark, feeds), inputs.features(spark, feeds), DEFAULT_COUNTRY)
+    return movement.mobility_per_user_per_day(inputs.full_days(spark, feeds, EVENT_DAYS), movement.cell_positions(placed))
+
+
+def estimated_population_per_lau(spark: SparkSession, root: str) -> DataFrame:
+    """People per EE municipality, date and period, users weighted by the residents of their home."""
+    feeds = _feeds(root)
+    residents = inputs.features(spark, feeds).where(F.col("cntr_code") == DEFAULT_COUNTRY) \
+        .select(F.col("gisco_id").alias("lau_id"), "lau_name", "pop_2021")
+    return movement.estimated_population_per_lau(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds),
+                                                 residents, EVENT_DAYS)
+
+
+# Cell-plan audits ----------------------------------------------------------
+
+def cell_plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cells added, removed or moved between the current and the next snapshot of the cell plan."""
+    return cell_audits.cell_plan_changes(inputs.cells(spark, _feeds(root)),
+                                         inputs.cells(spark, RawFeeds.under(root, snapshot="_next")))
+
+
+def longest_silence_per_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned cell's longest time without events over the event days."""
+    feeds = _feeds(root)
+    return cell_audits.longest_silence_per_cell(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.cells(spark, feeds),
+                                                "2024-09-29", "2024-10-03")

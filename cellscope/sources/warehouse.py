@@ -17,10 +17,12 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, StringType, Stru
 COMPRESSED_EVENTS = "mobile_events_compressed"
 FULL_EVENTS = "mobile_events_uncompressed"
 CELL_PLAN = "cell_plan"
+CELL_MAPPING = "cells_with_lau"
 LAU = "lau"
 
 EVENT_SCHEMA = StructType([StructField("user_id", StringType()), StructField("cell_id", StringType()),
                            StructField("timestamp", TimestampNTZType()), StructField("date", DateType())])
+COMPRESSED_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField("load_day", DateType())])
 CELL_PLAN_SCHEMA = StructType([StructField("cell_id", StringType()), StructField("latitude", DoubleType()),
                                StructField("longitude", DoubleType()), StructField("date", DateType())])
 LAU_SCHEMA = StructType([StructField("lau_id", StringType()), StructField("country_code", StringType()),
@@ -30,6 +32,9 @@ LAU_SCHEMA = StructType([StructField("lau_id", StringType()), StructField("count
 # The folder a row of the full-events table was loaded from; the table is
 # partitioned by it so that reloading one day replaces only that day.
 LOAD_DAY = "load_day"
+# Within a day of the full-events table: the streaming batch that wrote a row, or WHOLE_DAY for a load of the folder.
+LOAD_BATCH = "load_batch"
+WHOLE_DAY = -1
 
 
 def check_schema(df: DataFrame, schema: StructType, name: str) -> DataFrame:
@@ -87,7 +92,7 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self._written(name, df.schema)
 
-    def refill(self, df: DataFrame, name: str, schema: StructType) -> DataFrame:
+    def refill(self, df: DataFrame, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Empty a table and refill it, keeping its definition.
 
         The rows must fit the existing definition (or ``schema`` for a new
@@ -95,12 +100,13 @@ class Warehouse:
         """
         target = self.read(name).schema if self.exists(name) else schema
         conformed = check_schema(df, target, name)
-        conformed.write.mode("overwrite").parquet(self.path(name))
+        conformed.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
         return self._written(name, conformed.schema)
 
-    def replace_partition(self, df: DataFrame, name: str, partition_col: str, value) -> DataFrame:
+    def replace_partition(self, df: DataFrame, name: str, partition_col: str, value,
+                          partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace one partition with the rows of ``df``, also when ``df`` is empty; keep the others."""
-        df.drop(partition_col).write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={value}")
+        df.drop(partition_col).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path(name)}/{partition_col}={value}")
         return self._written(name, df.schema)
 
 

@@ -32,11 +32,16 @@ from cellscope.functions.time import DAY_HOURS, day_period, hour_bucket
 from cellscope.layout import as_date
 from cellscope.plans import quality
 from cellscope.plans.areas import with_area
+from cellscope.sources.warehouse import FULL_EVENTS, LOAD_BATCH, LOAD_DAY, Warehouse
 from cellscope.streaming.sinks import batch_versioned_writer, latest_per_key, read_sink
-from cellscope.streaming.sources import DEFAULT_LATENESS, with_event_time, with_hour_start
+from cellscope.streaming.sources import DEFAULT_LATENESS, with_event_time, with_hour
 
 HOUR = "1 hour"
 
+# Every job has one stateful operator, so late rows can be judged by the newest
+# watermark. Spark otherwise uses the one before, for chains of such operators.
+SEVERAL_OPERATORS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def _start(df: DataFrame, mode: str, sink: str, checkpoint: str, trigger: dict | None, versioned: bool,
            name: str | None = None) -> StreamingQuery:
@@ -44,9 +49,14 @@ def _start(df: DataFrame, mode: str, sink: str, checkpoint: str, trigger: dict |
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if versioned:
-        return writer.foreachBatch(batch_versioned_writer(sink)).start()
-    return writer.format("parquet").option("path", sink).start()
+    writer = writer.foreachBatch(batch_versioned_writer(sink)) if versioned else writer.format("parquet").option("path", sink)
+    conf = df.sparkSession.conf
+    before = conf.get(SEVERAL_OPERATORS)
+    conf.set(SEVERAL_OPERATORS, "false")        # a query keeps the settings it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.set(SEVERAL_OPERATORS, before)
 
 
 # Events per hour -----------------------------------------------------------
@@ -93,12 +103,15 @@ def read_events_per_cell_per_day(spark: SparkSession, sink: str) -> DataFrame:
 def start_unique_users_per_hour(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
                                 lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Distinct (hour, user) pairs, each written once."""
-    pairs = with_hour_start(events, lateness).dropDuplicates(["hour_start", "user_id"]).select("hour", "user_id")
+    pairs = with_hour(events, lateness).dropDuplicates(["window", "user_id"]).select("hour", "user_id")
     return _start(pairs, "append", sink, checkpoint, trigger, versioned=False)
 
 
-def read_unique_users_per_hour(spark: SparkSession, sink: str) -> DataFrame:
+def read_unique_users_per_hour(spark: SparkSession, sink: str, since: str | None = None) -> DataFrame:
+    """Distinct users per hour; only hours from ``since`` on when given."""
     pairs = read_sink(spark, sink, "hour TIMESTAMP_NTZ, user_id BINARY")
+    if since is not None:
+        pairs = pairs.where(F.col("hour") >= F.lit(since).cast("timestamp_ntz"))
     return pairs.groupBy("hour").agg(F.count("user_id").alias("unique_user_count"))
 
 
@@ -151,13 +164,13 @@ def read_compressed_events(spark: SparkSession, sink: str, drained: str | None =
 # Distinct users per area ---------------------------------------------------
 
 def _with_area(events: DataFrame, lookup: DataFrame, lateness: str) -> DataFrame:
-    return with_area(with_hour_start(events, lateness), lookup, columns=("lau_id",))
+    return with_area(with_hour(events, lateness), lookup, columns=("lau_id",))
 
 
 def start_users_per_lau_per_hour(events: DataFrame, lookup: DataFrame, sink: str, checkpoint: str,
                                  trigger: dict | None = None, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Distinct (area, hour, user) triples of events joined to the static cell lookup."""
-    triples = _with_area(events, lookup, lateness).dropDuplicates(["lau_id", "hour_start", "user_id"]) \
+    triples = _with_area(events, lookup, lateness).dropDuplicates(["lau_id", "window", "user_id"]) \
         .select("lau_id", "hour", "user_id")
     return _start(triples, "append", sink, checkpoint, trigger, versioned=False)
 
@@ -173,7 +186,7 @@ def start_users_per_lau_day_night(events: DataFrame, lookup: DataFrame, sink: st
     """Distinct (date, area, period, user) rows; a date closes once the watermark passes it."""
     rows = _with_area(events, lookup, lateness) \
         .withColumn("period", day_period("timestamp", day_hours)) \
-        .dropDuplicates(["hour_start", "lau_id", "period", "user_id"]) \
+        .dropDuplicates(["window", "lau_id", "period", "user_id"]) \
         .select(F.to_date("timestamp").alias("date"), "lau_id", "period", "user_id")
     return _start(rows, "append", sink, checkpoint, trigger, versioned=False)
 
@@ -199,7 +212,7 @@ def quarantine_writer(good_path: str, bad_path: str):
         batch.persist()
         try:
             batch.where(F.col("reason").isNull()).select("user_id", "cell_id", "timestamp", "date") \
-                .write.mode("overwrite").parquet(f"{good_path.rstrip('/')}/batch={batch_id}")
+                .write.mode("overwrite").parquet(f"{good_path.rstrip('/')}/{LOAD_BATCH}={batch_id}")
             batch.where(F.col("reason").isNotNull()) \
                 .select("source", "user_id", "cell_id", "raw_timestamp", "reason") \
                 .write.mode("overwrite").parquet(f"{bad_path.rstrip('/')}/batch={batch_id}")
@@ -209,9 +222,13 @@ def quarantine_writer(good_path: str, bad_path: str):
     return write
 
 
-def start_quarantine(binary: DataFrame, text: DataFrame | None, good_path: str, bad_path: str, checkpoint: str,
+def start_quarantine(binary: DataFrame, text: DataFrame | None, wh: Warehouse, day, bad_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Validate arriving rows of both feeds: good rows to the events folder, bad rows to quarantine."""
+    """Validate arriving rows of both feeds: good rows go to ``day`` in the full-events table, bad rows to quarantine.
+
+    Each batch has its own folder in both places, so a batch that runs again replaces itself.
+    """
+    good_path = f"{wh.path(FULL_EVENTS)}/{LOAD_DAY}={as_date(day)}"
     tagged = quality.tagged_feeds(binary, text)
     writer = tagged.writeStream.option("checkpointLocation", checkpoint) \
         .trigger(**(trigger or {"availableNow": True})).foreachBatch(quarantine_writer(good_path, bad_path))
@@ -223,8 +240,3 @@ def read_quarantine(spark: SparkSession, bad_path: str) -> DataFrame:
                                       "reason STRING, batch INT")
     return rows.select("source", "user_id", "cell_id", "raw_timestamp", "reason")
 
-
-def read_loaded(spark: SparkSession, good_path: str) -> DataFrame:
-    rows = read_sink(spark, good_path, "user_id STRING, cell_id STRING, timestamp TIMESTAMP_NTZ, date DATE, batch INT")
-    return rows.select("user_id", "cell_id", "timestamp", "date")
-

@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("net_events", "net_events_text", "cell_export", "cell_export_nr", "lau_features")
+RAW_TABLES = ("net_events", "net_events_text", "cell_export", "cell_export_nr", "cell_export_next",
+              "cell_export_nr_next", "lau_features")
 
 
 def _norm(value):

@@ -127,3 +127,13 @@ def test_points_keep_longitude_as_x(spark):
     rows = with_points(df).collect()
     assert (rows[0].point.x, rows[0].point.y) == (24.75, 59.44)
     assert rows[1].point is None
+
+
+def test_far_off_vertices_empty_rings_and_heights(spark):
+    from cellscope.functions.geometry import parse_parts, planar_area
+    texts = [(1, "Polygon", "[[[0,0,5],[10,0,5],[10,10,5],[0,0,5]]]"), (2, "Polygon", "[[]]"), (3, "MultiPolygon", "[[]]"),
+             (4, "Polygon", "[[[0,0],[1e13,0],[1e13,1e13],[0,0]]]")]
+    areas = spark.createDataFrame(texts, "id INT, type STRING, text STRING").select("id", parse_parts("type", "text").alias("parts"))
+    assert {r.id: r.area for r in areas.select("id", planar_area("parts").alias("area")).collect()} == {1: 50, 2: 0, 3: 0, 4: 5e25}
+    points = spark.createDataFrame([(8.0, 3.0), (9e12, 3e6)], "x DOUBLE, y DOUBLE")
+    assert sorted((r.x, r.id) for r in points_in_polygons(points, areas, ["id"]).collect()) == [(8.0, 1), (8.0, 4), (9e12, 4)]

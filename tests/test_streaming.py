@@ -8,6 +8,7 @@ import os
 import time
 
 
+from cellscope.sources.warehouse import FULL_EVENTS, Warehouse, events_view
 from cellscope.streaming import jobs
 from cellscope.streaming.sources import BINARY_FEED_SCHEMA, read_event_stream
 
@@ -37,14 +38,14 @@ def land(spark, rows, landing, seq):
     os.utime(target, (stamp, stamp))
 
 
-def run_twice(spark, scratch, start):
+def run_twice(spark, scratch, start, files=FILES):
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    land(spark, FILES[0], landing, 0)
+    land(spark, files[0], landing, 0)
     for step in (0, 1):
         if step == 1:
-            for seq in range(1, len(FILES)):
-                land(spark, FILES[seq], landing, seq)
+            for seq in range(1, len(files)):
+                land(spark, files[seq], landing, seq)
         start(read_event_stream(spark, landing), f"{scratch}/sink", f"{scratch}/cp").awaitTermination()
     return f"{scratch}/sink"
 
@@ -107,3 +108,27 @@ def test_events_per_cell_per_day_stream(spark, scratch):
     assert got == {("c1", t(1, 0).date()): (4, 2), ("c2", t(1, 0).date()): (1, 1),
                    ("c1", t(2, 0).date()): (2, 1), (None, t(2, 0).date()): (1, 1),
                    ("c2", t(3, 0).date()): (1, 1)}
+
+
+def test_rows_count_up_to_48_hours_late(spark, scratch):
+    # The first file has no earlier rows, so even its clock reset counts; the second file's row 51 hours late does not.
+    reset = dt.datetime(1970, 1, 1)
+    files = [[(U1, "c1", reset), (U1, "c1", t(3, 12))], [(U2, "c1", t(1, 12, 5)), (U2, "c1", t(1, 9)), (U2, "c1", reset)]]
+    wanted = {reset: 1, t(3, 12): 1, t(1, 12): 1}
+    lookup = spark.createDataFrame([("c1", "EE_1", "one")], "cell_id STRING, lau_id STRING, lau_name STRING")
+    sink = run_twice(spark, f"{scratch}/a", jobs.start_unique_users_per_hour, files)
+    assert {r.hour: r.unique_user_count for r in jobs.read_unique_users_per_hour(spark, sink).collect()} == wanted
+    assert jobs.read_unique_users_per_hour(spark, sink, since="2024-01-01").count() == 2
+    sink = run_twice(spark, f"{scratch}/b", lambda ev, s, c: jobs.start_users_per_lau_per_hour(ev, lookup, s, c), files)
+    assert {r.hour: r.user_count for r in jobs.read_users_per_lau_per_hour(spark, sink).collect()} == wanted
+    sink = run_twice(spark, f"{scratch}/c", jobs.start_events_per_hour, files)
+    assert {r.hour: r.event_count for r in jobs.read_events_per_hour(spark, sink).collect()} == wanted
+
+
+def test_quarantine_stream_fills_the_full_events_table(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    files = [[(U1, "c1", t(1, 7)), (None, "c1", t(1, 8))], [(U2, "c2", t(1, 9)), (U2, "c2", None)]]
+    run_twice(spark, scratch, lambda ev, s, c: jobs.start_quarantine(ev, None, wh, "2024-09-29", f"{scratch}/bad", c), files)
+    assert sorted((r.user_id, r.cell_id, r.timestamp) for r in events_view(wh.read(FULL_EVENTS)).collect()) == [
+        ("01", "c1", t(1, 7)), ("02", "c2", t(1, 9))]
+    assert jobs.read_quarantine(spark, f"{scratch}/bad").count() == 2
