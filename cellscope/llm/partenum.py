@@ -208,7 +208,11 @@ def _foreign_families(percent: int):
 
 
 def _links_with_block(percent: int):
-    """Compare every asking set with a block of a family's members; one link per asking set is enough."""
+    """Compare every asking set with a block of a family's members.
+
+    All matches count, since members need not be linked with each other. Only
+    links that join two groups of the block are given out, fewer than it has sets.
+    """
     def run(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(members) and len(asking):
@@ -217,15 +221,21 @@ def _links_with_block(percent: int):
             pool, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(pool, kind="stable")
             pool, owner = pool[order], owner[order]
-            for key, held in zip(asking["asking"], asking["asking_shingles"]):
+            keys = members["set_key"].to_numpy()
+            nodes, place = np.unique(np.concatenate([keys, asking["asking"]]), return_inverse=True)
+            group, place, asked = np.arange(len(nodes)), place[:len(keys)], place[len(keys):]
+            for key, node, held in zip(asking["asking"], asked, asking["asking_shingles"]):
                 own = np.frombuffer(held, np.uint64)
                 low, high = np.searchsorted(pool, own), np.searchsorted(pool, own, side="right")
                 count = high - low
                 hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
                 common = np.bincount(owner[hits], minlength=len(sets))
-                match = np.flatnonzero(linked(common, sizes, len(own), percent) & (members["set_key"].to_numpy() != key))
+                match = np.flatnonzero(linked(common, sizes, len(own), percent))
+                match = match[group[place[match]] != group[node]]
                 if len(match):
-                    found.append((key, members["set_key"].iloc[match[0]]))
+                    joined, at = np.unique(group[place[match]], return_index=True)
+                    found += [(key, other) for other in keys[match[at]]]
+                    group[np.isin(group, joined)] = group[node]
         return pd.DataFrame(found, columns=["one", "two"]).astype("int64")
     return run
 

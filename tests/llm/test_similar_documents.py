@@ -57,6 +57,21 @@ def test_components_equal_brute_force(spark, width, percent):
     assert any(smallest[i] != i for i in sets)
 
 
+def test_chains_of_revisions_stay_whole(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    rows = []
+    for chain in range(12):
+        words = [word() for _ in range(1000)]
+        for step in range(12):
+            rows.append((100 * chain + step, " ".join(words), None))
+            for at in draw.sample(range(1000), 8):
+                words[at] = word()
+    draw.shuffle(rows)
+    got = partenum.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i // 100 * 100 for i, _, _ in rows}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = made_up_texts(2)
     words = {i: WORD.findall(t or "") for i, t, _ in rows}
