@@ -25,8 +25,9 @@ CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "mark": r"[.,;:!?'\
 SPACE = r"\x20\x09-\x0D"
 # Documents with fewer words are not judged by their histograms.
 LEAST_WORDS = 50
-# Largest accepted Jensen-Shannon distances (0 to 1) of the two histograms.
-MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.2, 0.45
+# Largest accepted Jensen-Shannon distances (0 to 1) of the two histograms. Prose lies
+# within 0.25 of its language's common words, a text without any of them at 0.35 or more.
+MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.2, 0.25
 # Bits that hold a word's place beside its hash; a text has fewer words than 2 ** PLACE_BITS.
 PLACE_BITS = 28
 

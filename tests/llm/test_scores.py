@@ -74,6 +74,15 @@ def test_quality_counts_equal_brute_force(spark):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_long_texts_without_common_words_are_rejected(spark):
+    draw = random.Random(6)
+    rare = lambda: "".join(draw.choices("etaoinshr", k=7))
+    prose = lambda: " ".join(draw.choice(divergence.COMMON_WORDS["en"]) if draw.random() < 0.25 else rare() for _ in range(400))
+    rows = [(i, prose(), "en", None) for i in range(30)] + [(99, " ".join(rare() for _ in range(400)), "en", None)]
+    judged = divergence.judge_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert [r["doc_id"] for r in judged if not r["kept"]] == [99]
+
+
 def test_jensen_shannon_distance(spark):
     from pyspark.sql import functions as F
     row = spark.range(1).select(
