@@ -81,7 +81,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     two documents of a source are taken whole, equally often or once more.
     Documents without words, NULL texts included, have ``taken`` 0.
     """
-    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"))
+    return _mixed_rows(docs, F.col(id_col), id_col, source_col, text_col, seed, shards, block_words).withColumnRenamed("row", id_col)
+
+
+def _mixed_rows(docs: DataFrame, row: Column, id_col: str, source_col: str, text_col: str, seed: int, shards: int,
+                block_words: int) -> DataFrame:
+    """The counts of :func:`mix_sources` beside ``row``, an expression over each input row."""
+    sizes = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        word_count(text_col).alias("size"), F.xxhash64(F.lit(seed), id_col, text_col).alias("order"))
     targets = source_targets(sizes)
     quotas = shard_quotas(targets, shards, block_words).groupBy(F.col("source").alias("quota_source")).agg(
         F.sum("quota").alias("quota"))
@@ -94,8 +101,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
             .withColumn("start", F.when(F.col("source_size") > 0, F.pmod(F.xxhash64(F.lit(seed), "plan_source"),
                                                                        F.col("source_size"))).otherwise(0)))
 
-    ordered = (sizes.withColumn("order", F.xxhash64(F.lit(seed), "id"))
-               .withColumn("slice", F.shiftrightunsigned("order", 64 - SLICES.bit_length() + 1)))
+    # Texts take part in the order, so that rows without an id or with a repeated one spread as well.
+    ordered = sizes.withColumn("slice", F.shiftrightunsigned("order", 64 - SLICES.bit_length() + 1))
     slices = ordered.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("slice_source"), F.col("slice").alias("slice_number"),
@@ -109,13 +116,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     stop = F.col("start") + F.col("rest")
     extra = overlap(F.col("start"), F.least(stop, "source_size")) + overlap(F.lit(0), stop - F.col("source_size"))
     return (placed.join(slices, same("source", "slice_source") & (F.col("slice") == F.col("slice_number")))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
+            .select("row", "size", "source_size", "target",
                     (F.col("rounds") * F.col("size") + extra).cast("long").alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, each repeated as often as it is taken, rounded to whole copies."""
-    taken = mix_sources(docs, id_col, **options).select(F.col(id_col).alias("_id"), "size", "taken")
-    copies = taken.where("size > 0").select("_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    return (docs.join(copies, docs[id_col] == copies["_id"]).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns]))
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                    seed: int = 17, shards: int = 16, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix, each repeated as often as it is taken, rounded to whole copies.
+
+    Every input row counts by itself, whether its id is missing, repeated or unique.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = _mixed_rows(docs, whole, id_col, source_col, text_col, seed, shards, block_words).where("size > 0")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -1,5 +1,7 @@
 """Every corpus operator over NULLs in all columns, repeated rows, ties, a very long text and clashing column names."""
 
+from collections import Counter
+
 import pytest
 
 from cellscope.llm import byte_cnn, compression, divergence, mixing, packing, partenum, ring, suffixes, tokens
@@ -55,8 +57,20 @@ def test_filtering_stages_keep_rows_without_id_and_all_columns(odd, labels):
     assert left.columns == odd.columns and ids(left) == [1, 1, 3, 3, 4, 5, 6, 7, None, None]
     clean = compression.drop_toxic(odd, labels)
     assert clean.columns == odd.columns
+
+
+def test_mixing_copies_every_row_by_itself(odd):
     mixed = mixing.mixed_documents(odd)
     assert mixed.columns == odd.columns
+    taken = mixing.mix_sources(odd).where("size > 0").collect()
+    copies = Counter()
+    for r in taken:
+        copies[r["doc_id"]] += int(r["taken"] / r["size"] + 0.5)
+    assert Counter(ids(mixed)) == +copies
+    rows = [(i, "word " * 40, "a") for i in [None] * 30 + [7] * 30 + list(range(100, 140))]
+    alike = mixing.mixed_documents(odd.sparkSession.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = Counter("none" if i is None else "hot" if i == 7 else "other" for i in ids(alike))
+    assert abs(found["none"] - 30) <= 1 and abs(found["hot"] - 30) <= 1 and abs(found["other"] - 40) <= 1
 
 
 def test_repeated_passages_are_cut_once(odd):
