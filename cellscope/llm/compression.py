@@ -1,11 +1,11 @@
-"""Toxicity by compression distance, with one zstandard dictionary per class.
-
-Both dictionaries hold the common words of the sample; the toxic one also
-holds the words that toxic texts use far more often than chance allows. A
-window that compresses clearly better with the toxic dictionary resembles
-toxic text. Windows are single words between a fixed opening and closing,
-which let the compressor use short matches; equal windows are compressed once.
-The share of such windows that best parts the sample is the threshold.
+"""Toxicity by compression distance, with one zstandard dictionary per class and language.
+
+Each dictionary holds the words that are frequent in the labelled texts of its
+class. A window that compresses clearly better with the toxic dictionary
+resembles toxic text. Windows are single words between a fixed opening and
+closing, which let the compressor use short matches, inflected forms of known
+words included; equal windows are compressed once. The share of such windows
+that best parts the sample of a language is its threshold.
 """
 
 from __future__ import annotations
@@ -23,10 +23,16 @@ from cellscope.llm.storage import tell_workers_package
 from cellscope.llm.words import hash_words, slices, text_buffer
 
 SAMPLE_TEXTS = 4000
-COMMON_WORDS = 400
-# Log-likelihood ratio from which a word counts as typical of toxic texts, and
-# the bytes a window must save to count as toxic.
-TYPICAL, SAVED_BYTES = 20.0, 4
+# Shares of the toxic and of the ordinary texts in which a word is frequent, and the
+# texts it needs at least. The lower ordinary share keeps words of both classes, whose
+# counts differ by chance, from being in the toxic dictionary alone.
+TOXIC_SHARE, ORDINARY_SHARE, LEAST_TEXTS = 0.1, 0.03, 3
+# Bytes a window must save to count as toxic.
+SAVED_BYTES = 4
+# Bytes of a dictionary, all of which the compressor's tables can hold.
+DICTIONARY_BYTES = 100_000
+# Languages with fewer toxic labels are judged by the dictionaries of all languages together.
+LEAST_TOXIC = 10
 # Windows start with bytes that both dictionaries end with and close with bytes
 # that neither has, because the compressor neither stores tiny gains nor
 # searches the last eight bytes.
@@ -36,32 +42,27 @@ REMEMBERED = 1 << 19
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def typical_words(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[bytes]:
-    """Words that occur in significantly more toxic texts than ordinary ones, the strongest last."""
-    def likelihood(hits, texts, share):
-        return hits * np.log(max(hits, 1e-9) / (texts * share)) + (texts - hits) * np.log(max(texts - hits, 1e-9) / (texts * (1 - share)))
-    found = []
-    for word, hits in toxic.items():
-        other, share = ordinary[word], (hits + ordinary[word]) / (n_toxic + n_ordinary)
-        if share < 1 and hits * n_ordinary > other * n_toxic:
-            ratio = likelihood(hits, n_toxic, share) + likelihood(other, n_ordinary, share)
-            if ratio >= TYPICAL:
-                found.append((ratio, word))
-    return [word for _, word in sorted(found)]
+def frequent_words(texts: list[bytes], share: float) -> list[bytes]:
+    """Words that occur in at least ``share`` of the texts, the most frequent last."""
+    counts = Counter()
+    for text in texts:
+        counts.update({w for w in _WORD.findall(text) if len(w) >= SHORTEST_WORD})
+    least = max(LEAST_TEXTS, share * len(texts))
+    return [w for n, w in sorted((n, w) for w, n in counts.items() if n >= least)]
 
 
 class CompressionClassifier:
     """Two dictionaries and a threshold; the compressors are made once per process."""
 
-    def __init__(self, toxic_words: list[bytes], common_words: list[bytes], threshold: float = 1.0):
+    def __init__(self, toxic_words: list[bytes], ordinary_words: list[bytes], threshold: float = 1.0):
         self.threshold = threshold
-        common = b"-" * 8 + b"  ".join(common_words) + b"  "
-        self.contents = common + b"  ".join(toxic_words) + b"  " + OPENING, common + OPENING
+        self.contents = tuple(b"-" * 8 + b"".join(b" " + w + b"  " for w in words)[-DICTIONARY_BYTES:] + OPENING
+                              for words in (toxic_words, ordinary_words))
         self._open()
 
     def _open(self):
         parameters = zstandard.ZstdCompressionParameters(
-            window_log=17, chain_log=14, hash_log=15, search_log=6, min_match=5, target_length=64,
+            window_log=18, chain_log=18, hash_log=18, search_log=9, min_match=5, target_length=64,
             strategy=zstandard.STRATEGY_LAZY2, write_checksum=0, write_content_size=0, write_dict_id=0)
         self.toxic, self.ordinary = (zstandard.ZstdCompressor(
             compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(c, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
@@ -106,48 +107,73 @@ class CompressionClassifier:
         return shares / (shares + self.threshold)
 
 
+class LanguageClassifiers:
+    """A classifier for each language with enough toxic labels, and one of all texts for the others."""
+
+    def __init__(self, by_language: dict[str, CompressionClassifier], other: CompressionClassifier):
+        self.by_language, self.other = by_language, other
+
+    def score(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        scores = np.zeros(len(texts))
+        languages = np.array(languages.to_pylist(), object)
+        left = np.ones(len(texts), bool)
+        for language, model in self.by_language.items():
+            rows = np.flatnonzero(languages == language)
+            if len(rows):
+                scores[rows], left[rows] = model.score(texts.take(pa.array(rows))), False
+        if left.any():
+            scores[left] = self.other.score(texts.filter(pa.array(left)))
+        return scores
+
+
 def train(texts: list[bytes], labels: list[int]) -> CompressionClassifier:
     """Build both dictionaries and set the threshold that is right most often in both classes."""
-    labels = np.array(labels, int)
-    in_texts = [Counter(), Counter()]
-    for text, label in zip(texts, labels):
-        in_texts[int(label == 1)].update(set(_WORD.findall(text)))
-    n_toxic = int((labels == 1).sum())
-    chosen = typical_words(in_texts[1], in_texts[0], n_toxic, len(labels) - n_toxic) if 0 < n_toxic < len(labels) else []
-    common = [w for w, _ in in_texts[0].most_common(COMMON_WORDS) if w not in set(chosen)][::-1]
-    model = CompressionClassifier(chosen, common)
-    if chosen:
-        shares = model.toxic_shares(pa.array([t.decode() for t in texts], pa.large_string()))
-        marks = np.unique(np.concatenate([[0.0], shares]))
-        cuts = (marks[1:] + marks[:-1]) / 2
-        if len(cuts):
-            toxic, ordinary = np.sort(shares[labels == 1]), np.sort(shares[labels != 1])
-            right = (1 - np.searchsorted(toxic, cuts) / len(toxic)) + np.searchsorted(ordinary, cuts) / len(ordinary)
-            model.threshold = float(cuts[right.argmax()])
+    toxic_rows = np.array(labels, int) == 1
+    if toxic_rows.all() or not toxic_rows.any():
+        return CompressionClassifier([], [])
+    model = CompressionClassifier(frequent_words([t for t, x in zip(texts, toxic_rows) if x], TOXIC_SHARE),
+                                  frequent_words([t for t, x in zip(texts, toxic_rows) if not x], ORDINARY_SHARE))
+    shares = model.toxic_shares(pa.array([t.decode() for t in texts], pa.large_string()))
+    marks = np.unique(np.concatenate([[0.0], shares]))
+    cuts = (marks[1:] + marks[:-1]) / 2
+    if len(cuts):
+        toxic, ordinary = np.sort(shares[toxic_rows]), np.sort(shares[~toxic_rows])
+        right = (1 - np.searchsorted(toxic, cuts) / len(toxic)) + np.searchsorted(ordinary, cuts) / len(ordinary)
+        model.threshold = float(cuts[right.argmax()])
     return model
 
 
+def train_languages(texts: list[bytes], labels: list[int], languages: list[str | None]) -> LanguageClassifiers:
+    """Train on the texts of each language apart, and on all of them for the other languages."""
+    toxic = Counter(lang for lang, label in zip(languages, labels) if label == 1 and lang is not None)
+    rows = {lang: [i for i, other in enumerate(languages) if other == lang] for lang, n in toxic.items() if n >= LEAST_TOXIC}
+    return LanguageClassifiers({lang: train([texts[i] for i in at], [labels[i] for i in at]) for lang, at in rows.items()},
+                               train(texts, labels))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS) -> DataFrame:
+                   label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS,
+                   lang_col: str = "lang") -> DataFrame:
     """Toxicity scores of all documents by dictionaries built from at most ``sample`` labelled ones.
 
     Rows whose id has checksum remainder ``part`` modulo ``parts`` are never learnt
     from. NULL and empty texts score 0, as do all texts without toxic labels.
     """
     apart = held_out(id_col, parts, part)
-    model = train(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample))
-    return score_texts(docs, id_col, text_col, model.score, apart.alias("held_out"))
+    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample, lang_col))
+    return score_texts(docs, id_col, text_col, model.score, apart.alias("held_out"), lang_col)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS) -> DataFrame:
+               label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS,
+               lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows that :func:`score_toxicity` would predict as toxic, in one pass and without a join."""
     apart = held_out(id_col, parts, part)
-    model = train(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample))
-    place = docs.columns.index(text_col)
+    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample, lang_col))
+    place, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array(model.score(batch.column(place)) < 0.5, pa.bool_()))
+            yield batch.filter(pa.array(model.score(batch.column(place), batch.column(lang)) < 0.5, pa.bool_()))
     tell_workers_package(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)

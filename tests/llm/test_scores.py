@@ -46,6 +46,24 @@ def test_toxic_rows_are_dropped(spark):
     assert len(ids ^ {i for i, _, toxic in labels if not toxic}) <= 0.03 * len(docs)
 
 
+def test_inflected_toxic_words_of_a_rare_language(spark):
+    """Made-up texts: in one language of ten the toxic words share a stem and take many endings."""
+    docs, labels = labelled_texts(900)
+    draw = random.Random(8)
+    prose = ["".join(draw.choices("bcdfglmu", k=draw.randint(3, 8))) for _ in range(200)]
+    endings = ["".join(draw.choices("aeiou", k=2)) for _ in range(25)]
+    for i in range(1000, 1100):
+        words = draw.choices(prose, k=100)
+        if i % 4 == 0:
+            words[::12] = ["grobnik" + draw.choice(endings) for _ in words[::12]]
+        docs.append((i, " ".join(words), "xx", None))
+        labels.append((i, 1, int(i % 4 == 0)))
+    scored = compression.score_toxicity(spark.createDataFrame(docs, DOCS),
+                                        spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    found = {r["doc_id"]: r["predicted"] for r in scored.where("held_out AND doc_id >= 1000").collect()}
+    assert sum(i % 4 == 0 for i in found) > 0 and found == {i: int(i % 4 == 0) for i in found}
+
+
 def test_classifiers_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text", "en", None)], DOCS)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
