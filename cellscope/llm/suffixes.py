@@ -80,8 +80,8 @@ def _window_rows(min_words: int):
 def _repeats(batches):
     """Of rows sorted by window, id and place: those whose window another document has, with the first such document.
 
-    Only the first row of the current window is held. It is given out once
-    another document follows; then ``first_id`` equals its own id.
+    The first holder's places in the current window are held, each once, and
+    given out when another document follows; then ``first_id`` equals their own id.
     """
     head = None
     for batch in batches:
@@ -89,15 +89,16 @@ def _repeats(batches):
             continue
         window, ids, place = (batch.column(i).to_numpy() for i in range(3))
         if head is not None:
-            window, ids, place = (np.concatenate([[h], c]) for h, c in zip(head, (window, ids, place)))
+            window, ids, place = (np.concatenate(c) for c in zip(head, (window, ids, place)))
         start = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
         origin = np.repeat(start, np.diff(np.append(start, len(window))))
-        other = ids != ids[origin]
-        first = np.unique(origin[other])
-        rows = np.concatenate([np.flatnonzero(other), first])
+        shared = np.logical_or.reduceat(ids != ids[origin], start)
+        rows = np.flatnonzero(np.repeat(shared, np.diff(np.append(start, len(window)))))
         yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(place[rows].astype(np.int32)),
                                           pa.array(ids[origin[rows]])], ["id", "place", "first_id"])
-        head = window[start[-1]], ids[start[-1]], place[start[-1]]
+        # Once another document was seen, the first row alone tells the first holder.
+        held = place[start[-1]:start[-1] + 1] if shared[-1] else np.unique(place[start[-1]:])
+        head = np.repeat(window[-1:], len(held)), np.repeat(ids[start[-1]], len(held)), held
 
 
 def _spans(min_words: int):
@@ -129,7 +130,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns the id, ``first_word`` (counted from 0), ``n_words``, ``first_id``
     (the smallest id holding a window of the span) and ``kept``: True where
-    this document is the first holder, False for later copies. Repeats inside
+    this document is the first holder, at each of its places, False for copies in
+    later documents. Repeats inside
     one document alone, rows that repeat an id included, give no rows; nor do
     shorter texts, NULL texts and rows without an id.
     """
@@ -174,9 +176,9 @@ def _without_spans(place: int):
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_words: int = 50) -> DataFrame:
-    """``docs`` with every later copy of a repeated passage cut from its text.
+    """``docs`` with every repeated passage cut from all documents but its first holder.
 
-    The first holder keeps the passage. A document left without any word by
+    The first holder keeps the passage at each of its places. A document left without any word by
     the cuts is dropped; all others stay, rows without an id or text included,
     as do the columns and their order.
     """

@@ -93,6 +93,20 @@ def test_repeated_passages_equal_brute_force(spark):
         assert kept.get(i, []) == rest
 
 
+@pytest.mark.parametrize("rows_a_batch", [1, 7, 10000])
+def test_passage_twice_in_its_first_holder(spark, rows_a_batch):
+    passage, apart = (" ".join(f"{w}{i}" for i in range(60)) for w in ("same", "other"))
+    rows = [(1, f"{passage} {apart} {passage}", None), (2, passage, None), (3, f"{apart[::-1]} {apart[::-1]}", None)]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_a_batch)
+    try:
+        spans = suffixes.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted((r["doc_id"], r["first_word"], r["n_words"], r["first_id"], r["kept"]) for r in spans) == [
+        (1, 0, 60, 1, True), (1, 120, 60, 1, True), (2, 0, 60, 1, False)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert partenum.similar_documents(empty).count() == 0
