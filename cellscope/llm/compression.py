@@ -5,7 +5,8 @@ class. A window that compresses clearly better with the toxic dictionary
 resembles toxic text. Windows are single words between a fixed opening and
 closing, which let the compressor use short matches, inflected forms of known
 words included; equal windows are compressed once. The share of such windows
-that best parts the sample of a language is its threshold.
+that best parts the sample of a language is its threshold. A text's language is
+recognised by its own function words; no column but the text takes part.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from cellscope.llm.divergence import COMMON_WORDS
 from cellscope.llm.labelled import held_out, sample_texts, score_texts
 from cellscope.llm.storage import tell_workers_package
 from cellscope.llm.words import hash_words, slices, text_buffer
@@ -29,9 +31,11 @@ SAMPLE_TEXTS = 4000
 TOXIC_SHARE, ORDINARY_SHARE, LEAST_TEXTS = 0.1, 0.03, 3
 # Bytes a window must save to count as toxic.
 SAVED_BYTES = 4
-# Bytes of a dictionary, all of which the compressor's tables can hold.
-DICTIONARY_BYTES = 100_000
-# Languages with fewer toxic labels are judged by the dictionaries of all languages together.
+# Bytes of a dictionary at most; the compressor's tables hold all of it.
+DICTIONARY_BYTES = 600_000
+# Languages with fewer toxic labels, and texts of no known language, are judged by
+# dictionaries of all texts. They hold every word of LEAST_TEXTS texts, whatever its share,
+# since no word is frequent across languages.
 LEAST_TOXIC = 10
 # Windows start with bytes that both dictionaries end with and close with bytes
 # that neither has, because the compressor neither stores tiny gains nor
@@ -61,8 +65,9 @@ class CompressionClassifier:
         self._open()
 
     def _open(self):
+        log = max(18, max(map(len, self.contents)).bit_length())
         parameters = zstandard.ZstdCompressionParameters(
-            window_log=18, chain_log=18, hash_log=18, search_log=9, min_match=5, target_length=64,
+            window_log=log, chain_log=log, hash_log=log, search_log=9, min_match=5, target_length=64,
             strategy=zstandard.STRATEGY_LAZY2, write_checksum=0, write_content_size=0, write_dict_id=0)
         self.toxic, self.ordinary = (zstandard.ZstdCompressor(
             compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(c, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
@@ -107,32 +112,40 @@ class CompressionClassifier:
         return shares / (shares + self.threshold)
 
 
+def recognise_languages(texts: pa.Array) -> np.ndarray:
+    """For every text the place in COMMON_WORDS of the language it has most words of; -1 without any of them."""
+    lists = [hash_words(pa.array(words), lower=True).hashes for words in COMMON_WORDS.values()]
+    found = []
+    for a, b in slices(texts):
+        words = hash_words(texts.slice(a, b - a), lower=True)
+        hits = np.stack([np.concatenate([[0], np.cumsum(np.isin(words.hashes, known))]) for known in lists])
+        counts = hits[:, words.first[1:]] - hits[:, words.first[:-1]]
+        found.append(np.where(counts.any(0), counts.argmax(0), -1))
+    return np.concatenate(found) if found else np.empty(0, int)
+
+
 class LanguageClassifiers:
-    """A classifier for each language with enough toxic labels, and one of all texts for the others."""
+    """A classifier for each recognised language with enough toxic labels, and one of all texts for the others."""
 
-    def __init__(self, by_language: dict[str, CompressionClassifier], other: CompressionClassifier):
+    def __init__(self, by_language: dict[int, CompressionClassifier], other: CompressionClassifier):
         self.by_language, self.other = by_language, other
 
-    def score(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
-        scores = np.zeros(len(texts))
-        languages = np.array(languages.to_pylist(), object)
-        left = np.ones(len(texts), bool)
-        for language, model in self.by_language.items():
+    def score(self, texts: pa.Array) -> np.ndarray:
+        scores, languages = np.zeros(len(texts)), recognise_languages(texts)
+        for language in np.unique(languages):
             rows = np.flatnonzero(languages == language)
-            if len(rows):
-                scores[rows], left[rows] = model.score(texts.take(pa.array(rows))), False
-        if left.any():
-            scores[left] = self.other.score(texts.filter(pa.array(left)))
+            scores[rows] = self.by_language.get(int(language), self.other).score(texts.take(pa.array(rows)))
         return scores
 
 
-def train(texts: list[bytes], labels: list[int]) -> CompressionClassifier:
+def train(texts: list[bytes], labels: list[int], toxic_share: float = TOXIC_SHARE,
+          ordinary_share: float = ORDINARY_SHARE) -> CompressionClassifier:
     """Build both dictionaries and set the threshold that is right most often in both classes."""
     toxic_rows = np.array(labels, int) == 1
     if toxic_rows.all() or not toxic_rows.any():
         return CompressionClassifier([], [])
-    model = CompressionClassifier(frequent_words([t for t, x in zip(texts, toxic_rows) if x], TOXIC_SHARE),
-                                  frequent_words([t for t, x in zip(texts, toxic_rows) if not x], ORDINARY_SHARE))
+    model = CompressionClassifier(frequent_words([t for t, x in zip(texts, toxic_rows) if x], toxic_share),
+                                  frequent_words([t for t, x in zip(texts, toxic_rows) if not x], ordinary_share))
     shares = model.toxic_shares(pa.array([t.decode() for t in texts], pa.large_string()))
     marks = np.unique(np.concatenate([[0.0], shares]))
     cuts = (marks[1:] + marks[:-1]) / 2
@@ -143,37 +156,36 @@ def train(texts: list[bytes], labels: list[int]) -> CompressionClassifier:
     return model
 
 
-def train_languages(texts: list[bytes], labels: list[int], languages: list[str | None]) -> LanguageClassifiers:
+def train_languages(texts: list[bytes], labels: list[int]) -> LanguageClassifiers:
     """Train on the texts of each language apart, and on all of them for the other languages."""
-    toxic = Counter(lang for lang, label in zip(languages, labels) if label == 1 and lang is not None)
-    rows = {lang: [i for i, other in enumerate(languages) if other == lang] for lang, n in toxic.items() if n >= LEAST_TOXIC}
+    languages = recognise_languages(pa.array([t.decode() for t in texts], pa.large_string()))
+    toxic = Counter(int(lang) for lang, label in zip(languages, labels) if label == 1 and lang >= 0)
+    rows = {lang: np.flatnonzero(languages == lang) for lang, n in toxic.items() if n >= LEAST_TOXIC}
     return LanguageClassifiers({lang: train([texts[i] for i in at], [labels[i] for i in at]) for lang, at in rows.items()},
-                               train(texts, labels))
+                               train(texts, labels, 0, 0))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS,
-                   lang_col: str = "lang") -> DataFrame:
+                   label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """Toxicity scores of all documents by dictionaries built from at most ``sample`` labelled ones.
 
     Rows whose id has checksum remainder ``part`` modulo ``parts`` are never learnt
     from. NULL and empty texts score 0, as do all texts without toxic labels.
     """
     apart = held_out(id_col, parts, part)
-    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample, lang_col))
-    return score_texts(docs, id_col, text_col, model.score, apart.alias("held_out"), lang_col)
+    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample))
+    return score_texts(docs, id_col, text_col, model.score, apart.alias("held_out"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS,
-               lang_col: str = "lang") -> DataFrame:
+               label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """``docs`` without the rows that :func:`score_toxicity` would predict as toxic, in one pass and without a join."""
     apart = held_out(id_col, parts, part)
-    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample, lang_col))
-    place, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
+    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample))
+    place = docs.columns.index(text_col)
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array(model.score(batch.column(place), batch.column(lang)) < 0.5, pa.bool_()))
+            yield batch.filter(pa.array(model.score(batch.column(place)) < 0.5, pa.bool_()))
     tell_workers_package(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
