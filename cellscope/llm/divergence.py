@@ -1,10 +1,11 @@
 """Quality rules by distribution divergence, in DataFrame functions only.
 
 Each document's character classes and common words are counted and compared
-with references of its language by the Jensen-Shannon distance. References
-are the summed counts of all documents of a language that pass the base
-rules. A document is compared with every reference and judged by the nearest;
-short ones, whose histograms say little, pass.
+with language references by the Jensen-Shannon distance. A reference sums the
+counts of all documents that pass the base rules and hold enough common words of
+its language, so that junk never shapes one, however it is labelled. A document
+is compared with every reference and judged by the nearest; short ones, whose
+histograms say little, pass.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAST_WORDS = 50
 # Largest accepted Jensen-Shannon distances (0 to 1) of the two histograms. Prose lies
 # within 0.25 of its language's common words, a text without any of them at 0.35 or more.
 MOST_CHARACTER_DISTANCE, MOST_WORD_DISTANCE = 0.2, 0.25
+# Share of a text's words that are common words of one language, from which on it counts for that reference.
+LEAST_COMMON = 0.1
 # Bits that hold a word's place beside its hash; a text has fewer words than 2 ** PLACE_BITS.
 PLACE_BITS = 28
 
@@ -53,15 +56,14 @@ def repeated_words(words: str) -> Column:
                 )[0])[0])[0]), 0L, (a, x) -> a + x) END""")
 
 
-def document_counts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+def document_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The counts of every document that the rules use; NULL texts count as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     listed = {lang: F.size(F.filter("words", lambda w: F.lower(w).isin(*common))) for lang, common in COMMON_WORDS.items()}
-    return (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text.alias("text"), words.alias("words"),
-                        lines.alias("lines"))
-            .select("id", "lang", F.size("words").cast("long").alias("n_words"),
+    return (docs.select(F.col(id_col).alias("id"), text.alias("text"), words.alias("words"), lines.alias("lines"))
+            .select("id", F.size("words").cast("long").alias("n_words"),
                     F.aggregate("words", F.lit(0), lambda n, w: n + F.length(w)).cast("long").alias("word_chars"),
                     *[F.regexp_count("text", F.lit(p)).cast("long").alias(c) for c, p in CHARACTER_CLASSES.items()],
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -81,22 +83,26 @@ def jensen_shannon(one: Column, two: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(half, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
-def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and verdict of every document.
 
     ``base_failed`` marks texts under 50 words or with over half their words in
     repeated three-word windows; ``kept`` is False for them and for texts far
     from every language reference. Without any reference, the base rules decide.
+    Only languages in COMMON_WORDS have references. NULL texts count as empty and
+    fail. Repeated rows are judged and counted each; an empty table gives none.
     """
     work = Workspace(docs.sparkSession, "quality-rules")
-    counts = work.save(document_counts(docs, id_col, text_col, lang_col)
+    counts = work.save(document_counts(docs, id_col, text_col)
                        .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     classes = [F.col(c) for c in CHARACTER_CLASSES]
     letters = F.greatest(F.lit(0), F.col("word_chars") - sum(classes[1:], classes[0]))
     listed = [F.col(f"common_{lang}") for lang in COMMON_WORDS]
     other = F.greatest(F.lit(0), F.col("n_words") - F.greatest(*listed))
     characters, words = [*classes, letters], [*listed, other]
-    summed = counts.where("NOT base_failed AND lang IS NOT NULL").groupBy("lang").agg(
+    most = F.greatest(*listed)
+    language = F.array_position(F.array(*listed), most).alias("language")
+    summed = counts.where(~F.col("base_failed") & (most >= LEAST_COMMON * F.col("n_words"))).groupBy(language).agg(
         *[F.sum(c).alias(f"c{i}") for i, c in enumerate(characters)], *[F.sum(c).alias(f"w{i}") for i, c in enumerate(words)])
     references = summed.agg(F.collect_list(F.struct(
         _shares([F.col(f"c{i}") for i in range(len(characters))]).alias("characters"),

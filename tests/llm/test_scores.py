@@ -101,6 +101,27 @@ def test_long_texts_without_common_words_are_rejected(spark):
     assert [r["doc_id"] for r in judged if not r["kept"]] == [99]
 
 
+def test_junk_makes_no_reference_for_junk(spark):
+    """Made-up texts without common words stay rejected, also where they alone carry a language's name."""
+    draw = random.Random(7)
+    rare = lambda: "".join(draw.choices("etaoinshr", k=7))
+    prose = lambda: " ".join(draw.choice(divergence.COMMON_WORDS["en"]) if draw.random() < 0.25 else rare() for _ in range(400))
+    junk = lambda: " ".join(rare() for _ in range(400))
+    rows = [(i, prose(), "en", None) for i in range(30)] + [(i, junk(), "en" if i == 100 else "zz", None) for i in range(100, 140)]
+    judged = divergence.judge_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(30))
+    assert divergence.judge_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_other_columns_do_not_change_toxicity(spark):
+    docs, labels = labelled_texts()
+    marks = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    renamed = [(i, text, random.Random(i).choice(["xx", "de", None]), None) for i, text, _, _ in docs]
+    one, two = ({r["doc_id"]: r["score"] for r in compression.score_toxicity(spark.createDataFrame(d, DOCS), marks).collect()}
+                for d in (docs, renamed))
+    assert one == two
+
+
 def test_jensen_shannon_distance(spark):
     from pyspark.sql import functions as F
     row = spark.range(1).select(
