@@ -28,73 +28,86 @@ BITS = 128
 BLOCKS = 8
 # Fingerprints of one table entry that meet in one task.
 ENTRY_BLOCK = 1 << 16
-_VOTES = 1 << 14
+# Votes of a few terms are added in single bytes: TOGETHER terms of weight MOST_WEIGHT at most.
+TOGETHER, MOST_WEIGHT = 16, 15
+_VOTES = 1 << 16
+_HASH_BITS = np.uint64(44)
+# The bits of every byte value, one in each byte of a long.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).copy().view(np.uint64)[:, 0]
 
 
 def _terms(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct terms of every text: text, hash and weight. Terms are runs of one to ``width`` words.
+    """Distinct terms of every text, text after text: text, hash and weight.
 
-    A term that occurs n times weighs 1 + log2(n), so that repeated lines do not
-    drown the rest.
+    Terms are runs of ``width`` words, or single words where a text has fewer. A
+    term weighs as many votes as its count has binary digits, so that repeated
+    lines do not drown the rest.
     """
-    hashes, texts = [], []
-    for size in range(1, width + 1):
-        found, at = window_hashes(words, size)
-        hashes.append(found)
-        texts.append(words.text_of_word()[at])
-    hashes, texts = np.concatenate(hashes), np.concatenate(texts)
-    order = np.lexsort((hashes, texts))
-    hashes, texts = hashes[order], texts[order]
-    new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])])[:len(hashes)])
-    counts = np.diff(np.append(new, len(hashes)))
-    return texts[new], hashes[new], 1 + np.log2(np.maximum(counts, 1))
+    hashes, at = window_hashes(words, width)
+    owner = words.text_of_word()
+    short = (np.diff(words.first) < width)[owner]
+    texts = np.concatenate([owner[at], owner[short]]).astype(np.uint64)
+    keys = np.sort(texts << _HASH_BITS | np.concatenate([hashes, words.hashes[short]]) >> np.uint64(20))
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    digits = np.frexp(np.diff(np.append(new, len(keys))))[1]
+    return (keys[new] >> _HASH_BITS).astype(np.int64), keys[new], np.minimum(digits, MOST_WEIGHT).astype(np.uint64)
 
 
 def fingerprints(column: pa.Array, width: int) -> np.ndarray:
     """Two 64-bit halves of the fingerprint of every text; a text without words has all bits zero."""
-    words = hash_words(column)
-    text, hashes, weight = _terms(words, width)
-    votes = np.zeros((len(column), BITS))
+    text, keys, weight = _terms(hash_words(column), width)
+    votes, total = np.zeros((len(column), BITS)), np.bincount(text, weights=weight, minlength=len(column))
+    hashes = keys & np.uint64((1 << 44) - 1)
     for at in range(0, len(text), _VOTES):
         part = slice(at, at + _VOTES)
+        owner = text[part]
         halves = np.stack([mix(hashes[part]), mix(hashes[part] ^ np.uint64(0x5DEECE66D1234567))], 1)
-        signs = np.unpackbits(halves.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-        first = np.flatnonzero(np.concatenate([[True], text[part][1:] != text[part][:-1]]))
-        votes[text[part][first]] += np.add.reduceat(signs * weight[part, None], first, axis=0)
-    return np.packbits(votes > 0, axis=1).view(np.int64)
+        spread = _SPREAD[halves.view(np.uint8)] * weight[part, None]
+        first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+        within = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
+        groups = np.flatnonzero(within % TOGETHER == 0)
+        few = np.add.reduceat(spread, groups, axis=0).view(np.uint8)
+        votes[owner[first]] += np.add.reduceat(few, np.searchsorted(groups, first), axis=0, dtype=np.int64)
+    return np.packbits(2 * votes > total[:, None], axis=1).view(np.int64)
 
 
-def _fingerprint_rows(width: int):
+def _fingerprint_rows(texts: int, width: int):
+    """Replace the last ``texts`` columns by fingerprints."""
     def run(batches):
         for batch in batches:
-            for a, b in slices(batch.column(1)):
-                halves = fingerprints(batch.column(1).slice(a, b - a), width)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
-                    ["id", "high", "low"])
+            kept = batch.num_columns - texts
+            prints = []
+            for column in batch.columns[kept:]:
+                halves = [fingerprints(column.slice(a, b - a), width) for a, b in slices(column)] or [np.empty((0, 2), np.int64)]
+                prints.append(pa.StructArray.from_arrays([pa.array(half) for half in np.concatenate(halves).T.copy()], ["high", "low"]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *prints], batch.schema.names)
     return run
 
 
-def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
-    """The fingerprint of every whole text, as two longs ``high`` and ``low``.
+def fingerprint_documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text_cols: tuple[str, ...] = ("text",),
+                          width: int = 3) -> DataFrame:
+    """The columns ``keep``, and the fingerprint of every whole text in ``text_cols`` in its place.
 
-    Terms are runs of one to ``width`` words. Equal texts have equal
-    fingerprints; NULL texts and texts without words have all bits zero.
-    Repeated rows and rows without an id stay.
+    A fingerprint is a struct of two longs, ``high`` and ``low``. Terms are runs
+    of ``width`` words, or single words in shorter texts. Equal texts have equal fingerprints; NULL texts and
+    texts without words have all bits zero. Every input row gives one row,
+    repeated rows and rows without an id included.
     """
     tell_workers_package(docs.sparkSession)
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        _fingerprint_rows(width), "id long, high long, low long").withColumnRenamed("id", id_col)
+    kept = docs.select(*keep, *[F.col(c).cast("string").alias(c) for c in text_cols])
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:len(keep)]]
+    return kept.mapInArrow(_fingerprint_rows(len(text_cols), width),
+                           ", ".join(fields + [f"`{c}` struct<high: long, low: long>" for c in text_cols]))
 
 
-def as_text(high: str, low: str) -> Column:
+def as_text(fingerprint: str) -> Column:
     """A fingerprint as 32 hexadecimal digits."""
-    return F.lower(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in (high, low)]))
+    return F.lower(F.concat(*[F.lpad(F.hex(f"{fingerprint}.{half}"), 16, "0") for half in ("high", "low")]))
 
 
-def likeness(one: tuple[str, str], two: tuple[str, str]) -> Column:
+def likeness(one: str, two: str) -> Column:
     """The share of bits in which two fingerprints agree."""
-    differ = sum(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(one, two))
+    differ = sum(F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{two}.{half}"))) for half in ("high", "low"))
     return 1 - differ / BITS
 
 
@@ -152,17 +165,17 @@ def _entry_links(radius: int):
     return run
 
 
-def group_fingerprints(prints: DataFrame, id_col: str = "doc_id", radius: int = 6) -> DataFrame:
+def group_fingerprints(prints: DataFrame, id_col: str = "doc_id", print_col: str = "text", radius: int = 6) -> DataFrame:
     """Groups of documents connected by fingerprints that differ in at most ``radius`` bits (0 to 7).
 
-    ``prints`` holds an id, ``high`` and ``low``. Returns one row per id with
+    ``prints`` comes from :func:`fingerprint_documents`. Returns one row per id with
     ``group_id``, the smallest id reachable. Rows without an id are left out;
     an id repeated with several fingerprints takes the smallest of their groups.
     """
     if not 0 <= radius < BLOCKS:
         raise ValueError(f"radius must be from 0 to {BLOCKS - 1}")
     work = Workspace(prints.sparkSession, "fingerprints")
-    rows = work.save(prints.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "high", "low"))
+    rows = work.save(prints.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), f"{print_col}.high", f"{print_col}.low"))
     classes = work.save(rows.groupBy("high", "low").agg(F.min("id").alias("id")).select("id", "high", "low"))
     entries = work.save(classes.mapInArrow(_table_rows(radius), "entry long, id long, high long, low long"))
     crowded = (entries.groupBy("entry").agg(F.ceil(F.count("*") / ENTRY_BLOCK).cast("int").alias("blocks"))
@@ -181,21 +194,18 @@ def group_fingerprints(prints: DataFrame, id_col: str = "doc_id", radius: int =
             .withColumnRenamed("id", id_col))
 
 
-def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edited_col: str = "edited_text",
+def compare_edits(prints: DataFrame, id_col: str = "doc_id", text_col: str = "text", edited_col: str = "edited_text",
                   next_col: str = "next_id") -> DataFrame:
     """How alike each text is to its edited version and to another document, by their fingerprints.
 
-    Returns the id, both fingerprints, ``near_edited``, ``near_next`` (likeness
-    to the document that ``next_col`` names) and ``group_id``, which documents
-    with close fingerprints share. ``docs`` is read three times; ids are unique.
+    ``prints`` comes from :func:`fingerprint_documents` with both texts; ids are
+    unique. Adds both fingerprints as text, ``near_edited``, ``near_next``
+    (likeness to the document that ``next_col`` names) and ``group_id``, which
+    documents with close fingerprints share.
     """
-    work = Workspace(docs.sparkSession, "edited-texts")
-    own = work.save(fingerprint_documents(docs, id_col, text_col))
-    edited = fingerprint_documents(docs, id_col, edited_col).toDF(id_col, "edited_high", "edited_low")
-    following = own.toDF(next_col, "next_high", "next_low")
-    return (docs.select(id_col, next_col).join(own, id_col).join(edited, id_col).join(following, next_col)
-            .join(group_fingerprints(own, id_col), id_col)
-            .select(id_col, as_text("high", "low").alias("fingerprint"),
-                    as_text("edited_high", "edited_low").alias("edited_fingerprint"),
-                    likeness(("high", "low"), ("edited_high", "edited_low")).alias("near_edited"),
-                    likeness(("high", "low"), ("next_high", "next_low")).alias("near_next"), "group_id"))
+    kept = [c for c in prints.columns if c not in (text_col, edited_col, next_col)]
+    following = prints.select(F.col(id_col).alias(next_col), F.col(text_col).alias("next_print"))
+    return (prints.join(following, next_col).join(group_fingerprints(prints, id_col, text_col), id_col)
+            .select(*kept, as_text(text_col).alias("fingerprint"), as_text(edited_col).alias("edited_fingerprint"),
+                    likeness(text_col, edited_col).alias("near_edited"), likeness(text_col, "next_print").alias("near_next"),
+                    "group_id"))

@@ -19,7 +19,8 @@ def test_likeness_follows_the_shared_part(spark):
         rows.append((i, text, text[:len(text) // 2] + other[:len(text) // 2], (i + 1) % 40))
     rows += [(40, "", "", 41), (41, None, None, 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_id long")
-    out = {r["doc_id"]: r for r in simhash.compare_edits(docs).collect()}
+    out = {r["doc_id"]: r for r in simhash.compare_edits(
+        simhash.fingerprint_documents(docs, ("doc_id", "next_id"), ("text", "edited_text"))).collect()}
     assert len(out) == 42
     assert all(out[i]["near_edited"] > out[i]["near_next"] for i in range(40))
     assert out[40]["fingerprint"] == out[41]["fingerprint"] == "0" * 32 and out[40]["near_next"] == 1
@@ -36,8 +37,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
                 near ^= 1 << bit
             prints.append(near)
     signed = lambda x: x - (1 << 64) if x >> 63 else x
-    rows = [(i, signed(p >> 64), signed(p & (1 << 64) - 1)) for i, p in enumerate(prints)]
-    frame = spark.createDataFrame([*rows, (None, 0, 0)], "doc_id long, high long, low long")
+    rows = [(i, (signed(p >> 64), signed(p & (1 << 64) - 1))) for i, p in enumerate(prints)]
+    frame = spark.createDataFrame([*rows, (None, (0, 0))], "doc_id long, text struct<high: long, low: long>")
     for radius in (3, 6, 7):
         group = list(range(len(prints)))
         for i, one in enumerate(prints):
@@ -56,7 +57,7 @@ def test_odd_rows(spark):
                                  "doc_id long, text string, high string")
     prints = simhash.fingerprint_documents(docs)
     assert prints.count() == 4
-    assert prints.where("high <> 0 OR low <> 0").select("high", "low").distinct().count() == 1
+    assert prints.where("text.high <> 0 OR text.low <> 0").select("text").distinct().count() == 1
     assert {tuple(r) for r in simhash.group_fingerprints(prints).collect()} == {(1, 1), (2, 2)}
     empty = simhash.fingerprint_documents(docs.where(F.lit(False)))
     assert empty.count() == 0 and simhash.group_fingerprints(empty).count() == 0
