@@ -10,9 +10,9 @@ with at most ``SPARE`` touched partitions. Enumerating the subsets without
 Equal signatures only name candidates. Small counter arrays rule most of them
 out, and every link is confirmed on the exact sets. Families of near copies
 never appear as all their pairs: each set is compared with one central
-partner, and sets that agree with the same partner are connected through it.
-Only sets with different partners, or that differ from theirs, are compared
-with a whole family, in blocks.
+partner, and all sets that chains of partners connect are one family. What these
+links leave apart is compared with whole families, in blocks: sets outside the
+largest linked part of their own family, and sets that may link with another one.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ FULL, ROOM = 3, 4
 # Shingles are counted in at least COUNTERS cells, of PER_CELL shingles at most:
 # the differences of the counts bound from below in how many shingles two sets differ.
 COUNTERS, PER_CELL = 64, 16
-# Sets of one bucket, shingles of one family and sets asking it, compared at once.
-BUCKET_BLOCK, FAMILY_BLOCK, ASKING_BLOCK = 2048, 1 << 20, 4096
+# Sets of one bucket, and shingles of one family or of the sets asking it, compared at once.
+BUCKET_BLOCK, FAMILY_BLOCK = 2048, 1 << 20
+# Candidates held by a task before they are given out.
+HELD = 1 << 18
 
 
 def bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -183,6 +185,10 @@ def _likely_partners(percent: int):
     return run
 
 
+def _candidates(pairs: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set_key", "family"])
+
+
 def _foreign_families(percent: int):
     """Sets and the other families they may link with, from rows sorted by bucket and block pair."""
     def run(batches):
@@ -191,7 +197,8 @@ def _foreign_families(percent: int):
             key, family, size = (table.column(i).to_numpy() for i in range(3, 6))
             counters = table.column(6).to_pylist()
             coarse = _coarse(counters)
-            found, near = [np.empty((0, 2), np.int64)], np.arange(len(key))
+            found, near = np.empty((0, 2), np.int64), np.arange(len(key))
+            fresh, waiting = [], 0
             for gap in range(1, len(key)):
                 near = near[near + gap < len(key)]
                 near = near[(bucket[near] == bucket[near + gap]).all(1)]
@@ -201,9 +208,14 @@ def _foreign_families(percent: int):
                 two = one + gap
                 maybe = _maybe_linked(counters, coarse, size, one, two, percent)
                 one, two = one[maybe], two[maybe]
-                found += [np.stack([key[one], family[two]], 1), np.stack([key[two], family[one]], 1)]
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["set_key", "family"])
+                fresh += [np.stack([key[one], family[two]], 1), np.stack([key[two], family[one]], 1)]
+                waiting += 2 * len(one)
+                if waiting > HELD:
+                    found, fresh, waiting = np.unique(np.concatenate([found, *fresh]), axis=0), [], 0
+                    if len(found) > HELD:
+                        yield _candidates(found)
+                        found = found[:0]
+            yield _candidates(np.unique(np.concatenate([found, *fresh]), axis=0))
     return run
 
 
@@ -264,8 +276,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                        .mapInArrow(shared_rows, "signature long, set_key long"))
     known = work.save(classes.join(shared.select("set_key").distinct(), "set_key"))
     partners = work.save(_partners(shared, known, percent))
-    families = known.join(partners, "set_key", "left").withColumn("family", F.coalesce("partner", "set_key"))
-    families = work.save(families.drop("partner"))
+    reach = components(work, partners).toDF("set_key", "family")
+    families = work.save(known.join(reach, "set_key", "left").withColumn("family", F.coalesce("family", "set_key")))
     asking = work.save(_asking(shared, families, percent))
 
     members = families.select("family", "set_key", "size")
@@ -276,10 +288,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                      .mapInArrow(_exact_sets(width), "set_key long, shingles binary"))
 
     selves = known.join(partners.select(F.col("partner").alias("set_key")).distinct(), "set_key", "left_semi")
+    sizes = known.select("set_key", "size")
     close = work.save(_links(partners.toDF("set_key", "family"), selves.select(F.col("set_key").alias("family"), "set_key", "size"),
-                             sets, percent))
-    astray = partners.join(close.select(F.col("one").alias("set_key")), "set_key", "left_anti").toDF("set_key", "family")
-    more = _links(asking.union(astray), members, sets, percent)
+                             sizes, sets, percent))
+    more = _links(asking.union(_astray(work, families, partners, close)), members, sizes, sets, percent)
     nodes = components(work, close.union(more)).withColumnRenamed("node", "set_key")
 
     reached = classes.select("set_key", "first_id").join(nodes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
@@ -316,11 +328,25 @@ def _partners(shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_likely_partners(percent), "set_key long, partner long"))
 
 
+def _astray(work: Workspace, families: DataFrame, partners: DataFrame, close: DataFrame) -> DataFrame:
+    """Sets outside the largest part of their family that confirmed links hold together, with that family."""
+    parts = components(work, close).toDF("set_key", "part")
+    ends = partners.select(F.explode(F.array("set_key", "partner")).alias("set_key")).distinct()
+    placed = work.save(families.join(ends, "set_key").join(parts, "set_key", "left")
+                       .select("set_key", "family", F.coalesce("part", "set_key").alias("part")))
+    largest = (placed.groupBy("family", "part").count()
+               .groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("largest")))
+    return placed.join(largest, "family").where("part <> largest").select("set_key", "family")
+
+
 def _asking(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Sets and other families with which they share a signature and may link."""
     labelled = shared.join(families, "set_key")
-    mixed = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("family").alias("a"), F.max("family").alias("b"))
-             .where("a <> b").select("signature", F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("blocks")))
+    # Alike sets share many signatures: of buckets holding the same sets, one is enough.
+    mixed = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("family").alias("a"), F.max("family").alias("b"),
+                                               F.bit_xor(F.xxhash64("set_key")).alias("content"))
+             .where("a <> b").groupBy("n", "content", "a", "b").agg(F.min("signature").alias("signature"))
+             .select("signature", F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("blocks")))
     spread = (labelled.join(mixed, "signature").withColumn("own", F.pmod(F.hash("set_key"), "blocks"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("signature", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"),
@@ -330,12 +356,13 @@ def _asking(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_foreign_families(percent), "set_key long, family long").distinct())
 
 
-def _links(asking: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(asking: DataFrame, members: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links of asking sets with members of the families they ask.
 
     Large families and crowds of asking sets are both cut into blocks, which meet pairwise.
     """
-    crowds = asking.groupBy("family").agg(F.ceil(F.count("*") / ASKING_BLOCK).cast("int").alias("crowds"))
+    crowds = (asking.join(sizes, "set_key").groupBy("family")
+              .agg(F.ceil(F.sum("size") / FAMILY_BLOCK).cast("int").alias("crowds")))
     blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / FAMILY_BLOCK).cast("int").alias("blocks"))
     plan = blocks.join(crowds, "family")
     every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
