@@ -8,6 +8,8 @@ rerun's overwrite clears what a stopped attempt left behind.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
@@ -19,6 +21,7 @@ from cellscope.operators.sizing import materialize
 from cellscope.plans import geography, inputs, quality
 from cellscope.plans.sql_fragments import COMP_CTE, FULL_CTE, INSIDE_CTE
 from cellscope.sources.events import read_text_day
+from cellscope.sources.releases import Load, Releases
 from cellscope.sources.warehouse import (CELL_MAPPING, CELL_PLAN, COMPRESSED_EVENTS, COMPRESSED_SCHEMA, FULL_EVENTS, LAU,
                                          LOAD_BATCH, LOAD_DAY, WHOLE_DAY, Warehouse, events_view)
 
@@ -123,27 +126,34 @@ def load_all(spark: SparkSession, feeds: RawFeeds, wh: Warehouse, stage_root: st
     return out
 
 
-def refresh_day(spark: SparkSession, feeds: RawFeeds, wh: Warehouse, day, country: str = DEFAULT_COUNTRY) -> None:
-    """Bring a stored warehouse up to date with one day folder, keeping all other days.
+def written_tables(spark: SparkSession, feeds: RawFeeds, releases: Releases, day=DEFAULT_DAY,
+                   country: str = DEFAULT_COUNTRY) -> Iterator[Load]:
+    """Write the warehouse tables of one day folder and one cell plan, one after another, without showing them.
 
-    Everything is computed and written aside before the first stored table
-    changes, so a refresh that fails in its computation leaves the warehouse as
-    it was. Refreshing a day again replaces that day.
+    The cell-to-area mapping is written first; the cell plan is made from it.
     """
     day = as_date(day)
-    full = materialize(full_events_rows(spark, feeds, day), "refresh-full")
-    compressed = materialize(inputs.compressed_day(spark, feeds, day).withColumn(LOAD_DAY, F.lit(day)), "refresh-compressed")
-    mapping = materialize(inputs.cell_mapping(spark, feeds, country), "refresh-cells")
-    wh.replace_partition(full, FULL_EVENTS, LOAD_DAY, day.isoformat(), (LOAD_BATCH,))
-    wh.replace_partition(compressed, COMPRESSED_EVENTS, LOAD_DAY, day.isoformat())
-    wh.replace(mapping, CELL_MAPPING)
-    load_cell_plan(wh, mapping)
-    load_lau(wh, inputs.features(spark, feeds), country)
+    yield releases.write(inputs.full_day(spark, feeds, day), FULL_EVENTS, day)
+    yield releases.write(inputs.compressed_day(spark, feeds, day), COMPRESSED_EVENTS, day)
+    mapping = materialize(inputs.cell_mapping(spark, feeds, country), "cell-mapping")
+    yield releases.write(mapping, CELL_MAPPING)
+    yield releases.write(cell_plan_rows(mapping), CELL_PLAN)
+    yield releases.write(geography.load_lau_frame(inputs.features(spark, feeds), country), LAU)
+
+
+def refresh_day(spark: SparkSession, feeds: RawFeeds, releases: Releases, day, country: str = DEFAULT_COUNTRY) -> None:
+    """Bring a stored warehouse up to date with one day folder, keeping all other days.
+
+    Readers see the day, the cell plan, the areas and the mapping change in one
+    switch. A refresh that fails anywhere before leaves the warehouse as it was.
+    Refreshing a day again replaces that day.
+    """
+    releases.publish(list(written_tables(spark, feeds, releases, day, country)), keep_others=True)
 
 
-def stored_event_days(wh: Warehouse) -> DataFrame:
+def stored_event_days(releases: Releases) -> DataFrame:
     """Rows, users and first and last time of every day folder in both stored event tables."""
-    full, compressed = (wh.read(name, COMPRESSED_SCHEMA).select(F.lit(name).alias("table_name"), LOAD_DAY, "user_id", "timestamp")
+    full, compressed = (releases.read(name).select(F.lit(name).alias("table_name"), LOAD_DAY, "user_id", "timestamp")
                         for name in (FULL_EVENTS, COMPRESSED_EVENTS))
     return full.union(compressed).groupBy("table_name", LOAD_DAY).agg(
         F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"),

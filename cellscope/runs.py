@@ -14,8 +14,9 @@ from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
 from cellscope.layout import RawFeeds
 from cellscope.operators import cell_mapping
 from cellscope.plans import (activity, approx, areas, cell_audits, export, geography, inputs, loads, mobility, movement, quality,
-                             views)
+                             results, views)
 from cellscope.session import new_run_dir
+from cellscope.sources.releases import Releases
 from cellscope.sources.warehouse import Warehouse
 
 
@@ -314,13 +315,30 @@ def load_all(spark: SparkSession, root: str, warehouse: str | None = None, day:
     return loads.load_all(spark, _feeds(root), wh, f"{run}/stage", day, country)
 
 
+def _releases(spark: SparkSession, path: str | None = None) -> Releases:
+    """The published tables at ``path``, or new ones in a fresh working folder."""
+    return Releases(spark, path or f"{new_run_dir(spark, 'cellscope-run')}/warehouse")
+
+
 def refresh_warehouse_day(spark: SparkSession, root: str, warehouse: str | None = None, day: str | None = None,
                           country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Add one day folder (by default all event days in turn) to a stored warehouse; what each stored day holds."""
-    wh, _ = _warehouse(spark, warehouse)
+    releases = _releases(spark, warehouse)
     for folder in [day] if day else EVENT_DAYS:
-        loads.refresh_day(spark, _feeds(root), wh, folder, country)
-    return loads.stored_event_days(wh)
+        loads.refresh_day(spark, _feeds(root), releases, folder, country)
+    return loads.stored_event_days(releases)
+
+
+def store_view_results(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Compute the ten analytical results from a stored warehouse and store them; their sizes and totals.
+
+    Without ``warehouse``, a new one is filled with all event days first.
+    """
+    releases = _releases(spark, warehouse)
+    if warehouse is None:
+        for folder in EVENT_DAYS:
+            loads.refresh_day(spark, _feeds(root), releases, folder)
+    return results.store_view_results(releases, EVENT_DAYS)
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
