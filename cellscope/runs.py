@@ -8,13 +8,16 @@ day 2024-10-01, country EE, day hours 7 to 19.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
-from cellscope.layout import RawFeeds
+from cellscope.layout import RawFeeds, as_date
 from cellscope.operators import cell_mapping
-from cellscope.plans import (activity, approx, areas, cell_audits, export, geography, inputs, loads, mobility, movement, quality,
-                             results, views)
+from cellscope.operators.sizing import materialize
+from cellscope.plans import (activity, approx, areas, borders, cell_audits, export, geography, history, inputs, loads, mobility,
+                             movement, presence, quality, reach, results, views)
 from cellscope.session import new_run_dir
 from cellscope.sources.releases import Releases
 from cellscope.sources.warehouse import Warehouse
@@ -440,6 +443,59 @@ def estimated_population_per_lau(spark: SparkSession, root: str) -> DataFrame:
                                                  residents, EVENT_DAYS)
 
 
+def user_reach_by_period(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct users per area, country and overall for every run of event days, from stored daily results."""
+    feeds, releases = _feeds(root), _releases(spark, warehouse)
+    placed = cell_mapping.cells_in_areas(inputs.cells(spark, feeds), inputs.features(spark, feeds))
+    areas_of_cells = materialize(placed.select("cell_id", "cntr_code", F.col("gisco_id").alias("lau_id")).distinct())
+    dates = [as_date(day) for day in EVENT_DAYS]
+    for folder in EVENT_DAYS:
+        events = inputs.full_day(spark, feeds, folder).where(F.col("date").isin(dates))
+        reach.add_day(releases, events, areas_of_cells, folder)
+    return reach.user_reach_by_period(releases.read(reach.DAILY_USERS), dates)
+
+
+def _all_event_days(spark: SparkSession, root: str) -> DataFrame:
+    """Every event of the event days' folders, whatever its time."""
+    return reduce(DataFrame.unionByName, [inputs.full_day(spark, _feeds(root), day) for day in EVENT_DAYS])
+
+
+def events_with_valid_area(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with the position and EE municipality of its cell by the plan row valid on its date."""
+    return history.events_with_valid_area(_all_event_days(spark, root), materialize(inputs.cell_mapping(spark, _feeds(root))))
+
+
+def remove_cell_flips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sightings of the event days without flips to another cell and back within 5 minutes."""
+    return history.remove_cell_flips(inputs.full_days(spark, _feeds(root), EVENT_DAYS))
+
+
+def trips_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's trips between pauses of more than an hour: times, municipalities at both ends and length."""
+    feeds = _feeds(root)
+    placed = materialize(cell_mapping.cells_in_areas(inputs.cells(spark, feeds), inputs.features(spark, feeds), DEFAULT_COUNTRY))
+    return history.trips_per_user(remove_cell_flips(spark, root), movement.cell_positions(placed),
+                                  placed.groupBy("x", "y").agg(F.min("gisco_id").alias("lau_id")))
+
+
+def present_population(spark: SparkSession, root: str) -> DataFrame:
+    """Users in every EE municipality at every full hour of the event days, each in one place only."""
+    feeds = _feeds(root)
+    return presence.present_population(inputs.full_days(spark, feeds, EVENT_DAYS), inputs.area_lookup(spark, feeds),
+                                       inputs.areas(spark, feeds), EVENT_DAYS)
+
+
+def safe_population_regions(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Population at every full hour of one day, in regions merged until each has at least 10 users."""
+    population = present_population(spark, root).where(F.to_date("time") == F.lit(as_date(day)))
+    return presence.safe_population_regions(population, lau_neighbours(spark, root))
+
+
+def lau_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities that share a border, with its length in metres."""
+    return borders.lau_neighbours(inputs.features(spark, _feeds(root)))
+
+
 # Cell-plan audits ----------------------------------------------------------
 
 def cell_plan_changes(spark: SparkSession, root: str) -> DataFrame:

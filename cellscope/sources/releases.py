@@ -91,7 +91,7 @@ class Releases:
         entry = self.spark.createDataFrame([((last or 0) + 1, *row) for row in rows], _ENTRY)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{PUBLISHED}")
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The published rows of a table, with ``load_day`` where it is kept by days; ``schema`` names the other columns.
 
         Only folders of published loads are read. A table without any load is an
