@@ -8,7 +8,8 @@ ancestors, which its tokens may attend to besides the earlier ones of the node.
 
 A turn is written as ``### role:``, a line break, the text and ``</turn>``. Backslashes
 and these control strings inside a role or text are escaped by a backslash,
-so reading back is exact.
+so reading back is exact. The vocabulary's own control strings are encoded as
+ordinary text, so no text can end a sequence or act as another control token.
 """
 
 from __future__ import annotations
@@ -62,8 +63,7 @@ def _token_rows(vocabulary: str):
         for batch in batches:
             rows = []
             for path, role, text in zip(*(c.to_pylist() for c in batch.columns)):
-                head, body, end = (encoding.encode(part, allowed_special="all")
-                                   for part in (START + escape(role) + AFTER_ROLE, escape(text), END))
+                head, body, end = map(encoding.encode_ordinary, (START + escape(role) + AFTER_ROLE, escape(text), END))
                 trained = len(body) if role == TRAINED_ROLE else 0
                 rows.append((path, np.array(head + body + end, "<u4").tobytes(), len(head) + len(body) + len(end),
                              len(head), len(head) + trained))

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -158,6 +159,29 @@ def test_chat_trees_share_turns_and_read_back(spark, turns):
     assert read[9]["loss_chars"] == 5 and read[8]["loss_chars"] == 0
 
 
+def test_no_text_becomes_a_control_token(spark):
+    # Made up for the test: a turn that holds the vocabulary's end-of-text string in its role and its text.
+    end = "<|endoftext|>"
+    rows = spark.createDataFrame([(1, 0, f"user{end}", f"stop {end} here"), (1, 1, "assistant", end)],
+                                 "conv_id long, turn long, role string, text string")
+    vocabulary = tokens.default_vocabulary()
+    nodes, members = chat_tree.format_conversations(rows, vocabulary)
+    control = tokens.load(vocabulary).encode(end, allowed_special="all")
+    assert len(control) == 1
+    assert all(control[0] not in np.frombuffer(r["ids"], "<u4") for r in nodes.collect())
+    said = f"user{end}\nstop {end} here\nassistant\n{end}\n"
+    read = chat_tree.read_conversations(nodes, members, vocabulary).first()
+    assert (read["turns_sha256"], read["loss_sha256"]) == tuple(sha256(t.encode()).hexdigest() for t in (said, end))
+    assert (read["n_turns"], read["loss_chars"]) == (2, len(end))
+
+
+def test_chat_formatting_of_no_turns_is_empty(spark):
+    vocabulary = tokens.default_vocabulary()
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    nodes, members = chat_tree.format_conversations(none, vocabulary)
+    assert nodes.isEmpty() and chat_tree.read_conversations(nodes, members, vocabulary).isEmpty()
+
+
 def test_token_ids_equal_the_tokenizers_library(data_dir, spark):
     plain = tokenizers.Tokenizer.from_file(tokens.default_vocabulary())
     encoding = tokens.load(tokens.default_vocabulary())
