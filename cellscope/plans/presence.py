@@ -19,6 +19,10 @@ from cellscope.plans.movement import known_users
 from cellscope.plans.sql_fragments import INSIDE_CTE
 
 
+# A user is where their nearest event was, if it is at most this far from the hour.
+REACH = dt.timedelta(hours=2)
+
+
 def _midnight(day) -> Column:
     return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 
@@ -41,7 +45,7 @@ def users_at_full_hours(events: DataFrame, lookup: DataFrame, dates) -> DataFram
     near = ends.select("user_id", F.inline(F.array(at("first", -2), at("first", -1), at("first", 0), at("last", 1), at("last", 2))))
     away = F.abs(F.timestamp_diff("MICROSECOND", F.col("time"), F.col("event.timestamp")))
     inside = (F.col("time") >= _midnight(dates[0])) & (F.col("time") < _midnight(dates[-1] + dt.timedelta(days=1)))
-    return (near.withColumn("away", away).where(inside & (F.col("away") <= 2 * 3600 * 1_000_000))
+    return (near.withColumn("away", away).where(inside & (F.col("away") <= REACH // dt.timedelta(microseconds=1)))
             .groupBy("user_id", "time").agg(F.min(F.struct("away", "event")).alias("nearest"))
             .select("time", "user_id", "nearest.event.cell_id", "nearest.event.lau_id"))
 

@@ -8,6 +8,7 @@ day 2024-10-01, country EE, day hours 7 to 19.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,7 +17,7 @@ from cellscope import DEFAULT_COUNTRY, DEFAULT_DAY
 from cellscope.layout import RawFeeds, as_date
 from cellscope.operators import cell_mapping
 from cellscope.operators.sizing import materialize
-from cellscope.plans import (activity, approx, areas, borders, cell_audits, export, geography, history, inputs, loads, mobility,
+from cellscope.plans import (activity, approx, areas, borders, cell_audits, export, geography, grid, history, inputs, loads, mobility,
                              movement, presence, quality, reach, results, views)
 from cellscope.session import new_run_dir
 from cellscope.sources.releases import Releases
@@ -491,6 +492,16 @@ def safe_population_regions(spark: SparkSession, root: str, day: str = DEFAULT_D
     return presence.safe_population_regions(population, lau_neighbours(spark, root))
 
 
+def population_grid(spark: SparkSession, root: str, time: str = f"{DEFAULT_DAY} 12:00") -> DataFrame:
+    """Users per 1 km grid square at one full hour, spread over the ground that their cell serves."""
+    feeds = _feeds(root)
+    features = inputs.features(spark, feeds)
+    placed = materialize(cell_mapping.cells_in_areas(inputs.cells(spark, feeds), features, DEFAULT_COUNTRY), "placed-cells")
+    lookup = placed.select("cell_id", F.col("gisco_id").alias("lau_id")).distinct()
+    return grid.population_grid(inputs.full_days(spark, feeds, EVENT_DAYS), lookup, movement.cell_positions(placed),
+                                cell_mapping.area_shapes(features), dt.datetime.fromisoformat(time))
+
+
 def lau_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Municipalities that share a border, with its length in metres."""
     return borders.lau_neighbours(inputs.features(spark, _feeds(root)))
