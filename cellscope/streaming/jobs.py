@@ -25,6 +25,8 @@ Two output patterns are used:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,7 @@ from cellscope.layout import as_date
 from cellscope.plans import quality
 from cellscope.plans.areas import with_area
 from cellscope.sources.warehouse import FULL_EVENTS, LOAD_BATCH, LOAD_DAY, Warehouse
+from cellscope.streaming import outages
 from cellscope.streaming.sinks import batch_versioned_writer, latest_per_key, read_sink
 from cellscope.streaming.sources import DEFAULT_LATENESS, with_event_time, with_hour
 
@@ -203,6 +206,34 @@ def read_users_per_lau_day_night(spark: SparkSession, sink: str, dates=None) ->
         .alias("night_users"))
 
 
+# Silent cells --------------------------------------------------------------
+
+def start_cell_outages(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
+                       lateness: dt.timedelta = dt.timedelta(hours=48), limit: dt.timedelta = dt.timedelta(hours=6),
+                       since: str | None = None) -> StreamingQuery:
+    """Report each cell that has no events for ``limit`` while others have, as soon as the latest event shows it.
+
+    The sink gets a row when an outage begins, when it ends, and when a late
+    event shows that there was none (``withdrawn``). An outage is known by its cell and
+    last event, so its first row is the alarm. Events before ``since`` (clock
+    resets) are ignored. Silence that still lasts is measured to the millisecond.
+    """
+    delay = lateness + dt.timedelta(milliseconds=1)      # Spark also drops rows exactly at the watermark
+    timed = events.where(F.col("cell_id").isNotNull() & F.col("timestamp").isNotNull())
+    if since is not None:
+        timed = timed.where(F.col("timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    late = with_event_time(timed, f"{delay // dt.timedelta(milliseconds=1)} milliseconds")
+    changes = late.select("cell_id", "timestamp", "event_time").groupBy("cell_id").applyInPandasWithState(
+        outages.outage_changes(limit, delay), outages.CHANGE_SCHEMA, outages.STATE_SCHEMA, "update", "EventTimeTimeout")
+    return _start(changes, "update", sink, checkpoint, trigger, versioned=True)
+
+
+def read_cell_outages(spark: SparkSession, sink: str) -> DataFrame:
+    """All outages as known now; ``next_event`` is NULL while one lasts."""
+    known = latest_per_key(read_sink(spark, sink, outages.CHANGE_SCHEMA + ", batch int"), ["cell_id", "last_event"])
+    return known.where(~F.col("withdrawn")).select("cell_id", "last_event", "next_event")
+
+
 # Quarantine ----------------------------------------------------------------
 
 def quarantine_writer(good_path: str, bad_path: str):

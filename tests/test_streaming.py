@@ -125,6 +125,41 @@ def test_rows_count_up_to_48_hours_late(spark, scratch):
     assert {r.hour: r.event_count for r in jobs.read_events_per_hour(spark, sink).collect()} == wanted
 
 
+def silences(rows, hours=6):
+    """Outages by the stated rule, over all rows at once."""
+    limit, out = dt.timedelta(hours=hours), set()
+    latest = max(ts for _, ts in rows)
+    for cell in {c for c, _ in rows}:
+        times = sorted({ts for c, ts in rows if c == cell})
+        out |= {(cell, a, b) for a, b in zip(times, times[1:]) if b - a >= limit}
+        if latest - times[-1] >= limit:
+            out.add((cell, times[-1], None))
+    return out
+
+
+def test_cell_outages_are_reported_while_they_last_and_follow_late_events(spark, scratch):
+    start = lambda ev, s, c: jobs.start_cell_outages(ev, s, c, since="2024-09-28")
+    steps = [
+        [("a", t(1, 0)), ("b", t(1, 0)), ("c", t(1, 1)), ("a", t(1, 5, 59)), (None, t(1, 9)), ("a", None), ("b", dt.datetime(1970, 1, 1))],
+        [("a", t(1, 11)), ("c", t(1, 6, 59))],              # b has been silent for 11 hours
+        [("b", t(1, 3)), ("a", t(1, 11)), ("b", t(1, 14))],     # late: b's outage began later, and has ended
+        [("b", t(1, 8, 30)), ("a", t(1, 16))],                  # late: there was no outage of b
+        [("a", t(3, 20)), ("b", t(3, 19))],
+        [("c", t(1, 9)), ("c", t(1, 21)), ("c", t(3, 1))],      # the first is more than 48 hours late
+    ]
+    landing, rows = f"{scratch}/landing", []
+    os.makedirs(landing)
+    for seq, step in enumerate(steps):
+        land(spark, [(U1, c, ts) for c, ts in step], landing, seq)
+        start(read_event_stream(spark, landing), f"{scratch}/sink", f"{scratch}/cp").awaitTermination()
+        rows += [r for r in step if None not in r and r != ("c", t(1, 9)) and r[1].year > 1970]
+        got = [tuple(r) for r in jobs.read_cell_outages(spark, f"{scratch}/sink").collect()]
+        assert len(got) == len(set(got)) and set(got) == silences(rows), seq
+    told = [tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/sink").collect()]
+    assert len(told) == len(set(told))
+    assert ("b", t(1, 0), None, False) in told and ("b", t(1, 0), None, True) in told
+
+
 def test_quarantine_stream_fills_the_full_events_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/warehouse")
     files = [[(U1, "c1", t(1, 7)), (None, "c1", t(1, 8))], [(U2, "c2", t(1, 9)), (U2, "c2", None)]]
