@@ -19,7 +19,7 @@ from cellscope.operators.normalize import normalize_events, union_feeds
 from cellscope.operators.sizing import materialize
 from cellscope.sources.boundaries import read_features
 from cellscope.sources.cells import read_cell_files
-from cellscope.sources.events import read_day, read_day_folder, read_events, read_text_day
+from cellscope.sources.events import read_binary_day, read_day_folder, read_events, read_text_day
 
 
 def raw_events(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
@@ -29,7 +29,7 @@ def raw_events(spark: SparkSession, feeds: RawFeeds) -> DataFrame:
 
 def raw_day(spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> DataFrame:
     """The binary feed's rows of one day folder."""
-    return read_day(raw_events(spark, feeds), day)
+    return read_binary_day(spark, feeds, day)
 
 
 def compressed_day(spark: SparkSession, feeds: RawFeeds, day=DEFAULT_DAY) -> DataFrame:

@@ -96,8 +96,13 @@ def cell_plan_rows(mapping: DataFrame) -> DataFrame:
 
 
 def load_cell_plan(wh: Warehouse, mapping: DataFrame) -> DataFrame:
-    """Replace the cell-plan table from the cell mapping; area fields are dropped."""
-    return wh.replace(cell_plan_rows(mapping), CELL_PLAN)
+    """Replace the cell-plan table from the cell mapping; area fields are dropped.
+
+    The mapping is stored too, so that area queries over the warehouse find
+    every planned cell without a spatial join.
+    """
+    stored = wh.replace(mapping, CELL_MAPPING)
+    return wh.replace(cell_plan_rows(stored), CELL_PLAN)
 
 
 def load_lau(wh: Warehouse, features: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:

@@ -2,36 +2,24 @@
 
 The views are session views defined by the DataFrame plans of this
 package, so ``spark.sql("SELECT * FROM view_users_per_lau_day_night")``
-runs the same optimised plan as the function call. The cell-to-area
-lookup is computed once from the cell-plan and area tables, written as a table,
-and shared by the four area views instead of each redoing the spatial
-join.
+runs the same optimised plan as the function call. The area views place cells by
+the mapping that is stored with every cell plan, so they need no spatial join and
+know the cells of later loads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from cellscope import DEFAULT_DAY
-from cellscope.functions.projection import with_projected
 from cellscope.layout import as_date
-from cellscope.operators.sizing import materialize
-from cellscope.operators.spatial import points_in_polygons
+from cellscope.operators.cell_mapping import cell_area_lookup
 from cellscope.plans import activity, areas
-from cellscope.sources.warehouse import CELL_PLAN, COMPRESSED_EVENTS, FULL_EVENTS, LAU, Warehouse, events_view
+from cellscope.sources.warehouse import CELL_MAPPING, CELL_PLAN, COMPRESSED_EVENTS, FULL_EVENTS, LAU, Warehouse, events_view
 
 CELL_LAU_VIEW = "cell_lau"
 
 
-def lookup_from_tables(cell_plan: DataFrame, lau: DataFrame) -> DataFrame:
-    """(cell_id, lau_id, lau_name) from the cell-plan and area tables."""
-    projected = with_projected(cell_plan.select("cell_id", "longitude", "latitude"))
-    shapes = lau.select("lau_id", F.col("geometry").alias("parts"))
-    inside = points_in_polygons(projected.select("x", "y"), shapes, ["lau_id"])
-    return projected.join(inside, ["x", "y"]).join(lau.select("lau_id", "lau_name"), "lau_id") \
-        .select("cell_id", "lau_id", "lau_name").distinct()
-
-
 def view_names(day=DEFAULT_DAY) -> list[str]:
     """Names of the ten analytical views; two carry their day in the name."""
     d = as_date(day).strftime("%Y_%m_%d")
@@ -45,9 +33,9 @@ def register_views(wh: Warehouse, day=DEFAULT_DAY) -> list[str]:
     """Register the four tables and the ten views; return the view names."""
     comp = events_view(wh.register(COMPRESSED_EVENTS))
     full = events_view(wh.register(FULL_EVENTS))
-    cell_plan = wh.register(CELL_PLAN)
+    wh.register(CELL_PLAN)
     lau = wh.register(LAU)
-    lookup = materialize(lookup_from_tables(cell_plan, lau))
+    lookup = cell_area_lookup(wh.register(CELL_MAPPING))
     lookup.createOrReplaceTempView(CELL_LAU_VIEW)
     frames = [
         activity.events_per_hour(comp),

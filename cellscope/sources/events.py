@@ -9,9 +9,13 @@ read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType
 
 from cellscope.layout import RawFeeds, as_date
+from cellscope.sources.files import read_by_schema
 
 FOLDER_COLUMNS = ("year", "month", "day")
 
@@ -51,12 +55,34 @@ def folder_date() -> F.Column:
     return F.make_date("year", "month", "day")
 
 
+def read_feed_folder(spark: SparkSession, folder: str, binary: bool) -> DataFrame | None:
+    """The rows of one feed in a day folder that both feeds share, or None when it has no file there.
+
+    The feeds are told apart by the type of their user ids. Columns that only
+    some files have are NULL for the others.
+    """
+    own = [df for df in read_by_schema(spark, folder) if isinstance(df.schema["user_id"].dataType, BinaryType) == binary]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), own).drop("_file") if own else None
+
+
+def read_binary_day(spark: SparkSession, feeds: RawFeeds, day) -> DataFrame:
+    """The binary feed's rows landed in the folder of ``day``, folder columns included."""
+    if not feeds.mixed_day_folders:
+        return read_day(read_events(spark, feeds.events), day)
+    rows = read_feed_folder(spark, feeds.day_folder(day), binary=True)
+    if rows is None:
+        rows = spark.createDataFrame([], "user_id binary, cell_id string, timestamp timestamp_ntz")
+    return rows.withColumns({name: F.lit(getattr(as_date(day), name)) for name in FOLDER_COLUMNS})
+
+
 def read_text_day(spark: SparkSession, feeds: RawFeeds, day) -> DataFrame | None:
     """The text feed's rows landed in the folder of ``day``, or None.
 
     A text feed with folder columns is filtered like the binary feed; one
     without them is a single file landed in ``feeds.text_feed_day``.
     """
+    if feeds.mixed_day_folders:
+        return read_feed_folder(spark, feeds.day_folder(day), binary=False)
     if not feeds.events_text:
         return None
     text = read_events(spark, feeds.events_text)
@@ -75,7 +101,6 @@ def read_day_folder(spark: SparkSession, folder: str) -> DataFrame:
     combined. Rows are never dropped.
     """
     from cellscope.operators.normalize import normalize_events, union_feeds
-    from cellscope.sources.files import read_by_schema
 
     frames = [normalize_events(df.drop(*[c for c in (*FOLDER_COLUMNS, "_file") if c in df.columns]))
               for df in read_by_schema(spark, folder)]
