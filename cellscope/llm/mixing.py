@@ -2,9 +2,10 @@
 
 The corpus is dealt in blocks of equally many words. For every output shard
 the blocks go to the sources with the highest quotients target / (2n - 1),
-which gives each source a whole number of blocks. A source's documents stand
-in a seeded order, and its blocks are taken from a seeded start onwards,
-around its end and again as often as its quota asks.
+which gives each source a whole number of blocks there. A source's documents
+stand in a seeded order. From a seeded start onwards, every shard takes as many of
+its blocks as the shard's own quota says, each beginning where the shard before it ended,
+around the source's end and again as often as the quotas ask.
 
 Everything is DataFrame work. Word offsets inside a source come from sums per
 slice of its seeded order, so a source holding most of the corpus is spread
@@ -77,9 +78,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
                 seed: int = 17, shards: int = 16, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
-    Returns the id, ``size``, ``source_size``, ``target`` and ``taken``. All but
-    two documents of a source are taken whole, equally often or once more.
-    Documents without words, NULL texts included, have ``taken`` 0.
+    Returns the id, ``size``, ``source_size``, ``target``, ``taken`` and ``shards``,
+    the words that each output shard takes of them. All but two documents of a
+    source are taken whole, equally often or once more, though shards may share one.
+    Documents without words, NULL texts included, have ``taken`` 0 and no shards.
     """
     return _mixed_rows(docs, F.col(id_col), id_col, source_col, text_col, seed, shards, block_words).withColumnRenamed("row", id_col)
 
@@ -90,14 +92,13 @@ def _mixed_rows(docs: DataFrame, row: Column, id_col: str, source_col: str, text
     sizes = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         word_count(text_col).alias("size"), F.xxhash64(F.lit(seed), id_col, text_col).alias("order"))
     targets = source_targets(sizes)
-    quotas = shard_quotas(targets, shards, block_words).groupBy(F.col("source").alias("quota_source")).agg(
-        F.sum("quota").alias("quota"))
     same = lambda one, two: F.col(one).eqNullSafe(F.col(two))
-    wanted = F.least(F.coalesce("quota", F.lit(0)) * block_words, F.col("source_size") * MOST_REPEATS)
-    plan = (targets.withColumnRenamed("source", "plan_source").join(quotas, same("plan_source", "quota_source"), "left")
-            .withColumn("wanted", wanted.cast("long"))
-            .withColumn("rounds", F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0))
-            .withColumn("rest", F.col("wanted") - F.col("rounds") * F.col("source_size"))
+    upto_shard = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (shard_quotas(targets, shards, block_words).withColumn("to", F.sum("quota").over(upto_shard) * block_words)
+                 .groupBy(F.col("source").alias("quota_source"))
+                 .agg(F.collect_list(F.struct("shard", (F.col("to") - F.col("quota") * block_words).alias("from"), "to"))
+                      .alias("stretches")))
+    plan = (targets.withColumnRenamed("source", "plan_source").join(stretches, same("plan_source", "quota_source"), "left")
             .withColumn("start", F.when(F.col("source_size") > 0, F.pmod(F.xxhash64(F.lit(seed), "plan_source"),
                                                                        F.col("source_size"))).otherwise(0)))
 
@@ -110,14 +111,23 @@ def _mixed_rows(docs: DataFrame, row: Column, id_col: str, source_col: str, text
     slices = slices.join(plan, same("slice_source", "plan_source"))
     inside = Window.partitionBy("source", "slice").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
     placed = ordered.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    # The words taken once more are those from start on, around the source's end.
-    at = F.col("base") + F.col("before")
-    overlap = lambda low, high: F.greatest(F.lit(0), F.least(at + F.col("size"), high) - F.greatest(at, low))
-    stop = F.col("start") + F.col("rest")
-    extra = overlap(F.col("start"), F.least(stop, "source_size")) + overlap(F.lit(0), stop - F.col("source_size"))
+    # A source is laid out again and again; a shard takes the words of its stretch, counted from the start.
+    at = F.col("base") + F.col("before") - F.col("start")
+    most = F.col("source_size") * MOST_REPEATS
+
+    def words(stretch: Column) -> Column:
+        stop = F.least(stretch["to"], most)
+        rounds = [at + F.col("source_size") * i for i in range(MOST_REPEATS + 1)]
+        return sum((F.greatest(F.lit(0), F.least(low + F.col("size"), stop) - F.greatest(low, stretch["from"])) for low in rounds),
+                   F.lit(0)).cast("long")
+
+    by_shard = F.filter(F.transform("stretches", lambda s: F.struct(s["shard"].alias("shard"), words(s).alias("words"))),
+                        lambda part: part["words"] > 0)
+    nothing = F.array().cast("array<struct<shard:int,words:bigint>>")
     return (placed.join(slices, same("source", "slice_source") & (F.col("slice") == F.col("slice_number")))
+            .select("row", "size", "source_size", "target", F.array_sort(F.coalesce(by_shard, nothing)).alias("shards"))
             .select("row", "size", "source_size", "target",
-                    (F.col("rounds") * F.col("size") + extra).cast("long").alias("taken")))
+                    F.aggregate("shards", F.lit(0).cast("long"), lambda n, part: n + part["words"]).alias("taken"), "shards"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",

@@ -66,6 +66,17 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - t) <= 2 * mixing.BLOCK_WORDS and t <= 3 * size[s] + 1e-6 for s, t in target.items())
     assert abs(sum(target.values()) - sum(size.values())) < 1e-3
     assert sorted(mixed) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
+
+    # Every shard holds what its own quotas say, and a document's shards add up to what is taken of it.
+    filled = Counter()
+    for r in mixed:
+        assert sum(part["words"] for part in r["shards"]) == r["taken"]
+        filled.update({(sources[r["doc_id"]], part["shard"]): part["words"] for part in r["shards"]})
+    targets = mixing.source_targets(docs.select("source", mixing.word_count("text").alias("size")))
+    quotas = {(r["source"], r["shard"]): r["quota"] * mixing.BLOCK_WORDS for r in mixing.shard_quotas(targets).collect()}
+    tripled = {s for s, t in target.items() if t > 3 * size[s] - mixing.BLOCK_WORDS}
+    assert len({shard for _, shard in quotas}) == 16
+    assert all(filled[key] == words for key, words in quotas.items() if key[0] not in tripled)
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
