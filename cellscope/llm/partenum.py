@@ -7,7 +7,7 @@ into groups of partitions, so many that k differences must leave some group
 with at most ``SPARE`` touched partitions. Enumerating the subsets without
 ``SPARE`` partitions then gives any two linked sets an equal signature.
 
-Equal signatures only name candidates. Small counter arrays rule most of them
+Equal signatures only name candidates. Small sketches of the sets rule most of them
 out, and every link is confirmed on the exact sets. Families of near copies
 never appear as all their pairs: each set is compared with one central
 partner, and all sets that chains of partners connect are one family. What these
@@ -31,12 +31,12 @@ from cellscope.llm.words import hash_words, mix, slices, window_hashes
 
 # Partitions of a group, and how many of them a subset leaves out.
 PARTS, SPARE = 2, 1
-# Subsets holding fewer shingles than this say little, so they are left out
-# where a set has enough fuller ones; one group in ROOM is added to allow it.
-FULL, ROOM = 3, 4
-# Shingles are counted in at least COUNTERS cells, of PER_CELL shingles at most:
-# the differences of the counts bound from below in how many shingles two sets differ.
-COUNTERS, PER_CELL = 64, 16
+# Subsets with few or no shingles are equal in many unlike sets. One group in ROOM is added,
+# so that every set can leave out the subsets with fewer shingles than most of its groups hold.
+ROOM = 4
+# A sketch has a bit per cell, set where an odd number of shingles fall. Two sets differ in at
+# least as many shingles as their sketches in bits; with CELLS cells a shingle, in few more.
+CELLS, WORD = 2, 64
 # Sets of one bucket, and shingles of one family or of the sets asking it, compared at once.
 BUCKET_BLOCK, FAMILY_BLOCK = 2048, 1 << 20
 # Candidates held by a task before they are given out.
@@ -96,8 +96,13 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int, ends: np.nda
         subsets = [list(s) for s in combinations(range(PARTS), PARTS - SPARE)]
         held = np.stack([counts[:, s].sum(1) for s in subsets], 1)
         group_owner = np.repeat(np.arange(len(sizes)), groups)
-        poor = np.bincount(group_owner, weights=(held < FULL).any(1), minlength=len(sizes))
-        emit = (held >= FULL) | (poor > extra)[group_owner][:, None]
+        # Linked sets agree in a subset of more than ``extra`` groups, and no more than ``extra``
+        # groups hold less than ``full`` in a subset: both sets give out one that they agree in.
+        least = held.min(1)
+        ranked, split = least[np.lexsort((least, group_owner))], groups > 0
+        full = np.zeros(len(sizes), np.int64)
+        full[split] = ranked[(base[:-1] + extra)[split]]
+        emit = held >= full[group_owner][:, None]
         place = (np.arange(base[-1]) - base[group_owner]) * len(subsets)
         for i, subset in enumerate(subsets):
             seed = mix((place + i).astype(np.uint64) + (tag[group_owner].astype(np.uint64) << np.uint64(40)))
@@ -111,14 +116,14 @@ def _set_rows(width: int):
             for a, b in slices(batch.column(1)):
                 hashes, first = shingle_sets(batch.column(1).slice(a, b - a), width)
                 sizes = np.diff(first)
-                cells = COUNTERS << np.ceil(np.log2(np.maximum(sizes / (COUNTERS * PER_CELL), 1))).astype(int)
+                cells = WORD << np.ceil(np.log2(np.maximum(sizes * CELLS / WORD, 1))).astype(int)
                 base = np.concatenate([[0], np.cumsum(cells)])
                 cell = np.repeat(base[:-1], sizes) + (hashes & np.repeat(cells - 1, sizes).astype(np.uint64)).astype(np.int64)
-                counts = np.bincount(cell, minlength=base[-1]).clip(max=255).astype(np.uint8)
+                odd = np.packbits(np.bincount(cell, minlength=base[-1]) & 1, bitorder="little")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(set_keys(hashes, first), mask=sizes == 0),
-                     pa.array([counts[x:y].tobytes() for x, y in zip(base[:-1], base[1:])], pa.binary())],
-                    ["id", "n_shingles", "set_key", "counters"])
+                     pa.array([odd[x:y].tobytes() for x, y in zip(base[:-1] // 8, base[1:] // 8)], pa.binary())],
+                    ["id", "n_shingles", "set_key", "sketch"])
     return run
 
 
@@ -153,25 +158,34 @@ def linked(common, one, two, percent: int):
     return 100 * common >= percent * (one + two - common)
 
 
-def _folded(counters: bytes, cells: int) -> np.ndarray:
-    """Counts over fewer cells: a cell of the smaller number holds every cell with its low bits."""
-    return np.frombuffer(counters, np.uint8).reshape(-1, cells).sum(0, dtype=np.int16)
-
-
-def _maybe_linked(counters: list[bytes], coarse: np.ndarray, sizes: np.ndarray, one, two, percent: int) -> np.ndarray:
-    """Whether the counters allow a link between the sets at ``one`` and those at ``two``."""
-    allowed = (sizes[one] + sizes[two]) * (100 - percent) // (100 + percent)
-    maybe = np.abs(coarse[one] - coarse[two]).sum(1, dtype=np.int64) <= allowed
-    for i in np.flatnonzero(maybe):
-        a, b = counters[one[i]], counters[two[i]]
-        cells = min(len(a), len(b))
-        if cells > COUNTERS:
-            maybe[i] = np.abs(_folded(a, cells) - _folded(b, cells)).sum(dtype=np.int64) <= allowed[i]
-    return maybe
-
-
-def _coarse(counters: list[bytes]) -> np.ndarray:
-    return np.stack([_folded(c, COUNTERS) for c in counters])
+class Sketches:
+    """Sketches of many sets, as rows of 64-bit words, to compare whole lists of pairs at once."""
+
+    def __init__(self, sketches: list[bytes], sizes: np.ndarray):
+        self.sizes, self.words = sizes, np.array([len(s) // 8 for s in sketches])
+        self.tables, self.row = {}, {}
+        for words in np.unique(self.words).tolist():
+            # Linked sets have sketches of equal length, or one twice as long, whose halves fold onto each other.
+            own, longer = np.flatnonzero(self.words == words), np.flatnonzero(self.words == 2 * words)
+            rows = np.frombuffer(b"".join([sketches[i] for i in own]), np.uint64).reshape(-1, words)
+            halves = np.frombuffer(b"".join([sketches[i] for i in longer]), np.uint64).reshape(-1, 2, words)
+            self.tables[words] = np.concatenate([rows, halves[:, 0] ^ halves[:, 1]])
+            self.row[words] = np.zeros(len(sizes), np.int64)
+            self.row[words][np.concatenate([own, longer])] = np.arange(len(own) + len(longer))
+
+    def maybe_linked(self, one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+        """Whether the sketches allow a link between the sets at ``one`` and those at ``two``."""
+        allowed = (self.sizes[one] + self.sizes[two]) * (100 - percent) // (100 + percent)
+        maybe = np.abs(self.sizes[one] - self.sizes[two]) <= allowed
+        shorter = np.minimum(self.words[one], self.words[two])
+        for words in np.unique(shorter[maybe]).tolist():
+            at = np.flatnonzero(maybe & (shorter == words))
+            table, row = self.tables[words], self.row[words]
+            step = max(1, (1 << 20) // words)
+            for part in (at[i:i + step] for i in range(0, len(at), step)):
+                differ = np.bitwise_count(table[row[one[part]]] ^ table[row[two[part]]]).sum(1, dtype=np.int64)
+                maybe[part] = differ <= allowed[part]
+        return maybe
 
 
 def _likely_partners(percent: int):
@@ -179,8 +193,8 @@ def _likely_partners(percent: int):
         for batch in batches:
             if batch.num_rows:
                 sizes = np.concatenate([batch.column(2).to_numpy(), batch.column(3).to_numpy()])
-                counters, one = batch.column(4).to_pylist() + batch.column(5).to_pylist(), np.arange(batch.num_rows)
-                likely = _maybe_linked(counters, _coarse(counters), sizes, one, one + batch.num_rows, percent)
+                sketches, one = batch.column(4).to_pylist() + batch.column(5).to_pylist(), np.arange(batch.num_rows)
+                likely = Sketches(sketches, sizes).maybe_linked(one, one + batch.num_rows, percent)
                 yield batch.select([0, 1]).filter(pa.array(likely))
     return run
 
@@ -195,8 +209,7 @@ def _foreign_families(percent: int):
         for table in whole_runs(batches, 3):
             bucket = np.stack([table.column(i).to_numpy() for i in range(3)], 1)
             key, family, size = (table.column(i).to_numpy() for i in range(3, 6))
-            counters = table.column(6).to_pylist()
-            coarse = _coarse(counters)
+            sketches = Sketches(table.column(6).to_pylist(), size)
             found, near = np.empty((0, 2), np.int64), np.arange(len(key))
             fresh, waiting = [], 0
             for gap in range(1, len(key)):
@@ -206,7 +219,7 @@ def _foreign_families(percent: int):
                     break
                 one = near[family[near] != family[near + gap]]
                 two = one + gap
-                maybe = _maybe_linked(counters, coarse, size, one, two, percent)
+                maybe = sketches.maybe_linked(one, two, percent)
                 one, two = one[maybe], two[maybe]
                 fresh += [np.stack([key[one], family[two]], 1), np.stack([key[two], family[one]], 1)]
                 waiting += 2 * len(one)
@@ -266,9 +279,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     work = Workspace(spark, "similar-documents")
     ids, texts = F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
     rows = work.save(docs.select(ids, texts).mapInArrow(
-        _set_rows(width), "id long, n_shingles long, set_key long, counters binary"))
+        _set_rows(width), "id long, n_shingles long, set_key long, sketch binary"))
     classes = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("counters").alias("counters"))
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
 
     shared = work.save(docs.select(texts)
                        .mapInArrow(_signature_rows(width, percent), "signature long, set_key long")
@@ -293,6 +306,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                              sizes, sets, percent))
     more = _links(asking.union(_astray(work, families, partners, close)), members, sizes, sets, percent)
     nodes = components(work, close.union(more)).withColumnRenamed("node", "set_key")
+    for table in (shared, sets):
+        work.drop(table)
 
     reached = classes.select("set_key", "first_id").join(nodes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -314,7 +329,7 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def _partners(shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """For each set the most central set of its buckets, where the counters allow a link."""
+    """For each set the most central set of its buckets, where the sketches allow a link."""
     crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))
     central = shared.join(crowd, "signature").groupBy("set_key").agg(F.sum("n").alias("weight"))
     hubs = (shared.join(central, "set_key").groupBy("signature")
@@ -322,9 +337,9 @@ def _partners(shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     best = (shared.join(hubs, "signature").where("set_key <> partner").groupBy("set_key", "partner").count()
             .groupBy("set_key").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner")))
     other = known.select(F.col("set_key").alias("partner"), F.col("size").alias("partner_size"),
-                         F.col("counters").alias("partner_counters"))
+                         F.col("sketch").alias("partner_sketch"))
     return (best.join(known, "set_key").join(other, "partner")
-            .select("set_key", "partner", "size", "partner_size", "counters", "partner_counters")
+            .select("set_key", "partner", "size", "partner_size", "sketch", "partner_sketch")
             .mapInArrow(_likely_partners(percent), "set_key long, partner long"))
 
 
@@ -350,7 +365,7 @@ def _asking(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     spread = (labelled.join(mixed, "signature").withColumn("own", F.pmod(F.hash("set_key"), "blocks"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("signature", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"),
-                      "set_key", "family", "size", "counters"))
+                      "set_key", "family", "size", "sketch"))
     bucket = ("signature", "one", "two")
     return (spread.repartition(*bucket).sortWithinPartitions(*bucket)
             .mapInArrow(_foreign_families(percent), "set_key long, family long").distinct())

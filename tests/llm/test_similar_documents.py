@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellscope.llm import partenum, suffixes
@@ -57,6 +59,25 @@ def test_components_equal_brute_force(spark, width, percent):
     assert any(smallest[i] != i for i in sets)
 
 
+def test_unlike_sets_share_hardly_any_signatures():
+    draw = np.random.default_rng(3)
+    sizes = draw.integers(250, 350, 500)
+    hashes = draw.integers(0, 2**64, sizes.sum(), np.uint64)
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    found = np.concatenate([s for s, _ in partenum.signatures(hashes, first, 80, partenum.bands(80))])
+    assert len(np.unique(found)) > 0.99 * len(found) > 0
+
+
+def test_sketches_tell_half_alike_sets_from_near_copies():
+    # Made-up words: one text, a near copy, and a text that shares two thirds of its words.
+    words = [f"w{i}" for i in range(3000)]
+    texts = [words[:2000], words[:1950] + words[2900:2950], words[:1330] + words[2000:2670]]
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1, 2]), pa.array([" ".join(t) for t in texts])], ["id", "text"])
+    rows = next(partenum._set_rows(5)([batch]))
+    sketches = partenum.Sketches(rows.column(3).to_pylist(), rows.column(1).to_numpy())
+    assert sketches.maybe_linked(np.array([0, 0]), np.array([1, 2]), 80).tolist() == [True, False]
+
+
 def test_chains_of_revisions_stay_whole(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
