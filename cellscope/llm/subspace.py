@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, functions as F
 from cellscope.llm.components import components
 from cellscope.llm.storage import Workspace
 
-BLOCKS = 4
-CHUNK = 8192        # vectors of a slab that meet in one task
+# Narrow blocks rule out little, and each one moves every vector once more. A vector also
+# moves once per chunk of its slabs, so chunks are as large as a task can hold.
+BLOCKS = 2
+CHUNK = 1 << 16     # vectors of a slab that meet in one task
 TILE = 1024         # vectors compared at once inside a task
-ROUNDING = 1e-9
+ROUNDING = 1e-5     # more than single precision loses on unit vectors
+HELD = 1 << 20      # links held by a task before they are reduced to spanning ones
 
 
 def _unit_rows(batches):
@@ -93,6 +96,12 @@ def _spanning(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return root
 
 
+def _joined(root: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
+    """The smallest reachable index of every node after more links."""
+    pairs = np.concatenate([np.stack([np.arange(len(root)), root], 1), *found])
+    return _spanning(len(root), pairs[:, 0], pairs[:, 1])
+
+
 def _links_in_chunks(cosine: float):
     """Links between two chunks of a slab: how many each vector has there, and one towards its local component."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -102,14 +111,14 @@ def _links_in_chunks(cosine: float):
         chunk = pdf["chunk"].to_numpy()
         blocks = _split(size)
         turned = units @ rotation(size)
-        inner = turned[:, blocks[block]]
+        inner = turned[:, blocks[block]].astype(np.float32)
         norm, budget = (inner * inner).sum(1), (2 - 2 * cosine) / len(blocks) + ROUNDING
         rows, columns = np.flatnonzero(chunk == left), np.flatnonzero(chunk == right)
-        links, found = np.zeros(len(ids), np.int64), []
+        links, found, held, root = np.zeros(len(ids), np.int64), [], 0, np.arange(len(ids))
         for i in range(0, len(rows), TILE):
             for j in range(i if left == right else 0, len(columns), TILE):
                 a, b = rows[i:i + TILE], columns[j:j + TILE]
-                near = norm[a][:, None] + norm[b] - 2 * inner[a] @ inner[b].T <= budget
+                near = inner[a] @ inner[b].T >= (norm[a][:, None] + (norm[b] - budget)) / 2
                 one, two = np.nonzero(np.triu(near, 1) if left == right and i == j else near)
                 one, two = a[one], b[two]
                 for k in range(0, len(one), 1 << 16):
@@ -121,9 +130,12 @@ def _links_in_chunks(cosine: float):
                     x, y = x[closest], y[closest]
                     np.add.at(links, x, copies[y])
                     np.add.at(links, y, copies[x])
-                    found.append(np.unique(np.stack([x, y], 1), axis=0))
-        pairs = np.concatenate(found) if found else np.empty((0, 2), int)
-        root = _spanning(len(ids), pairs[:, 0], pairs[:, 1])
+                    fresh = root[x] != root[y]
+                    found.append(np.stack([x[fresh], y[fresh]], 1))
+                    held += len(found[-1])
+                    if held > HELD:
+                        root, found, held = _joined(root, found), [], 0
+        root = _joined(root, found)
         linked = links > 0
         return pd.DataFrame({"id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
     return run
@@ -142,8 +154,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                        .mapInArrow(_unit_rows, "id long, vector binary"))
     classes = usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     classes = work.save(classes.select(F.col("first_id").alias("id"), "vector", "copies"))
-    slabs = work.save(classes.mapInArrow(_slab_rows(cosine), "size int, block int, slab int, guest int, id long, "
-                                                             "vector binary, copies long"))
+    slabs = classes.mapInArrow(_slab_rows(cosine), "size int, block int, slab int, guest int, id long, vector binary, copies long")
     slab = ["size", "block", "slab"]
     chunks = slabs.groupBy(*slab).agg(*[F.ceil(F.count_if(F.col("guest") == g) / CHUNK).cast("int").alias(f"chunks{g}")
                                         for g in (0, 1)]).where("chunks0 > 0")
