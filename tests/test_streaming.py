@@ -167,3 +167,13 @@ def test_quarantine_stream_fills_the_full_events_table(spark, scratch):
     assert sorted((r.user_id, r.cell_id, r.timestamp) for r in events_view(wh.read(FULL_EVENTS)).collect()) == [
         ("01", "c1", t(1, 7)), ("02", "c2", t(1, 9))]
     assert jobs.read_quarantine(spark, f"{scratch}/bad").count() == 2
+
+
+def test_all_landed_files_make_one_batch(spark, tmp_path):
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    os.makedirs(landing)
+    for seq, rows in enumerate(FILES[:2]):
+        land(spark, rows, landing, seq)
+    events = read_event_stream(spark, landing, files_per_trigger=None)
+    jobs.start_events_per_hour(events, sink, str(tmp_path / "checkpoint")).awaitTermination()
+    assert {r.batch for r in spark.read.parquet(sink).collect()} == {0}
