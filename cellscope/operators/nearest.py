@@ -25,16 +25,21 @@ def _tile(coordinate: str, size: float):
 
 
 def _nearest_offered(points: DataFrame, sites: DataFrame, size: float) -> DataFrame:
-    """Each point with the nearest site of the nine tiles around it, NULL without any."""
+    """Each point with the nearest site of the nine tiles around it, NULL without any.
+
+    The sites offered to a tile are one array, so comparing makes no row per pair.
+    Points are few bytes but much work, so they are spread over all shuffle partitions.
+    """
     around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     offered = (sites.select("site_x", "site_y", F.explode(around).alias("dx"), _tile("site_x", size).alias("tx"),
                             _tile("site_y", size).alias("ty"))
                .select("site_x", "site_y", (F.col("tx") + F.col("dx")).alias("tx"), "ty", F.explode(around).alias("dy"))
-               .select("site_x", "site_y", "tx", (F.col("ty") + F.col("dy")).alias("ty")))
-    away = F.hypot(F.col("x") - F.col("site_x"), F.col("y") - F.col("site_y"))
-    near = F.when(F.col("site_x").isNotNull(), F.struct(away.alias("away"), "site_x", "site_y"))
-    return (points.withColumns({"tx": _tile("x", size), "ty": _tile("y", size)}).join(offered, ["tx", "ty"], "left")
-            .groupBy("x", "y").agg(F.min(near).alias("near")))
+               .groupBy("tx", (F.col("ty") + F.col("dy")).alias("ty")).agg(F.collect_list(F.struct("site_x", "site_y")).alias("sites")))
+    away = lambda site: F.struct(F.hypot(F.col("x") - site.site_x, F.col("y") - site.site_y).alias("away"),
+                                 site.site_x.alias("site_x"), site.site_y.alias("site_y"))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (points.withColumns({"tx": _tile("x", size), "ty": _tile("y", size)}).repartition(tasks, "tx", "ty")
+            .join(offered, ["tx", "ty"], "left").select("x", "y", F.array_min(F.transform("sites", away)).alias("near")))
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, first_tile: float = FIRST_TILE) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellscope import runs
+from cellscope.operators import nearest as nearest_module
 from cellscope.operators.nearest import nearest_sites
 from cellscope.plans import grid
 
@@ -31,6 +32,13 @@ def test_nearest_sites_equal_brute_force(spark):
         assert len(rows) == len(want) and {(r["x"], r["y"]): (r["site_x"], r["site_y"]) for r in rows} == want
 
 
+def test_comparing_sites_makes_no_row_per_pair(spark):
+    points = spark.createDataFrame([(float(i), 0.0) for i in range(30)], POINT)
+    sites = spark.createDataFrame([(float(i), 5.0) for i in range(40)], "site_x double, site_y double")
+    near = nearest_module._nearest_offered(points, sites, 4_000.0)
+    assert near.count() == 30 and "SortAggregate" not in near._jdf.queryExecution().toString()
+
+
 def test_nothing_is_nearest_without_sites(spark):
     none = spark.createDataFrame([], POINT)
     assert nearest_sites(spark.createDataFrame([(1.0, 2.0)], POINT), none).isEmpty()
