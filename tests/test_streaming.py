@@ -177,3 +177,13 @@ def test_all_landed_files_make_one_batch(spark, tmp_path):
     events = read_event_stream(spark, landing, files_per_trigger=None)
     jobs.start_events_per_hour(events, sink, str(tmp_path / "checkpoint")).awaitTermination()
     assert {r.batch for r in spark.read.parquet(sink).collect()} == {0}
+
+
+def test_quarantine_holds_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    batch = spark.createDataFrame([("binary", "01", "c1", t(1, 7), t(1, 7).date(), "raw", None)],
+                                  "source string, user_id string, cell_id string, timestamp timestamp_ntz, date date, "
+                                  "raw_timestamp string, reason string")
+    levels, unpersist = [], type(batch).unpersist
+    monkeypatch.setattr(type(batch), "unpersist", lambda self, *args: levels.append(self.storageLevel) or unpersist(self, *args))
+    jobs.quarantine_writer(str(tmp_path / "good"), str(tmp_path / "bad"))(batch, 0)
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
