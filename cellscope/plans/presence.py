@@ -37,17 +37,19 @@ def users_at_full_hours(events: DataFrame, lookup: DataFrame, dates) -> DataFram
     """
     dates = sorted(map(as_date, dates))
     area = lookup.groupBy("cell_id").agg(F.min("lau_id").alias("lau_id"))
-    seen = known_users(events).where(F.col("date").isin(dates)).join(area, "cell_id")
-    place = F.struct("timestamp", "cell_id", "lau_id")
-    per_hour = seen.groupBy("user_id", "timestamp", hour_bucket("timestamp").alias("hour")).agg(F.min(place).alias("event"))
+    seen = (known_users(events).where(F.col("date").isin(dates)).join(area, "cell_id")
+            .select("user_id", hour_bucket("timestamp").alias("hour"), "timestamp", "cell_id", "lau_id").repartition("user_id", "hour"))
+    per_hour = seen.groupBy("user_id", "hour", "timestamp").agg(F.min(F.struct("timestamp", "cell_id", "lau_id")).alias("event"))
     ends = per_hour.groupBy("user_id", "hour").agg(F.min("event").alias("first"), F.max("event").alias("last"))
     at = lambda event, hours: F.struct(F.timestamp_add("HOUR", F.lit(hours), "hour").alias("time"), F.col(event).alias("event"))
     near = ends.select("user_id", F.inline(F.array(at("first", -2), at("first", -1), at("first", 0), at("last", 1), at("last", 2))))
     away = F.abs(F.timestamp_diff("MICROSECOND", F.col("time"), F.col("event.timestamp")))
     inside = (F.col("time") >= _midnight(dates[0])) & (F.col("time") < _midnight(dates[-1] + dt.timedelta(days=1)))
+    later = F.col("event.timestamp") > F.col("time")     # with the distance this orders events as their times do
+    place = F.struct("away", later.alias("later"), "event.cell_id", "event.lau_id")
     return (near.withColumn("away", away).where(inside & (F.col("away") <= REACH // dt.timedelta(microseconds=1)))
-            .groupBy("user_id", "time").agg(F.min(F.struct("away", "event")).alias("nearest"))
-            .select("time", "user_id", "nearest.event.cell_id", "nearest.event.lau_id"))
+            .select("user_id", "time", place.alias("place")).groupBy("user_id", "time").agg(F.min("place").alias("nearest"))
+            .select("time", "user_id", "nearest.cell_id", "nearest.lau_id"))
 
 
 def present_population(events: DataFrame, lookup: DataFrame, areas: DataFrame, dates) -> DataFrame:
