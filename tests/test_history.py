@@ -44,6 +44,14 @@ def test_flips_equal_a_walk_through_the_runs(spark):
         assert sorted(map(tuple, got)) == want and len(want) < len(set(rows))
 
 
+def test_only_close_sightings_are_put_in_order(spark):
+    at = lambda *clock: dt.datetime(2024, 10, 1, *clock)
+    rows = [("a", "x", time, at(7)) for time in (at(7, 4), at(7, 20), at(7, 30), at(7, 34), at(7, 50))] + [("a", "x", at(8, 56), at(8))]
+    table = spark.createDataFrame(rows, "user_id string, cell_id string, timestamp timestamp_ntz, hour timestamp_ntz")
+    kept = history._close_sightings(table, 5).collect()
+    assert sorted(r["timestamp"] for r in kept) == [at(7, 4), at(7, 30), at(7, 34), at(8, 56)]
+
+
 def test_moved_cell_credits_both_areas(spark):
     """Made-up plan: cell c moves after 1 October and again after the 3rd; d has expired."""
     end = lambda day: dt.datetime(2024, 10, day)
