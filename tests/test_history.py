@@ -52,6 +52,16 @@ def test_only_close_sightings_are_put_in_order(spark):
     assert sorted(r["timestamp"] for r in kept) == [at(7, 4), at(7, 30), at(7, 34), at(8, 56)]
 
 
+def test_events_are_moved_once_for_both_uses(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = history.remove_cell_flips(spark.createDataFrame([("a", "x", START, START.date())], EVENTS))
+        assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_moved_cell_credits_both_areas(spark):
     """Made-up plan: cell c moves after 1 October and again after the 3rd; d has expired."""
     end = lambda day: dt.datetime(2024, 10, day)
