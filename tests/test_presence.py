@@ -87,3 +87,11 @@ def test_published_regions_keep_every_area_and_total(spark, data_dir):
     for time, rows in regions.items():
         assert sorted(a for r in rows for a in r["lau_ids"]) == sorted(population[time])
         assert sum(r["user_count"] for r in rows) == sum(population[time].values())
+
+
+def test_events_are_moved_once_before_they_are_compared(spark):
+    events = spark.createDataFrame([("a", "x", dt.datetime(2024, 10, 1, 7), dt.date(2024, 10, 1))],
+                                   "user_id string, cell_id string, timestamp timestamp_ntz, date date")
+    lookup = spark.createDataFrame([("x", "EE_1")], "cell_id string, lau_id string")
+    plan = presence.users_at_full_hours(events, lookup, ["2024-10-01"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 2
