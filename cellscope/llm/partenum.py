@@ -356,13 +356,15 @@ def _astray(work: Workspace, families: DataFrame, partners: DataFrame, close: Da
 
 def _asking(shared: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Sets and other families with which they share a signature and may link."""
-    labelled = shared.join(families, "set_key")
+    labelled = shared.join(families.select("set_key", "family"), "set_key")
     # Alike sets share many signatures: of buckets holding the same sets, one is enough.
     mixed = (labelled.groupBy("signature").agg(F.count("*").alias("n"), F.min("family").alias("a"), F.max("family").alias("b"),
                                                F.bit_xor(F.xxhash64("set_key")).alias("content"))
              .where("a <> b").groupBy("n", "content", "a", "b").agg(F.min("signature").alias("signature"))
              .select("signature", F.ceil(F.col("n") / BUCKET_BLOCK).cast("int").alias("blocks")))
-    spread = (labelled.join(mixed, "signature").withColumn("own", F.pmod(F.hash("set_key"), "blocks"))
+    # Sketches are many times as wide as signatures: only sets of the chosen buckets take theirs along.
+    spread = (labelled.join(mixed, "signature").join(families.select("set_key", "size", "sketch"), "set_key")
+              .withColumn("own", F.pmod(F.hash("set_key"), "blocks"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("signature", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"),
                       "set_key", "family", "size", "sketch"))

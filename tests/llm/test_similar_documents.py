@@ -138,3 +138,18 @@ def test_empty_tables(spark):
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(5, "a b c d e f", "x"), (2, "a b c d e f", "y"), (9, None, "z")], SCHEMA)
     assert sorted(r["doc_id"] for r in partenum.one_per_group(docs).collect()) == [2, 9]
+
+
+def test_sketches_are_not_moved_with_every_signature(spark):
+    shared = spark.createDataFrame([(1, 1), (1, 2)], "signature long, set_key long")
+    families = spark.createDataFrame([(1, 1, 9, b"\x01"), (2, 2, 9, b"\x01")],
+                                     "set_key long, family long, size long, sketch binary")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)
+    try:
+        plan = partenum._asking(shared, families, 80)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(limit, before)
+    moved = [below for line, below in zip(plan, plan[1:]) if re.search(r"Exchange hashpartitioning\(signature#\d+L, \d+\), ENSURE", line)]
+    assert moved and not any("sketch" in below for below in moved)
