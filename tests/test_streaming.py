@@ -7,9 +7,10 @@ import datetime as dt
 import os
 import time
 
+import pandas as pd
 
 from cellscope.sources.warehouse import FULL_EVENTS, Warehouse, events_view
-from cellscope.streaming import jobs
+from cellscope.streaming import jobs, outages
 from cellscope.streaming.sources import BINARY_FEED_SCHEMA, read_event_stream
 
 
@@ -160,6 +161,21 @@ def test_cell_outages_are_reported_while_they_last_and_follow_late_events(spark,
     assert ("b", t(1, 0), None, False) in told and ("b", t(1, 0), None, True) in told
 
 
+def test_cells_of_a_group_share_one_call_and_one_timer():
+    class State:
+        exists, hasTimedOut, timers = False, False, []
+        update = lambda self, value: setattr(self, "get", value)
+        getCurrentWatermarkMs = lambda self: 0
+        setTimeoutTimestamp = lambda self, wake: self.timers.append(wake)
+
+    state, hour = State(), dt.timedelta(hours=1)
+    since = lambda hours: dt.datetime(1970, 1, 1, hours)
+    batch = pd.DataFrame({"cell_id": ["a", "b", "a", "b"], "timestamp": [since(1), since(2), since(9), since(3)]})
+    changes = pd.concat(outages.outage_changes(6 * hour, hour)((7,), iter([batch]), state))
+    assert changes[["cell_id", "last_event", "next_event"]].values.tolist() == [["a", since(1), since(9)]]
+    assert sorted(state.get[0]) == ["a", "a", "b"] and state.timers == [8 * 3600 * 1000 - 1]
+
+
 def test_quarantine_stream_fills_the_full_events_table(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/warehouse")
     files = [[(U1, "c1", t(1, 7)), (None, "c1", t(1, 8))], [(U2, "c2", t(1, 9)), (U2, "c2", None)]]
