@@ -126,6 +126,12 @@ def test_rows_count_up_to_48_hours_late(spark, scratch):
     assert {r.hour: r.event_count for r in jobs.read_events_per_hour(spark, sink).collect()} == wanted
 
 
+def test_a_resumed_stream_replays_no_single_changes_of_state(spark, scratch):
+    run_twice(spark, scratch, jobs.start_compress_events)
+    state = [name for _, _, names in os.walk(f"{scratch}/cp/state") for name in names]
+    assert any(name.endswith(".zip") for name in state) and not any(name.endswith(".changelog") for name in state)
+
+
 def silences(rows, hours=6):
     """Outages by the stated rule, over all rows at once."""
     limit, out = dt.timedelta(hours=hours), set()
