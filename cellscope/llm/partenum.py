@@ -41,6 +41,8 @@ CELLS, WORD = 2, 64
 BUCKET_BLOCK, FAMILY_BLOCK = 2048, 1 << 20
 # Candidates held by a task before they are given out.
 HELD = 1 << 18
+# Bits of the table that picks out texts before they are moved: 2 MB, however many ids it marks.
+ID_MARKS = 1 << 24
 
 
 def bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -295,9 +297,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     members = families.select("family", "set_key", "size")
     asked = members.join(asking.select("family").distinct(), "family", "left_semi").select("set_key")
-    wanted = (partners.select(F.explode(F.array("set_key", "partner")).alias("set_key")).union(asking.select("set_key"))
-              .union(asked).distinct().join(known, "set_key").select(F.col("first_id").alias("id")))
-    sets = work.save(docs.select(ids, texts).join(wanted, "id", "left_semi").select("text")
+    wanted = work.save(partners.select(F.explode(F.array("set_key", "partner")).alias("set_key")).union(asking.select("set_key"))
+                       .union(asked).distinct().join(known, "set_key").select(F.col("first_id").alias("id")))
+    sets = work.save(_maybe_wanted(docs.select(ids, texts), wanted).join(wanted, "id", "left_semi").select("text")
                      .mapInArrow(_exact_sets(width), "set_key long, shingles binary"))
 
     selves = known.join(partners.select(F.col("partner").alias("set_key")).distinct(), "set_key", "left_semi")
@@ -328,6 +330,17 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select(*docs.columns)
 
 
+def _maybe_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with an ``id`` in ``wanted``, and a few others: most texts that a join would drop need not be moved for it."""
+    mark = F.pmod(F.xxhash64("id"), F.lit(ID_MARKS))
+    marks = wanted.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("marks"))
+    bit = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket")
+            .where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*rows.columns))
+
+
 def _partners(shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """For each set the most central set of its buckets, where the sketches allow a link."""
     crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))

@@ -153,3 +153,11 @@ def test_sketches_are_not_moved_with_every_signature(spark):
         spark.conf.set(limit, before)
     moved = [below for line, below in zip(plan, plan[1:]) if re.search(r"Exchange hashpartitioning\(signature#\d+L, \d+\), ENSURE", line)]
     assert moved and not any("sketch" in below for below in moved)
+
+
+def test_texts_without_a_likely_partner_are_not_moved(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id", "'made up' AS text").union(spark.sql("SELECT CAST(NULL AS BIGINT), 'made up'"))
+    wanted = spark.range(-5000, 5000, 100)
+    left = [r["id"] for r in partenum._maybe_wanted(rows, wanted).collect()]
+    assert {r["id"] for r in wanted.collect()} <= set(left) and len(left) < 110
+    assert partenum._maybe_wanted(rows, wanted.limit(0)).count() == 0
