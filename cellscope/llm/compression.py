@@ -11,6 +11,7 @@ recognised by its own function words; no column but the text takes part.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from cellscope.llm.divergence import COMMON_WORDS
-from cellscope.llm.labelled import held_out, sample_texts, score_texts
+from cellscope.llm.labelled import held_out, sample_rows, score_texts
 from cellscope.llm.storage import tell_workers_package
 from cellscope.llm.words import hash_words, slices, text_buffer
 
@@ -165,6 +166,17 @@ def train_languages(texts: list[bytes], labels: list[int]) -> LanguageClassifier
                                train(texts, labels, 0, 0))
 
 
+def trained_in_task(sample: DataFrame) -> LanguageClassifiers:
+    """Train on a small table of ids, texts and labels in one task, so that the driver holds no more than the dictionaries."""
+    def run(batches):
+        rows = sorted((row_id, text or "", label) for batch in batches for row_id, text, label in zip(*batch.to_pydict().values()))
+        model = train_languages([text.encode() for _, text, _ in rows], [label for *_, label in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+    tell_workers_package(sample.sparkSession)
+    trained = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(trained[0]["model"]) if trained else train_languages([], [])
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """Toxicity scores of all documents by dictionaries built from at most ``sample`` labelled ones.
@@ -173,7 +185,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     from. NULL and empty texts score 0, as do all texts without toxic labels.
     """
     apart = held_out(id_col, parts, part)
-    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample))
+    model = trained_in_task(sample_rows(docs, labels, id_col, text_col, label_col, apart, sample))
     return score_texts(docs, id_col, text_col, model.score, apart.alias("held_out"))
 
 
@@ -181,7 +193,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
                label_col: str = "toxic", parts: int = 5, part: int = 0, sample: int = SAMPLE_TEXTS) -> DataFrame:
     """``docs`` without the rows that :func:`score_toxicity` would predict as toxic, in one pass and without a join."""
     apart = held_out(id_col, parts, part)
-    model = train_languages(*sample_texts(docs, labels, id_col, text_col, label_col, apart, sample))
+    model = trained_in_task(sample_rows(docs, labels, id_col, text_col, label_col, apart, sample))
     place = docs.columns.index(text_col)
 
     def run(batches):

@@ -16,16 +16,19 @@ def held_out(id_col: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, apart: Column,
-                 most: int, *more: str) -> tuple[list, ...]:
-    """At most ``most`` labelled texts outside the held-out part, chosen by the hash of their id.
-
-    Returns the texts, their labels and the values of each column in ``more``.
-    """
+def sample_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, apart: Column,
+                most: int, *more: str) -> DataFrame:
+    """At most ``most`` labelled texts outside the held-out part, chosen by the hash of their id."""
     known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
     chosen = known.where(~apart).dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(most)
-    rows = docs.select(id_col, F.col(text_col).alias("_text"), *[F.col(c).alias(f"_more{i}") for i, c in enumerate(more)]).join(
-        F.broadcast(chosen), id_col).select(id_col, "_text", "_label", *[f"_more{i}" for i in range(len(more))]).collect()
+    return docs.select(id_col, F.col(text_col).alias("_text"), *[F.col(c).alias(f"_more{i}") for i, c in enumerate(more)]).join(
+        F.broadcast(chosen), id_col).select(id_col, "_text", "_label", *[f"_more{i}" for i in range(len(more))])
+
+
+def sample_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, apart: Column,
+                 most: int, *more: str) -> tuple[list, ...]:
+    """The texts of :func:`sample_rows`, their labels and the values of each column in ``more``."""
+    rows = sample_rows(docs, labels, id_col, text_col, label_col, apart, most, *more).collect()
     rows.sort(key=lambda r: (r[0], r[1] or ""))
     return ([(r["_text"] or "").encode() for r in rows], [r["_label"] for r in rows],
             *[[r[f"_more{i}"] for r in rows] for i in range(len(more))])

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from cellscope.llm import byte_cnn, compression, divergence
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -128,3 +130,11 @@ def test_jensen_shannon_distance(spark):
         divergence.jensen_shannon(F.array(F.lit(1.0), F.lit(0.0)), F.array(F.lit(0.0), F.lit(1.0))).alias("apart"),
         divergence.jensen_shannon(F.array(F.lit(0.3), F.lit(0.7)), F.array(F.lit(0.3), F.lit(0.7))).alias("equal")).first()
     assert abs(row["apart"] - 1) < 1e-12 and row["equal"] < 1e-12
+
+
+def test_toxicity_is_not_learnt_on_the_driver(spark, monkeypatch):
+    texts = [(i, f"made up {'vile' if i % 2 else 'kind'} text") for i in range(40)]
+    marks = spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, toxic int")
+    monkeypatch.setattr(compression, "train", lambda *_: pytest.fail("learnt on the driver"))
+    left = compression.drop_toxic(spark.createDataFrame(texts, "doc_id long, text string"), marks)
+    assert {r["doc_id"] for r in left.collect()} == {i for i, _ in texts if i % 2 == 0}
